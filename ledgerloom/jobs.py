@@ -406,3 +406,58 @@ def upsert_customer_snapshot(spark: SparkSession, source_dir: str, delta: DataFr
     snapshot = Feeds(spark, source_dir).raw("customer")
     orders_plan.write_snapshot(orders_plan.upsert(snapshot, delta, "c_custkey"), src, out)
     return spark.read.schema(snapshot.schema).parquet(out)
+
+
+# --- streaming ---------------------------------------------------------------------------
+
+# Files per micro-batch when the landing zone is replayed as a stream.
+STREAM_FILES_PER_BATCH = 30
+
+
+def _landed(spark: SparkSession, source_dir: str) -> str:
+    from ledgerloom.streaming.landing import land_lines
+    path = _out(spark, source_dir, "landing_card_txn")
+    land_lines(Feeds(spark, source_dir).raw("card_txn"), path)
+    return path
+
+
+def txn_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the landed transaction files into the fact with a checkpoint; returns the fact."""
+    from ledgerloom.streaming.ingest import start_fact_ingest
+    landing = _landed(spark, source_dir)
+    work = _out(spark, source_dir, "stream_ingest")
+    query = start_fact_ingest(spark, landing, f"{work}/fact", f"{work}/quarantine",
+                              f"{work}/_checkpoint", max_files=STREAM_FILES_PER_BATCH)
+    query.awaitTermination()
+    return store.read_fact(spark, f"{work}/fact")
+
+
+def txn_stream_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming distinct-transaction counts per hour of transaction time."""
+    from ledgerloom.streaming.ingest import read_hourly_counts, start_hourly_counts
+    landing = _landed(spark, source_dir)
+    work = _out(spark, source_dir, "stream_hourly")
+    query = start_hourly_counts(spark, landing, f"{work}/counts", f"{work}/_checkpoint",
+                                max_files=STREAM_FILES_PER_BATCH)
+    query.awaitTermination()
+    return read_hourly_counts(spark, f"{work}/counts")
+
+
+def txn_stream_city_hop_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming city-hop alerts against the static terminal dimension."""
+    from ledgerloom.streaming.ingest import read_alerts, start_city_hop_alerts
+    landing = _landed(spark, source_dir)
+    work = _out(spark, source_dir, "stream_city_hop")
+    terminals = Feeds(spark, source_dir).terminal_versions
+    query = start_city_hop_alerts(spark, landing, terminals, work, f"{work}/_checkpoint",
+                                  max_files=STREAM_FILES_PER_BATCH)
+    query.awaitTermination()
+    return read_alerts(spark, work)
+
+
+# --- orchestration -------------------------------------------------------------------------
+
+def nightly_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run (or resume) tonight's load of dimensions, facts and reports; returns the run log."""
+    from ledgerloom.plans.nightly import run_nightly
+    return run_nightly(spark, source_dir, _out(spark, source_dir, "nightly"))

@@ -182,15 +182,26 @@ def weekly_cohort_retention(fact: DataFrame) -> DataFrame:
 
 
 def amount_outliers(fact_rub: DataFrame, min_rows: int = 10, z_limit: float = 3.0) -> DataFrame:
-    """Successful transactions more than ``z_limit`` standard deviations above the card's mean."""
+    """Successful transactions more than ``z_limit`` standard deviations above the card's mean.
+
+    Mean and sample variance come from exact sums of integer kopecks (sum and
+    sum of squares), so the statistics do not depend on the order in which
+    partial sums are combined; only the final division and square root are
+    floating point.
+    """
     ok = fact_rub.filter(_success() & F.col("amount_rub").isNotNull())
+    kop = (F.col("amount_rub") * 100).cast("decimal(38,0)")
     stats = (ok.groupBy("card_no")
-             .agg(F.count(F.lit(1)).alias("_n"),
-                  F.avg(F.col("amount_rub").cast("double")).alias("card_mean"),
-                  F.stddev_samp(F.col("amount_rub").cast("double")).alias("card_stddev"))
-             .filter((F.col("_n") >= min_rows) & (F.col("card_stddev") > 0)))
+             .agg(F.count(F.lit(1)).alias("_n"), F.sum(kop).alias("_s1"), F.sum(kop * kop).alias("_s2"))
+             .filter(F.col("_n") >= min_rows))
+    n = F.col("_n").cast("double")
+    spread = (F.col("_n").cast("decimal(20,0)") * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double")
+    stats = stats.select(
+        "card_no",
+        (F.col("_s1").cast("double") / n / 100).alias("card_mean"),
+        (F.sqrt(spread / (n * (n - 1))) / 100).alias("card_stddev"))
     z = (F.col("amount_rub").cast("double") - F.col("card_mean")) / F.col("card_stddev")
-    return (ok.join(stats, "card_no")
+    return (ok.join(stats.filter(F.col("card_stddev") > 0), "card_no")
             .withColumn("z", z)
             .filter(F.col("z") > z_limit)
             .select("txn_id", "card_no", "amount_rub", "card_mean", "card_stddev", "z"))

@@ -115,8 +115,10 @@ GROUP BY d.card_no
 
 PAYLOAD_FLATTEN_SQL = r"""
 WITH d AS (SELECT DISTINCT ON (txn_id, ingest_ts) txn_id, ingest_ts, payload FROM card_txn),
-p AS (SELECT txn_id, ingest_ts, payload,
-             coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT', false) AS ok FROM d)
+v AS (SELECT txn_id, ingest_ts, coalesce(json_valid(payload), false) AS valid, payload FROM d),
+o AS (SELECT txn_id, ingest_ts, CASE WHEN valid THEN payload END AS payload FROM v),
+p AS (SELECT txn_id, ingest_ts, CASE WHEN json_type(payload) = 'OBJECT' THEN payload END AS payload,
+             coalesce(json_type(payload) = 'OBJECT', false) AS ok FROM o)
 SELECT txn_id, ingest_ts, ok AS payload_ok,
        CASE WHEN ok AND json_type(payload, '$.mcc') IN ('VARCHAR','UBIGINT','BIGINT') THEN payload ->> '$.mcc' END AS mcc,
        CASE WHEN ok AND json_type(payload, '$.channel') = 'VARCHAR' THEN payload ->> '$.channel' END AS channel,
@@ -129,7 +131,8 @@ FROM p
 
 PAYLOAD_KEY_PROFILE_SQL = r"""
 WITH d AS (SELECT DISTINCT ON (txn_id, ingest_ts) payload FROM card_txn),
-o AS (SELECT payload FROM d WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+v AS (SELECT CASE WHEN json_valid(payload) THEN payload END AS payload FROM d),
+o AS (SELECT payload FROM v WHERE json_type(payload) = 'OBJECT'),
 k AS (SELECT unnest(json_keys(payload)) AS json_key, payload FROM o),
 t AS (SELECT json_key, json_type(payload, '$."' || json_key || '"') AS jt FROM k)
 SELECT json_key, count(*) AS n_lines,
