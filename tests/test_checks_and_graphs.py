@@ -159,3 +159,34 @@ def test_shared_contact_groups_brute_force(spark):
     expected = {h: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for h in g}
     got = {r.holder_id: (r.group_id, r.group_size) for r in jobs.shared_contact_groups(spark, src).collect()}
     assert got == expected
+
+
+def _changes(spark, rows):
+    schema = ("change_id long, holder_id long, op string, change_ts timestamp_ntz, last_name string, "
+              "first_name string, middle_name string, birth_date date, passport_no string, "
+              "passport_valid_to date, phone string, email string")
+    return spark.createDataFrame(rows, schema)
+
+
+def test_duplicates_and_contact_groups_on_made_up_holders(spark):
+    # Made-up holders: 1 and 2 share name and birth date (different case and spacing),
+    # 3 lacks a middle name, 4 shares a phone with 1 in an old version, 5 an e-mail with 4.
+    import datetime as dt
+    from ledgerloom.plans.holders import (current_holders, duplicate_candidates, holder_history,
+                                          shared_contact_groups)
+    t = dt.datetime(2026, 7, 1)
+    b = dt.date(1980, 1, 2)
+    rows = [
+        (1, 1, "I", t, "Иванов", "Петр", "Ильич", b, "1111 111111", None, "+7 011 111-11-11", None),
+        (2, 1, "U", t, "Иванов", "Петр", "Ильич", b, "1111111111", None, "+70999999999", None),
+        (3, 2, "I", t, " иванов ", "ПЕТР", "ильич", b, "2222222222", None, "+70222222222", None),
+        (4, 3, "I", t, "Иванов", "Петр", None, b, "3333333333", None, "+70333333333", None),
+        (5, 4, "I", t, "Сидоров", "Иван", "Ильич", b, "4444444444", None, "+7 011 111-11-11", "x@y.test"),
+        (6, 5, "I", t, "Смирнов", "Олег", None, b, "5555555555", None, "+70555555555", " X@Y.test"),
+        (7, 6, "I", t, "Орлов", "Ян", None, b, "6666666666", None, "+70666666666", None),
+    ]
+    ch = _changes(spark, rows)
+    dups = sorted(tuple(r) for r in duplicate_candidates(current_holders(ch)).collect())
+    assert dups == [(1, 1, 2), (2, 1, 2)]
+    groups = sorted(tuple(r) for r in shared_contact_groups(holder_history(ch)).collect())
+    assert groups == [(1, 1, 3), (4, 1, 3), (5, 1, 3)]
