@@ -19,6 +19,9 @@ CURRENCIES = ("RUB", "USD", "EUR", "CNY", "KZT")
 # separator in amounts, which plain \s misses).
 _WS_RUN = r"(?U)\s+"
 _EDGE_WS = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters other than the plain space, for translate().
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _c(col: Column | str) -> Column:
@@ -26,8 +29,11 @@ def _c(col: Column | str) -> Column:
 
 
 def strip_all_ws(col: Column | str) -> Column:
-    """Remove every white-space character, including no-break spaces."""
-    return F.regexp_replace(_c(col), _WS_RUN, "")
+    """Remove every white-space character, including no-break spaces.
+
+    ``translate`` deletes the characters directly, far cheaper than a regex.
+    """
+    return F.translate(_c(col), " " + WHITE_SPACE, "")
 
 
 def trim_ws(col: Column | str) -> Column:
@@ -36,8 +42,12 @@ def trim_ws(col: Column | str) -> Column:
 
 
 def norm_code(col: Column | str) -> Column:
-    """A code column trimmed and upper-cased (``' Payment '`` -> ``'PAYMENT'``)."""
-    return F.upper(trim_ws(col))
+    """A code column trimmed and upper-cased (``' Payment '`` -> ``'PAYMENT'``).
+
+    Any white space becomes a plain space first, so one ``trim`` removes
+    padding of every kind.
+    """
+    return F.upper(F.trim(F.translate(_c(col), WHITE_SPACE, " " * len(WHITE_SPACE))))
 
 
 def card_number(col: Column | str) -> Column:
@@ -68,7 +78,7 @@ def luhn_ok(card: Column) -> Column:
 
 def amount_text(col: Column | str) -> Column:
     """Amount text with white space removed and a decimal comma read as a point."""
-    return F.regexp_replace(strip_all_ws(col), ",", ".")
+    return F.translate(strip_all_ws(col), ",", ".")
 
 
 def amount_ok(col: Column | str) -> Column:

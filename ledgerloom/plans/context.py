@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_table, spread
 
 
 class Feeds:
@@ -23,7 +23,9 @@ class Feeds:
         self.source_dir = source_dir
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, name)
+        df = read_table(self.spark, self.source_dir, name)
+        # The transaction feed carries the per-line cleaning work: keep every core busy.
+        return spread(df) if name == "card_txn" else df
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -7,11 +7,12 @@ order never matters because every result is defined by ``change_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import clean as C
 from ledgerloom.operators.graph import connected_components
+from ledgerloom.operators.ordered import neighbours, with_chunks
 
 ATTRIBUTES = (
     "last_name", "first_name", "middle_name", "birth_date", "passport_no",
@@ -49,10 +50,10 @@ def current_holders(changes: DataFrame) -> DataFrame:
                     F.col("c.change_id").alias("last_change_id")))
 
 
-def _same_values(prefix: str) -> F.Column:
+def _same_as_previous() -> F.Column:
     cond = F.lit(True)
     for a in ATTRIBUTES:
-        cond = cond & F.col(a).eqNullSafe(F.col(f"{prefix}{a}"))
+        cond = cond & F.col(a).eqNullSafe(F.col(f"_prev.{a}"))
     return cond
 
 
@@ -61,28 +62,25 @@ def holder_history(changes: DataFrame) -> DataFrame:
 
     An insert/update equal to the open version is a no-op, so the open version
     always holds the values of the previous insert/update; comparing each
-    change with its predecessor (``lag``) is enough. A delete closes the open
-    version. ``valid_to`` is the time of the next version-opening change or
-    delete.
+    change with its predecessor is enough. A delete closes the open version.
+    ``valid_to`` is the time of the next version-opening change or delete.
+    Predecessors, successors and version numbers come from the chunked
+    neighbour operator, so a holder with a very long change history is not
+    gathered into one task.
     """
-    ch = normalized_changes(changes)
-    by_holder = Window.partitionBy("holder_id").orderBy("change_id")
-    prev_cols = [F.lag(a).over(by_holder).alias(f"prev_{a}") for a in ATTRIBUTES]
-    with_prev = ch.select("*", F.lag("op").over(by_holder).alias("prev_op"), *prev_cols)
+    ch = with_chunks(normalized_changes(changes), "change_id")
+    with_prev = neighbours(ch, "holder_id", "change_id", ["op", *ATTRIBUTES])
     opens = (F.col("op").isin("I", "U")
-             & (F.col("prev_op").isNull() | (F.col("prev_op") == "D") | ~_same_values("prev_")))
+             & (F.col("_prev").isNull() | (F.col("_prev.op") == "D") | ~_same_as_previous()))
     events = (with_prev.withColumn("opens", opens)
               .filter(F.col("opens") | (F.col("op") == "D"))
-              .select("holder_id", "change_id", "change_ts", "opens", *ATTRIBUTES))
-    versions = (events
-                .withColumn("valid_to", F.lead("change_ts").over(by_holder))
+              .select("holder_id", "change_id", "change_ts", "opens", "_chunk", *ATTRIBUTES))
+    versions = (neighbours(events, "holder_id", "change_id", ["change_ts"], count="opens")
                 .filter("opens"))
     return versions.select(
-        "holder_id",
-        F.row_number().over(by_holder).cast("int").alias("version_no"),
-        *ATTRIBUTES,
-        F.col("change_ts").alias("valid_from"), "valid_to",
-        F.col("valid_to").isNull().alias("is_current"))
+        "holder_id", F.col("_pos").cast("int").alias("version_no"), *ATTRIBUTES,
+        F.col("change_ts").alias("valid_from"), F.col("_next.change_ts").alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"))
 
 
 def masked_holders(holders: DataFrame) -> DataFrame:

@@ -31,3 +31,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str,
 def read_file_schema(spark: SparkSession, source_dir: str, name: str):
     """The schema stored in the file itself, without reading any rows."""
     return spark.read.parquet(table_path(source_dir, name)).schema
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A feed written as one row group scans as a single task; the expensive
+    per-line cleaning after it would then run on one core. When the scan
+    already has enough splits (any large feed) nothing changes.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

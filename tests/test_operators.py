@@ -177,3 +177,22 @@ def test_context_partitioning_spreads_a_hot_card(spark):
     buckets = (with_context(df, "txn_ts").filter(F.col("card_no") == "HOT")
                .select("_bucket").distinct().count())
     assert buckets >= 6
+
+
+def test_neighbours_brute_force(spark):
+    from ledgerloom.operators.ordered import neighbours, with_chunks
+    rng = random.Random(8)
+    rows = [(("HOT" if rng.random() < 0.5 else f"k{rng.randrange(20)}"), i * 7 + rng.randrange(5), rng.randrange(100))
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, o long, v long")
+    got = {(r.k, r.o): (r["_prev"], r["_next"], r["_pos"])
+           for r in neighbours(with_chunks(df, "o", chunks=16), "k", "o", ["v"]).collect()}
+    by_key = {}
+    for k, o, v in sorted(rows, key=lambda r: r[1]):
+        by_key.setdefault(k, []).append((o, v))
+    for k, seq in by_key.items():
+        for i, (o, v) in enumerate(seq):
+            prev = seq[i - 1][1] if i > 0 else None
+            nxt = seq[i + 1][1] if i + 1 < len(seq) else None
+            p, n, pos = got[(k, o)]
+            assert (None if p is None else p.v, None if n is None else n.v, pos) == (prev, nxt, i + 1)
