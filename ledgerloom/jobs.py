@@ -224,6 +224,11 @@ def fraud_amount_probe(spark: SparkSession, source_dir: str) -> DataFrame:
     return fraud_plan.amount_probe(Feeds(spark, source_dir).fact)
 
 
+def card_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions that bring their card above five uses within ten minutes."""
+    return fraud_plan.card_velocity(Feeds(spark, source_dir).fact)
+
+
 def _fraud_report(f: Feeds) -> DataFrame:
     events = {
         "expired_passport": fraud_plan.expired_passport(f.fact, f.card_dim, f.holder_history),

@@ -2,8 +2,9 @@
 
 ``Feeds`` reads each feed with its declared schema and builds derived tables
 (the transaction fact, the card dimension, holder history, ...) at most once
-per run. Derived tables are plain DataFrames: a job that uses two of them
-gets one plan in which Catalyst prunes and pushes down across all steps.
+per run. Derived tables are plain DataFrames, so Catalyst prunes and pushes
+down across steps; the transaction fact, which most jobs branch into several
+plans, is checkpointed once per run.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.session import checkpoint_dir
 from ledgerloom.sources.tables import read_table, spread
 
 
@@ -29,8 +31,15 @@ class Feeds:
 
     @cached_property
     def fact(self) -> DataFrame:
+        """The transaction fact, materialized once in the shared checkpoint folder.
+
+        Jobs branch the fact into several plans (rules, lookups, summaries);
+        reading one checkpoint instead of re-running the dedupe shuffle per
+        branch, and a lost executor costs a re-read, not a rebuild.
+        """
         from ledgerloom.plans.transactions import build_fact
-        return build_fact(self.raw("card_txn"))
+        checkpoint_dir(self.spark)
+        return build_fact(self.raw("card_txn")).checkpoint(eager=True)
 
     @cached_property
     def holders(self) -> DataFrame:

@@ -115,6 +115,27 @@ def amount_probe(fact: DataFrame) -> DataFrame:
             .select("txn_id", "txn_ts", "card_no", "amount", F.col("_l3.id").alias("first_txn_id")))
 
 
+VELOCITY_WINDOW_US = 10 * 60 * 1_000_000
+
+
+def card_velocity(fact: DataFrame, max_in_window: int = 5) -> DataFrame:
+    """Transactions that bring their card above ``max_in_window`` uses within 10 minutes.
+
+    For each transaction ``t`` counts the card's transactions with ``txn_ts``
+    in ``(t - 10 minutes, t]`` (``t`` included, ties on the timestamp
+    included); a row is reported when that count exceeds ``max_in_window``.
+    A range-framed window over ``(card, hour)`` partitions with one hour of
+    context covers the look-back exactly.
+    """
+    rows = fact.select("txn_id", "txn_ts", "card_no")
+    ctx = with_context(rows, "txn_ts").withColumn("_us", epoch_micros("txn_ts"))
+    recent = (Window.partitionBy("card_no", "_bucket").orderBy("_us")
+              .rangeBetween(-(VELOCITY_WINDOW_US - 1), 0))
+    return (ctx.withColumn("n_recent", F.count(F.lit(1)).over(recent))
+            .filter(F.col("_own") & (F.col("n_recent") > max_in_window))
+            .select("txn_id", "txn_ts", "card_no", "n_recent"))
+
+
 def fraud_report(events: dict[str, DataFrame], fact: DataFrame, card_dim: DataFrame,
                  holders: DataFrame) -> DataFrame:
     """All rule hits, one row per (transaction, rule), with the holder and their current name."""

@@ -46,11 +46,22 @@ def daily_terminal_turnover(fact_rub: DataFrame) -> DataFrame:
                  _money_sum(F.when(_success(), F.col("amount_rub"))).alias("amount_rub_success")))
 
 
-def top_terminals_daily(turnover: DataFrame, top_n: int = 10) -> DataFrame:
-    """The ``top_n`` terminals per day by successful rouble turnover (ties by terminal id)."""
-    w = Window.partitionBy("txn_date").orderBy(F.col("amount_rub_success").desc(),
-                                               F.col("terminal_id").asc())
-    return (turnover.withColumn("position", F.row_number().over(w))
+def top_terminals_daily(turnover: DataFrame, top_n: int = 10, spread_buckets: int = 64) -> DataFrame:
+    """The ``top_n`` terminals per day by successful rouble turnover (ties by terminal id).
+
+    Two-level top-k: the best ``top_n`` of each (day, terminal hash bucket),
+    then the best ``top_n`` among those candidates. Every row of the day's top
+    list is in its bucket's top list, so the result is exact, and no task ever
+    sorts all terminals of a day.
+    """
+    order = [F.col("amount_rub_success").desc(), F.col("terminal_id").asc()]
+    bucket = F.pmod(F.xxhash64("terminal_id"), F.lit(spread_buckets))
+    local = Window.partitionBy("txn_date", "_b").orderBy(*order)
+    candidates = (turnover.withColumn("_b", bucket)
+                  .withColumn("_r", F.row_number().over(local))
+                  .filter(F.col("_r") <= top_n))
+    w = Window.partitionBy("txn_date").orderBy(*order)
+    return (candidates.withColumn("position", F.row_number().over(w))
             .filter(F.col("position") <= top_n)
             .select("txn_date", F.col("position").cast("int"), "terminal_id",
                     "amount_rub_success", "n_success"))

@@ -229,3 +229,11 @@ GROUP BY card_no, session""")
 
 APPROX_DISTINCT_CARDS_EXACT_SQL = _with("""
 SELECT txn_date, CAST(count(DISTINCT card_no) AS DOUBLE) AS n_cards_est FROM fact GROUP BY txn_date""")
+
+CARD_VELOCITY_SQL = _with("""
+SELECT t.txn_id, t.txn_ts, t.card_no, count(*) AS n_recent
+FROM fact t JOIN fact p ON p.card_no = t.card_no AND p.txn_ts <= t.txn_ts
+ AND p.txn_ts > t.txn_ts - INTERVAL 10 MINUTE
+WHERE t.txn_ts IS NOT NULL
+GROUP BY t.txn_id, t.txn_ts, t.card_no
+HAVING count(*) > 5""")

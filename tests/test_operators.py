@@ -196,3 +196,16 @@ def test_neighbours_brute_force(spark):
             nxt = seq[i + 1][1] if i + 1 < len(seq) else None
             p, n, pos = got[(k, o)]
             assert (None if p is None else p.v, None if n is None else n.v, pos) == (prev, nxt, i + 1)
+
+
+def test_card_velocity_brute_force(spark):
+    from ledgerloom.plans.fraud import card_velocity
+    rows = _events(12, 900)
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r.txn_id: r.n_recent for r in card_velocity(df, max_in_window=3).collect()}
+    expected = {}
+    for t in rows:
+        n = sum(1 for p in rows if p[2] == t[2] and t[1] - dt.timedelta(minutes=10) < p[1] <= t[1])
+        if n > 3:
+            expected[t[0]] = n
+    assert got == expected and expected

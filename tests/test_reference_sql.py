@@ -66,6 +66,7 @@ CASES = {
     "weekly_cohort_retention": R.WEEKLY_COHORT_RETENTION_SQL,
     "amount_outliers": R.AMOUNT_OUTLIERS_SQL,
     "card_sessions": R.CARD_SESSIONS_SQL,
+    "card_velocity": R.CARD_VELOCITY_SQL,
     "data_quality_profile": Q.RAW_COLUMN_PROFILE_SQL,
     "extract_parquet": O.ORDERS_1998_SQL,
     "enrich_dimensions": O.ORDERS_ENRICHED_SQL,
