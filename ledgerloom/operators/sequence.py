@@ -6,8 +6,9 @@ gateway, a test card) then lands in one task. Here the window partition is
 ``(key, time bucket)`` instead, and every row is also copied into the next
 bucket as *context*. A row in bucket ``[b, b + width)`` thus sees every row of
 its key in ``[b - width, b + width)``, which is exact for any look-back up to
-``width``. A hot key is spread over as many tasks as it has busy buckets, and
-the data grows only by the one context copy.
+``width``; each rule picks its look-back as the width. A hot key is spread
+over as many tasks as it has busy buckets, and the data grows only by the one
+context copy.
 
 Look-backs without a bound (which session a row belongs to) are resolved in
 two levels: within the bucket, then across buckets through a per-(key,
@@ -32,32 +33,36 @@ def epoch_micros(col: Column | str) -> Column:
             + (seconds * 1_000_000).cast("long"))
 
 
-def with_context(df: DataFrame, ts: str) -> DataFrame:
-    """Each row twice: in its own hour bucket (``_own`` true) and in the next hour as context.
+def with_context(df: DataFrame, ts: str, width_seconds: int = 3600) -> DataFrame:
+    """Each row twice: in its own time bucket (``_own`` true) and in the next one as context.
 
-    Adds ``_bucket`` (bucket start). Rows with a null ``ts`` are dropped.
+    Buckets are ``width_seconds`` wide and numbered from the epoch (``_bucket``,
+    a long); ``_us`` holds the row's epoch microseconds. A rule that looks back
+    at most ``width_seconds`` sees every row it needs inside the bucket, so
+    the width should be the rule's look-back: narrower buckets spread a hot
+    key over more tasks. Rows with a null ``ts`` are dropped.
     """
-    own_bucket = F.date_trunc("hour", F.col(ts))
-    step = F.expr("INTERVAL 1 HOUR")
-    base = df.filter(F.col(ts).isNotNull()).withColumn("_b0", own_bucket)
+    width_us = width_seconds * 1_000_000
+    base = (df.filter(F.col(ts).isNotNull())
+            .withColumn("_us", epoch_micros(ts))
+            .withColumn("_b0", F.floor(F.col("_us") / F.lit(width_us)).cast("long")))
     return base.select(
-        "*", F.explode(F.array(
+        *df.columns, "_us",
+        F.explode(F.array(
             F.struct(F.col("_b0").alias("_bucket"), F.lit(True).alias("_own")),
-            F.struct((F.col("_b0") + step).alias("_bucket"), F.lit(False).alias("_own")),
+            F.struct((F.col("_b0") + 1).alias("_bucket"), F.lit(False).alias("_own")),
         )).alias("_ctx")).select(
-        *[c for c in df.columns], F.col("_ctx._bucket").alias("_bucket"),
-        F.col("_ctx._own").alias("_own"))
+        *df.columns, "_us", F.col("_ctx._bucket").alias("_bucket"), F.col("_ctx._own").alias("_own"))
 
 
 def session_starts(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int) -> DataFrame:
     """Adds ``session_start``: rows of a key separated by more than ``gap_seconds`` of silence start a new session.
 
-    ``gap_seconds`` must not exceed one hour (the context width). Returns only
-    rows with a non-null ``ts``.
+    The gap is also the bucket width: the previous row that decides a start
+    is never further back than one bucket. Returns only rows with a non-null
+    ``ts``.
     """
-    if gap_seconds > 3600:
-        raise ValueError("gap_seconds must be at most 3600")
-    ctx = with_context(df, ts).withColumn("_us", epoch_micros(ts))
+    ctx = with_context(df, ts, gap_seconds)
     w = Window.partitionBy(key, "_bucket").orderBy("_us", tie)
     flagged = (ctx.withColumn("_prev_us", F.lag("_us").over(w))
                .filter("_own")

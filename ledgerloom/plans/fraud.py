@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import clean as C
-from ledgerloom.operators.sequence import epoch_micros, with_context
+from ledgerloom.operators.sequence import with_context
 
 HOP_WINDOW_US = 60 * 60 * 1_000_000
 PROBE_WINDOW_US = 20 * 60 * 1_000_000
@@ -61,13 +61,13 @@ def city_hop(located: DataFrame) -> DataFrame:
     whose city differs from ``t``'s. Runs of consecutive same-city rows make
     that a constant-size lookup: take the latest earlier row ``p``; if its
     city equals ``t``'s, the candidate is the row just before ``p``'s run.
-    Windows are partitioned by ``(card, hour)`` with the previous hour as
-    context (see ``ledgerloom.operators.sequence``), which covers the
-    60-minute look-back exactly.
+    Windows are partitioned by ``(card, 60-minute bucket)`` with the previous
+    bucket as context (see ``ledgerloom.operators.sequence``), which covers
+    the 60-minute look-back exactly.
     """
     rows = (located.filter(F.col("city").isNotNull())
             .select("txn_id", "txn_ts", "card_no", "city"))
-    ctx = with_context(rows, "txn_ts").withColumn("_us", epoch_micros("txn_ts"))
+    ctx = with_context(rows, "txn_ts", HOP_WINDOW_US // 1_000_000)
     part = Window.partitionBy("card_no", "_bucket")
     ordered = part.orderBy("_us", "txn_id")
     me = F.struct(F.col("_us").alias("us"), F.col("txn_id").alias("id"), F.col("city").alias("city"))
@@ -98,10 +98,11 @@ def amount_probe(fact: DataFrame) -> DataFrame:
     The three preceding transactions of the card (by ``txn_ts``, then
     ``txn_id``) must all be rejected, strictly falling in amount, all above
     the success's amount, and the first of them no more than 20 minutes
-    before it. Same ``(card, hour)`` partitioning with one hour of context.
+    before it. Windows by ``(card, 20-minute bucket)`` with the previous bucket as
+    context.
     """
     rows = fact.select("txn_id", "txn_ts", "card_no", "oper_result", "amount")
-    ctx = with_context(rows, "txn_ts").withColumn("_us", epoch_micros("txn_ts"))
+    ctx = with_context(rows, "txn_ts", PROBE_WINDOW_US // 1_000_000)
     w = Window.partitionBy("card_no", "_bucket").orderBy("_us", "txn_id")
     me = F.struct(F.col("oper_result").alias("r"), F.col("amount").alias("a"),
                   F.col("_us").alias("us"), F.col("txn_id").alias("id"))
@@ -124,11 +125,11 @@ def card_velocity(fact: DataFrame, max_in_window: int = 5) -> DataFrame:
     For each transaction ``t`` counts the card's transactions with ``txn_ts``
     in ``(t - 10 minutes, t]`` (``t`` included, ties on the timestamp
     included); a row is reported when that count exceeds ``max_in_window``.
-    A range-framed window over ``(card, hour)`` partitions with one hour of
-    context covers the look-back exactly.
+    A range-framed window over ``(card, 10-minute bucket)`` partitions with
+    the previous bucket as context covers the look-back exactly.
     """
     rows = fact.select("txn_id", "txn_ts", "card_no")
-    ctx = with_context(rows, "txn_ts").withColumn("_us", epoch_micros("txn_ts"))
+    ctx = with_context(rows, "txn_ts", VELOCITY_WINDOW_US // 1_000_000)
     recent = (Window.partitionBy("card_no", "_bucket").orderBy("_us")
               .rangeBetween(-(VELOCITY_WINDOW_US - 1), 0))
     return (ctx.withColumn("n_recent", F.count(F.lit(1)).over(recent))

@@ -27,6 +27,7 @@ def luhn_python(number: str) -> bool:
 def test_luhn_matches_brute_force(spark):
     rng = random.Random(7)
     numbers = ["".join(rng.choice("0123456789") for _ in range(16)) for _ in range(400)]
+    # Card numbers here are made up for the test (random digits and a public test number).
     numbers += ["4539 1488 0343 6467", "  4539148803436467 ", "453914880343646", "45391488034364671",
                 "453914880343646a", "", None, "٤٥٣٩١٤٨٨٠٣٤٣٦٤٦٧"]
     df = spark.createDataFrame([(n,) for n in numbers], "card string")
@@ -49,6 +50,7 @@ def test_amounts(spark):
 
 
 def test_codes_and_people(spark):
+    # A made-up person: name, phone, passport and e-mail are invented for the test.
     df = spark.createDataFrame(
         [(" Payment ", "  иВАНОВ   пЕТР ", "+7 012 345-67-89", "4458 528179", "  A@Mail.TEST ")],
         "op string, name string, phone string, passport string, email string")
