@@ -26,7 +26,7 @@ from ledgerloom.plans import transactions as txn
 from ledgerloom.plans.context import Feeds
 from ledgerloom.plans.enrich import ENRICHED_COLUMNS
 from ledgerloom.session import table_root
-from ledgerloom.sources.tables import table_path
+from ledgerloom.sources.tables import read_table, table_path
 
 
 def _out(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -55,8 +55,11 @@ def txn_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per loaded file: lines read, repeated, rejected and late."""
-    return txn.load_audit(Feeds(spark, source_dir).raw("card_txn"))
+    """Per loaded file: lines read, repeated, rejected and late; appended to the load log."""
+    audit = txn.load_audit(Feeds(spark, source_dir).raw("card_txn"))
+    (audit.withColumn("run_ts", F.localtimestamp())
+     .write.mode("append").parquet(_out(spark, source_dir, "load_log")))
+    return audit
 
 
 def late_arrival_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,7 +87,7 @@ def txn_landing_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land raw lines unchanged, partitioned by load date and file; relanding replaces a file."""
     from ledgerloom.streaming.landing import land_lines, read_landing
     path = _out(spark, source_dir, "landing_card_txn")
-    land_lines(Feeds(spark, source_dir).raw("card_txn"), path)
+    land_lines(read_table(spark, source_dir, "card_txn"), path)
     return read_landing(spark, path)
 
 
@@ -244,7 +247,7 @@ def _fraud_report(f: Feeds) -> DataFrame:
 def fraud_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The combined report, written partitioned by report date (a rerun replaces its dates)."""
     path = _out(spark, source_dir, "fraud_report")
-    (_fraud_report(Feeds(spark, source_dir))
+    (store.by_partition(_fraud_report(Feeds(spark, source_dir)), "report_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_date").parquet(path))
     return spark.read.parquet(path).select(
@@ -272,7 +275,7 @@ def _enriched_rub(f: Feeds) -> DataFrame:
 def daily_terminal_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily terminal turnover, written as a mart partitioned by day."""
     path = _out(spark, source_dir, "mart_terminal_daily")
-    (marts.daily_terminal_turnover(_fact_rub(Feeds(spark, source_dir)))
+    (store.by_partition(marts.daily_terminal_turnover(_fact_rub(Feeds(spark, source_dir))), "txn_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("txn_date").parquet(path))
     return spark.read.parquet(path).select(
@@ -416,13 +419,13 @@ def upsert_customer_snapshot(spark: SparkSession, source_dir: str, delta: DataFr
 # --- streaming ---------------------------------------------------------------------------
 
 # Files per micro-batch when the landing zone is replayed as a stream.
-STREAM_FILES_PER_BATCH = 30
+STREAM_FILES_PER_BATCH = 60
 
 
 def _landed(spark: SparkSession, source_dir: str) -> str:
     from ledgerloom.streaming.landing import land_lines
     path = _out(spark, source_dir, "landing_card_txn")
-    land_lines(Feeds(spark, source_dir).raw("card_txn"), path)
+    land_lines(read_table(spark, source_dir, "card_txn"), path)
     return path
 
 

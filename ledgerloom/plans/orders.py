@@ -69,6 +69,7 @@ def summarize_orders(orders: DataFrame, customer: DataFrame, nation: DataFrame,
 def load_orders_by_year(orders: DataFrame, path: str) -> None:
     """Write orders partitioned by order year; rerunning replaces the table."""
     (orders.withColumn("order_year", F.year("o_orderdate").cast("int"))
+     .hint("rebalance", "order_year")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("order_year").parquet(path))
 

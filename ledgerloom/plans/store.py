@@ -58,11 +58,21 @@ def _store_rows(versions: DataFrame) -> DataFrame:
     return versions.select(*[F.col(f.name).cast(f.dataType) for f in STORE_SCHEMA.fields])
 
 
+def by_partition(df: DataFrame, *cols: str) -> DataFrame:
+    """Cluster rows by the output partition columns before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution write about one file per
+    partition value, splitting a skewed value into several files and merging
+    small ones, instead of one file per (task, value).
+    """
+    return df.hint("rebalance", *cols)
+
+
 def write_fact(lines: DataFrame, path: str) -> None:
     """Full load: the fact built from all ``lines`` replaces the whole table."""
     versions = versions_in_force(clean_lines(lines))
-    (_store_rows(versions).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("txn_date").parquet(path))
+    (by_partition(_store_rows(versions), "txn_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("txn_date").parquet(path))
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -79,8 +89,8 @@ def merge_lines(spark: SparkSession, lines: DataFrame, path: str) -> None:
     """Merge raw lines into the stored fact; idempotent and independent of arrival order."""
     incoming = versions_in_force(clean_lines(lines))
     if not path_exists(spark, path):
-        (_store_rows(incoming).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("txn_date").parquet(path))
+        (by_partition(_store_rows(incoming), "txn_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("txn_date").parquet(path))
         return
     current = read_store(spark, path)
     # Reused three times below: materialize once in the shared checkpoint folder.
@@ -106,7 +116,7 @@ def merge_lines(spark: SparkSession, lines: DataFrame, path: str) -> None:
         for f in STORE_SCHEMA.fields])
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
     merged.unionByName(placeholders).write.mode("overwrite").parquet(staging)
-    (spark.read.schema(STORE_SCHEMA).parquet(staging)
+    (by_partition(spark.read.schema(STORE_SCHEMA).parquet(staging), "txn_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("txn_date").parquet(path))
     remove_own_folder(spark, staging)

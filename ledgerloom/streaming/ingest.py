@@ -150,7 +150,7 @@ def start_city_hop_alerts(spark: SparkSession, landing_path: str, terminal_versi
                                       F.lit(None).cast(t).alias(c) for c, t in table.dtypes])
         staging = f"{alerts_path}_staging_{batch_id}"
         table.unionByName(placeholders).write.mode("overwrite").parquet(staging)
-        (session.read.parquet(staging).write.mode("overwrite")
+        (store.by_partition(session.read.parquet(staging), "txn_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("txn_date").parquet(alerts_path))
         store.remove_own_folder(session, staging)
 

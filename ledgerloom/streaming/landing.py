@@ -18,6 +18,7 @@ LANDING_COLUMNS = [*CARD_TXN.fieldNames(), "load_date"]
 def land_lines(raw: DataFrame, path: str) -> None:
     """Write raw lines partitioned by load date and file; landing a file again replaces it."""
     (raw.withColumn("load_date", F.to_date("ingest_ts"))
+     .hint("rebalance", "load_date", "source_file")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_date", "source_file").parquet(path))
 
