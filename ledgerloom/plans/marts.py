@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.ranking import rank_desc
-from ledgerloom.operators.sequence import session_starts
+from ledgerloom.operators.sequence import with_context
+from ledgerloom.session import checkpoint_dir
 
 MONEY = "decimal(38,2)"
 
@@ -219,14 +220,42 @@ def amount_outliers(fact_rub: DataFrame, min_rows: int = 10, z_limit: float = 3.
 
 
 def card_sessions(fact: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Activity sessions per card: runs of transactions with gaps of at most ``gap_minutes``."""
+    """Activity sessions per card: runs of transactions with gaps of at most ``gap_minutes``.
+
+    Sessions are found with ``(card, gap-wide bucket)`` windows (see
+    ``ledgerloom.operators.sequence``). Rows are first summarized into
+    session fragments per (card, bucket, session start within the bucket,
+    terminal); the carry of sessions that began in an earlier bucket is then
+    applied to those fragments, not to individual rows, before the final
+    aggregation per session.
+    """
+    gap = gap_minutes * 60
     rows = fact.select("txn_id", "txn_ts", "card_no", "terminal_id", "oper_result")
-    tagged = session_starts(rows, "card_no", "txn_ts", "txn_id", gap_minutes * 60)
-    return (tagged.groupBy("card_no", "session_start")
-            .agg(F.max("txn_ts").alias("session_end"),
-                 F.count(F.lit(1)).alias("n_txn"),
+    ctx = with_context(rows, "txn_ts", gap)
+    w = Window.partitionBy("card_no", "_bucket").orderBy("_us", "txn_id")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev_us = F.lag("_us").over(w)
+    starts = (ctx.withColumn("_start", prev_us.isNull() | (F.col("_us") - prev_us > gap * 1_000_000))
+              .filter("_own"))
+    tagged = starts.withColumn(
+        "_in", F.last(F.when(F.col("_start"), F.col("txn_ts")), ignorenulls=True).over(upto))
+    fragments = (tagged.groupBy("card_no", "_bucket", "_in", "terminal_id")
+                 .agg(F.max("txn_ts").alias("_end"), F.count(F.lit(1)).alias("_n"),
+                      F.count(F.when(F.col("oper_result") == "REJECT", 1)).alias("_rej")))
+    # Both the carry and the final aggregation read the fragments: materialize them once.
+    checkpoint_dir(fact.sparkSession)
+    fragments = fragments.checkpoint(eager=True)
+    earlier = (Window.partitionBy("card_no").orderBy("_bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = (fragments.groupBy("card_no", "_bucket").agg(F.max("_in").alias("_last"))
+             .select("card_no", "_bucket",
+                     F.last("_last", ignorenulls=True).over(earlier).alias("_carry")))
+    return (fragments.join(carry, ["card_no", "_bucket"])
+            .withColumn("session_start", F.coalesce("_in", "_carry"))
+            .groupBy("card_no", "session_start")
+            .agg(F.max("_end").alias("session_end"), F.sum("_n").cast("bigint").alias("n_txn"),
                  F.countDistinct("terminal_id").alias("n_terminals"),
-                 F.count(F.when(F.col("oper_result") == "REJECT", 1)).alias("n_reject")))
+                 F.sum("_rej").cast("bigint").alias("n_reject")))
 
 
 def approx_distinct_cards_daily(fact: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
