@@ -63,23 +63,28 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_arrival_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late transaction lines arrive, per transaction day (distinct lines, on time, late, worst lag)."""
     return txn.late_arrival_stats(Feeds(spark, source_dir).raw("card_txn"))
 
 
 def txn_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions delivered in two or more versions: when they changed and whether the result flipped."""
     return txn.corrections(Feeds(spark, source_dir).raw("card_txn"))
 
 
 def card_number_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every card number seen in the feed: line count, 16-digit shape, Luhn check and registry match."""
     f = Feeds(spark, source_dir)
     return txn.card_number_check(f.raw("card_txn"), f.raw("cards"))
 
 
 def payload_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed columns from each distinct line's JSON payload, with a flag for unreadable payloads."""
     return txn.payload_flatten(Feeds(spark, source_dir).raw("card_txn"))
 
 
 def payload_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top-level payload keys and the JSON types of their values, to catch schema drift."""
     return txn.payload_key_profile(Feeds(spark, source_dir).raw("card_txn"))
 
 
@@ -102,12 +107,14 @@ def txn_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- dimensions ----------------------------------------------------------------
 
 def holder_cdc_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current holder table from the change feed (latest change per holder, deletes applied), written and read back."""
     path = _out(spark, source_dir, "holder_current")
     Feeds(spark, source_dir).holders.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def holder_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of card holders from the change feed, written and read back."""
     path = _out(spark, source_dir, "holder_history")
     Feeds(spark, source_dir).holder_history.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -124,30 +131,36 @@ def holder_masked_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def holder_duplicate_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current holders sharing normalized names and birth date under different ids."""
     return holders_plan.duplicate_candidates(Feeds(spark, source_dir).holders)
 
 
 def shared_contact_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of holders connected through shared phones, e-mails or passports in their history."""
     return holders_plan.shared_contact_groups(Feeds(spark, source_dir).holder_history)
 
 
 def card_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current card dimension (card, account, account end, holder, holder still present), written and read back."""
     path = _out(spark, source_dir, "card_dim")
     Feeds(spark, source_dir).card_dim.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def card_reissue_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every card, its original card, chain position and the card now replacing it."""
     return cards_plan.reissue_chains(Feeds(spark, source_dir).raw("cards"))
 
 
 def terminal_scd2_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 terminal dimension from weekly full snapshots, written and read back."""
     path = _out(spark, source_dir, "terminal_dim")
     Feeds(spark, source_dir).terminal_versions.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def terminal_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-1 terminal table: latest attributes, last snapshot seen and whether still open."""
     path = _out(spark, source_dir, "terminal_current")
     (terminals_plan.current_terminals(Feeds(spark, source_dir).raw("terminal_snapshots"))
      .write.mode("overwrite").parquet(path))
@@ -155,29 +168,35 @@ def terminal_current(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def terminal_weekly_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Terminals opened, closed or changed between consecutive weekly snapshots."""
     return terminals_plan.weekly_changes(Feeds(spark, source_dir).raw("terminal_snapshots"))
 
 
 def fx_rates_daily_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A rate for every currency and calendar day, carrying the last published rate forward."""
     return rates_plan.daily_filled_rates(Feeds(spark, source_dir).raw("fx_rates"))
 
 
 def blacklist_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per blacklisted passport, merging listings written in different formats."""
     from ledgerloom.plans.blacklist import normalized_blacklist
     return normalized_blacklist(Feeds(spark, source_dir).raw("passport_blacklist"))
 
 
 def txn_fx_convert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fact transaction converted to roubles at the latest official rate on or before its date."""
     return Feeds(spark, source_dir).fx
 
 
 def txn_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fact transaction with its account, holder, terminal type, city and merchant category."""
     return Feeds(spark, source_dir).enriched.select(*ENRICHED_COLUMNS)
 
 
 # --- checks ----------------------------------------------------------------------
 
 def raw_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw feed's columns and types compared with its declared schema."""
     return quality.raw_schema_check(spark, source_dir)
 
 
@@ -190,6 +209,7 @@ def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows whose references find no parent, per relation of the warehouse."""
     f = Feeds(spark, source_dir)
     return quality.referential_integrity(
         f.fact, f.card_dim, f.raw("accounts"), f.raw("holder_changes"),
@@ -204,26 +224,31 @@ def _located(f: Feeds) -> DataFrame:
 
 
 def fraud_expired_passport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions made while the holder's passport in force had already expired."""
     f = Feeds(spark, source_dir)
     return fraud_plan.expired_passport(f.fact, f.card_dim, f.holder_history)
 
 
 def fraud_blacklisted_passport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions whose holder's passport in force was blacklisted by the transaction date."""
     f = Feeds(spark, source_dir)
     return fraud_plan.blacklisted_passport(f.fact, f.card_dim, f.holder_history,
                                            f.raw("passport_blacklist"))
 
 
 def fraud_expired_account(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions made on a card whose account had already ended."""
     f = Feeds(spark, source_dir)
     return fraud_plan.expired_account(f.fact, f.card_dim)
 
 
 def fraud_city_hop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions in another city less than an hour after the card's previous use elsewhere."""
     return fraud_plan.city_hop(_located(Feeds(spark, source_dir)))
 
 
 def fraud_amount_probe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Successes right after three rejected attempts with falling amounts (balance guessing)."""
     return fraud_plan.amount_probe(Feeds(spark, source_dir).fact)
 
 
@@ -283,119 +308,145 @@ def daily_terminal_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_terminals_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten terminals with the highest successful rouble turnover each day."""
     return marts.top_terminals_daily(marts.daily_terminal_turnover(_fact_rub(Feeds(spark, source_dir))))
 
 
 def city_type_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily counts and successful roubles by city and terminal type, with subtotals."""
     return marts.city_type_daily_rollup(_enriched_rub(Feeds(spark, source_dir)))
 
 
 def monthly_holder_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly successful card payments per holder, in roubles."""
     f = Feeds(spark, source_dir)
     return marts.monthly_holder_spend(_fact_rub(f), f.card_dim)
 
 
 def category_spend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly successful payments per merchant category: payments, cards and roubles."""
     return marts.category_spend_monthly(_enriched_rub(Feeds(spark, source_dir)))
 
 
 def card_monthly_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each card's monthly rouble spend, its rank in the month and share of the month."""
     return marts.card_monthly_rank(_fact_rub(Feeds(spark, source_dir)))
 
 
 def reject_rate_by_terminal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of rejected transactions per terminal over the whole period."""
     return marts.reject_rate_by_terminal(Feeds(spark, source_dir).fact)
 
 
 def hourly_activity_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction counts for every hour of the period, zero for quiet hours."""
     return marts.hourly_activity_filled(Feeds(spark, source_dir).fact)
 
 
 def oper_type_pivot_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per day with transaction counts per operation type as columns."""
     return marts.oper_type_pivot_daily(Feeds(spark, source_dir).fact)
 
 
 def currency_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily currency mix: counts, successful amounts and share of the day's count."""
     return marts.currency_mix_daily(Feeds(spark, source_dir).fact)
 
 
 def card_first_last_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last use of every card in the fact, with activity counts."""
     return marts.card_first_last_use(Feeds(spark, source_dir).fact)
 
 
 def new_cards_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cards used for the first time each day and the running total of cards seen."""
     return marts.new_cards_daily(Feeds(spark, source_dir).fact)
 
 
 def weekly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly retention of cards grouped by the week of their first transaction."""
     return marts.weekly_cohort_retention(Feeds(spark, source_dir).fact)
 
 
 def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Successful transactions more than three standard deviations above the card's mean."""
     return marts.amount_outliers(_fact_rub(Feeds(spark, source_dir)))
 
 
 def card_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity sessions per card, split by more than 30 minutes of silence."""
     return marts.card_sessions(Feeds(spark, source_dir).fact)
 
 
 def dormant_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active cards without any transaction in the last 30 days of the period."""
     f = Feeds(spark, source_dir)
     return cards_plan.dormant_cards(f.card_dim, f.fact)
 
 
 def approx_distinct_cards_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct cards per day (HyperLogLog++, exact on small days)."""
     return marts.approx_distinct_cards_daily(Feeds(spark, source_dir).fact)
 
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99 of successful payments in roubles per merchant category."""
     return marts.approx_amount_quantiles(_enriched_rub(Feeds(spark, source_dir)))
 
 
 # --- order / customer ETL --------------------------------------------------------------
 
 def extract_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 1998 orders with their key columns, filtered at the Parquet scan."""
     return orders_plan.extract_orders(Feeds(spark, source_dir).raw("orders"))
 
 
 def enrich_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order with its customer, nation and region attributes."""
     f = Feeds(spark, source_dir)
     return orders_plan.enrich_orders(f.raw("orders"), f.raw("customer"), f.raw("nation"), f.raw("region"))
 
 
 def summarize_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and total value (cents) of orders per region and order year."""
     f = Feeds(spark, source_dir)
     return orders_plan.summarize_orders(f.raw("orders"), f.raw("customer"), f.raw("nation"),
                                         f.raw("region"))
 
 
 def load_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders written as a Parquet table partitioned by order year (rerun replaces it), read back."""
     path = _out(spark, source_dir, "orders_by_year")
     orders_plan.load_orders_by_year(Feeds(spark, source_dir).raw("orders"), path)
     return orders_plan.read_orders_by_year(spark, path)
 
 
 def extract_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers exported as CSV with a header and read back against the declared schema."""
     path = _out(spark, source_dir, "exports/customer_csv")
     orders_plan.export_csv(Feeds(spark, source_dir).raw("customer"), path)
     return orders_plan.read_csv(spark, path)
 
 
 def extract_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers exported as JSON lines and read back against the declared schema."""
     path = _out(spark, source_dir, "exports/customer_json")
     orders_plan.export_json(Feeds(spark, source_dir).raw("customer"), path)
     return orders_plan.read_json(spark, path)
 
 
 def clean_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order columns trimmed, typed and defaulted."""
     return orders_plan.clean_orders(Feeds(spark, source_dir).raw("orders"))
 
 
 def flatten_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events with the integer 'k' of their JSON props as a typed column."""
     return orders_plan.flatten_events(Feeds(spark, source_dir).raw("events"))
 
 
 def dedupe_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest event of every user."""
     return orders_plan.latest_event_per_user(Feeds(spark, source_dir).raw("events"))
 
 
