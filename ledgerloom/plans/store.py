@@ -68,10 +68,19 @@ def by_partition(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
+def _fact_files(df: DataFrame) -> DataFrame:
+    """Fact rows clustered by date and sorted by ``txn_id`` inside each file.
+
+    Sorted files give tight per-row-group ``txn_id`` statistics, so a merge's
+    id-range filter skips most of the table.
+    """
+    return by_partition(df, "txn_date").sortWithinPartitions("txn_date", "txn_id")
+
+
 def write_fact(lines: DataFrame, path: str) -> None:
     """Full load: the fact built from all ``lines`` replaces the whole table."""
     versions = versions_in_force(clean_lines(lines))
-    (by_partition(_store_rows(versions), "txn_date").write.mode("overwrite")
+    (_fact_files(_store_rows(versions)).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("txn_date").parquet(path))
 
 
@@ -89,14 +98,18 @@ def merge_lines(spark: SparkSession, lines: DataFrame, path: str) -> None:
     """Merge raw lines into the stored fact; idempotent and independent of arrival order."""
     incoming = versions_in_force(clean_lines(lines))
     if not path_exists(spark, path):
-        (by_partition(_store_rows(incoming), "txn_date").write.mode("overwrite")
+        (_fact_files(_store_rows(incoming)).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy("txn_date").parquet(path))
         return
     current = read_store(spark, path)
     # Reused three times below: materialize once in the shared checkpoint folder.
     checkpoint_dir(spark)
     incoming = incoming.checkpoint(eager=True)
-    living = current.select("txn_id", "txn_date").join(incoming.select("txn_id"), "txn_id", "left_semi")
+    # Where do the incoming transactions live now? Only ids inside the batch's
+    # id range can match; the range filter reaches the Parquet row groups.
+    lo, hi = incoming.agg(F.min("txn_id"), F.max("txn_id")).first()
+    living = (current.filter(F.col("txn_id").between(lo, hi)).select("txn_id", "txn_date")
+              .join(incoming.select("txn_id"), "txn_id", "left_semi"))
     # The touched dates: at most one per calendar day, a small list for the driver.
     dates = [r[0] for r in incoming.select("txn_date").union(living.select("txn_date"))
              .distinct().collect()]
@@ -116,7 +129,7 @@ def merge_lines(spark: SparkSession, lines: DataFrame, path: str) -> None:
         for f in STORE_SCHEMA.fields])
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
     merged.unionByName(placeholders).write.mode("overwrite").parquet(staging)
-    (by_partition(spark.read.schema(STORE_SCHEMA).parquet(staging), "txn_date")
+    (_fact_files(spark.read.schema(STORE_SCHEMA).parquet(staging))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("txn_date").parquet(path))
     remove_own_folder(spark, staging)
