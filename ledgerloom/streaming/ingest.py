@@ -61,9 +61,11 @@ def start_hourly_counts(spark: SparkSession, landing_path: str, counts_path: str
 
     ``(txn_id, hour)`` pairs are deduplicated in streaming state that the
     watermark expires after 25 days; each batch writes the count of its new
-    pairs per hour into its own ``batch_id`` partition (a replay overwrites
-    it). The hour's total is the sum over batches; an hour whose end is
-    older than the watermark can no longer change.
+    pairs per hour into its own ``batch_id`` partition of ``<counts>/delta``
+    (a replay overwrites it). The hour's running total is the sum over
+    batches. Once an hour falls behind the watermark (25 days before the
+    latest hour seen) no line can reach it any more: its total is then
+    appended once to ``<counts>/final``.
     """
     lines = read_landing_stream(spark, landing_path, max_files)
     pairs = (lines.filter(F.col("txn_ts").isNotNull())
@@ -72,18 +74,35 @@ def start_hourly_counts(spark: SparkSession, landing_path: str, counts_path: str
              .dropDuplicates(["txn_id", "hour_start"]))
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         (batch.groupBy("hour_start").agg(F.count(F.lit(1)).alias("n_txn"))
-         .write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}"))
+         .write.mode("overwrite").parquet(f"{counts_path}/delta/batch_id={batch_id}"))
+        totals = read_hourly_counts(session, counts_path)
+        cutoff = totals.agg(F.max("hour_start") - F.expr(f"INTERVAL {LATE_TOLERANCE}")).scalar()
+        closed = totals.filter(F.col("hour_start") < cutoff)
+        final_path = f"{counts_path}/final"
+        if store.path_exists(session, final_path):
+            done = (session.read.schema("hour_start timestamp_ntz, n_txn bigint, batch_id bigint")
+                    .parquet(final_path).filter(F.col("batch_id") != batch_id).select("hour_start"))
+            closed = closed.join(done, "hour_start", "left_anti")
+        closed.write.mode("overwrite").parquet(f"{final_path}/batch_id={batch_id}")
 
     return _start(pairs, write_counts, checkpoint, available_now)
 
 
 def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """Running totals per hour: the sum of every batch's increments."""
     return (spark.read.schema("hour_start timestamp_ntz, n_txn bigint, batch_id bigint")
-            .parquet(counts_path)
+            .parquet(f"{counts_path}/delta")
             .groupBy("hour_start").agg(F.sum("n_txn").cast("bigint").alias("n_txn")))
 
 
+def read_final_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """Hours that can no longer change, each written once."""
+    return (spark.read.schema("hour_start timestamp_ntz, n_txn bigint, batch_id bigint")
+            .parquet(f"{counts_path}/final").select("hour_start", "n_txn"))
+
+
 # --- city-hop alerts ----------------------------------------------------------------
 
 def _alerts_for(spark: SparkSession, fact: DataFrame, terminal_versions: DataFrame,

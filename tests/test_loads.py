@@ -11,8 +11,8 @@ from conftest import data_dir
 from ledgerloom.plans import store
 from ledgerloom.plans.transactions import build_fact
 from ledgerloom.sources.tables import read_table
-from ledgerloom.streaming.ingest import (read_hourly_counts, start_fact_ingest,
-                                         start_hourly_counts)
+from ledgerloom.streaming.ingest import (read_final_hourly_counts, read_hourly_counts,
+                                         start_fact_ingest, start_hourly_counts)
 from ledgerloom.streaming.landing import land_lines
 
 
@@ -98,3 +98,7 @@ def test_stream_hourly_counts_after_restart(spark):
     start_hourly_counts(spark, landing, counts, ckpt, max_files=10).awaitTermination()
     got = sorted((r.hour_start, r.n_txn) for r in read_hourly_counts(spark, counts).collect())
     assert got == expected
+    # Hours behind the watermark were written once to the final table, with their final totals.
+    final = [(r.hour_start, r.n_txn) for r in read_final_hourly_counts(spark, counts).collect()]
+    assert final and len(final) == len(set(h for h, _ in final))
+    assert set(final) <= set(expected)
