@@ -20,9 +20,11 @@ from ledgerloom.sources.tables import read_table, spread
 class Feeds:
     """The feeds of one source folder and the warehouse tables derived from them."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, fact_path: str | None = None):
+        """``fact_path``: read the fact from a stored fact table instead of building it."""
         self.spark = spark
         self.source_dir = source_dir
+        self.fact_path = fact_path
 
     def raw(self, name: str) -> DataFrame:
         df = read_table(self.spark, self.source_dir, name)
@@ -38,6 +40,9 @@ class Feeds:
         branch, and a lost executor costs a re-read, not a rebuild.
         """
         from ledgerloom.plans.transactions import build_fact
+        if self.fact_path is not None:
+            from ledgerloom.plans.store import read_fact
+            return read_fact(self.spark, self.fact_path)
         checkpoint_dir(self.spark)
         return build_fact(self.raw("card_txn")).checkpoint(eager=True)
 
