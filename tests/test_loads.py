@@ -102,3 +102,23 @@ def test_stream_hourly_counts_after_restart(spark):
     final = [(r.hour_start, r.n_txn) for r in read_final_hourly_counts(spark, counts).collect()]
     assert final and len(final) == len(set(h for h, _ in final))
     assert set(final) <= set(expected)
+
+
+def test_stream_city_hop_alerts_after_restart(spark):
+    from ledgerloom.plans.context import Feeds
+    from ledgerloom.plans.enrich import terminal_on_date
+    from ledgerloom.plans.fraud import city_hop
+    from ledgerloom.streaming.ingest import read_alerts, start_city_hop_alerts
+    f = Feeds(spark, data_dir())
+    expected = _rows(city_hop(terminal_on_date(f.fact, f.terminal_versions)))
+    raw = read_table(spark, data_dir(), "card_txn")
+    root = _fresh("alerts-")
+    landing, work = os.path.join(root, "landing"), os.path.join(root, "work")
+    ckpt = os.path.join(root, "ckpt")
+    land_lines(raw.filter(F.col("ingest_ts") < "2026-11-25"), landing)
+    start_city_hop_alerts(spark, landing, f.terminal_versions, work, ckpt, max_files=40).awaitTermination()
+    land_lines(raw.filter(F.col("ingest_ts") >= "2026-11-25"), landing)
+    start_city_hop_alerts(spark, landing, f.terminal_versions, work, ckpt, max_files=40).awaitTermination()
+    assert _rows(read_alerts(spark, work)) == expected
+    logged = spark.read.parquet(os.path.join(work, "alert_log")).select("txn_id")
+    assert logged.count() == logged.distinct().count()  # each alert emitted once
