@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.timestamps import hour_start, ntz
 from ledgerloom.operators.ranking import rank_desc
 from ledgerloom.operators.sequence import with_context
 from ledgerloom.session import checkpoint_dir
@@ -127,10 +128,10 @@ def hourly_activity_filled(fact: DataFrame, first_hour: dt.datetime = dt.datetim
     """Counts for every hour of the period, zero for hours without transactions."""
     spark = fact.sparkSession
     hours = spark.range(1).select(F.explode(F.sequence(
-        F.lit(first_hour).cast("timestamp_ntz"), F.lit(last_hour).cast("timestamp_ntz"),
+        ntz(first_hour), ntz(last_hour),
         F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
     counts = (fact.filter(F.col("txn_ts").isNotNull())
-              .groupBy(F.date_trunc("hour", "txn_ts").alias("hour_start"))
+              .groupBy(hour_start("txn_ts").alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("n_txn"), F.count(F.when(_success(), 1)).alias("n_success")))
     # The hour grid has one row per hour of the period.
     return (F.broadcast(hours).join(counts, "hour_start", "left")

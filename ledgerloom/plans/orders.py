@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.functions.timestamps import ntz
 from ledgerloom.functions import clean as C
 from ledgerloom.functions import payload as P
 from ledgerloom.sources.schemas import CUSTOMER, ORDERS
@@ -24,8 +25,8 @@ def extract_orders(orders: DataFrame, start: dt.date = dt.date(1998, 1, 1),
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end, dt.time())
     return (orders.select("o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate")
-            .filter((F.col("o_orderdate") >= F.lit(lo).cast("timestamp_ntz"))
-                    & (F.col("o_orderdate") < F.lit(hi).cast("timestamp_ntz"))))
+            .filter((F.col("o_orderdate") >= ntz(lo))
+                    & (F.col("o_orderdate") < ntz(hi))))
 
 
 def enrich_orders(orders: DataFrame, customer: DataFrame, nation: DataFrame,

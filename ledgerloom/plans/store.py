@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.functions.timestamps import ntz
 from ledgerloom.session import checkpoint_dir
 from ledgerloom.plans.transactions import FACT_COLUMNS, clean_lines, versions_in_force
 
@@ -156,10 +157,10 @@ def incremental_load(spark: SparkSession, lines: DataFrame, fact_path: str, stat
     Returns the mark after the run.
     """
     mark = read_mark(spark, state_path)
-    new = lines if mark is None else lines.filter(F.col("ingest_ts") > F.lit(mark))
+    new = lines if mark is None else lines.filter(F.col("ingest_ts") > ntz(mark))
     top = new.agg(F.max("ingest_ts")).first()[0]
     if top is None:
         return mark
-    merge_lines(spark, new.filter(F.col("ingest_ts") <= F.lit(top)), fact_path)
+    merge_lines(spark, new.filter(F.col("ingest_ts") <= ntz(top)), fact_path)
     write_mark(spark, state_path, top)
     return top

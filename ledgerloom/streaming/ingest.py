@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.functions.timestamps import hour_start
+from ledgerloom.operators.sequence import epoch_micros
 from ledgerloom.plans import store
 from ledgerloom.plans import transactions as txn
 from ledgerloom.plans.enrich import terminal_on_date
@@ -68,10 +70,13 @@ def start_hourly_counts(spark: SparkSession, landing_path: str, counts_path: str
     appended once to ``<counts>/final``.
     """
     lines = read_landing_stream(spark, landing_path, max_files)
+    # Watermarks need a zoned timestamp: the hour's instant read as UTC, which
+    # does not depend on the session time zone. hour_start stays zone-less.
     pairs = (lines.filter(F.col("txn_ts").isNotNull())
-             .select("txn_id", F.date_trunc("hour", "txn_ts").alias("hour_start"))
-             .withWatermark("hour_start", LATE_TOLERANCE)
-             .dropDuplicates(["txn_id", "hour_start"]))
+             .select("txn_id", hour_start("txn_ts").alias("hour_start"))
+             .withColumn("_event", F.timestamp_micros(epoch_micros("hour_start")))
+             .withWatermark("_event", LATE_TOLERANCE)
+             .dropDuplicates(["txn_id", "_event"]))
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
