@@ -107,10 +107,10 @@ def txn_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- dimensions ----------------------------------------------------------------
 
 def holder_cdc_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current holder table from the change feed (latest change per holder, deletes applied), written and read back."""
-    path = _out(spark, source_dir, "holder_current")
-    Feeds(spark, source_dir).holders.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """The change feed merged into the stored holder state; returns the current holder table."""
+    state = _out(spark, source_dir, "holder_state")
+    holders_plan.merge_holder_changes(spark, Feeds(spark, source_dir).raw("holder_changes"), state)
+    return holders_plan.holders_from_state(spark.read.parquet(state))
 
 
 def holder_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -40,14 +40,45 @@ def current_holders(changes: DataFrame) -> DataFrame:
     ``max_by(..., change_id)`` per holder combines map-side, so a holder with a
     long change history never gathers it in one task.
     """
-    ch = normalized_changes(changes)
+    return holders_from_state(_latest_per_holder(normalized_changes(changes)))
+
+
+STATE_COLUMNS = ("holder_id", "op", "change_ts", "change_id", *ATTRIBUTES)
+
+
+def _latest_per_holder(ch: DataFrame) -> DataFrame:
     latest = F.struct("op", "change_ts", "change_id", *ATTRIBUTES)
     return (ch.groupBy("holder_id")
             .agg(F.max_by(latest, F.col("change_id")).alias("c"))
-            .filter(F.col("c.op") != "D")
-            .select("holder_id", *[F.col(f"c.{a}").alias(a) for a in ATTRIBUTES],
-                    F.col("c.change_ts").alias("updated_ts"),
-                    F.col("c.change_id").alias("last_change_id")))
+            .select("holder_id", *[F.col(f"c.{c}").alias(c) for c in STATE_COLUMNS[1:]]))
+
+
+def merge_holder_changes(spark, changes: DataFrame, state_path: str) -> None:
+    """Merge a batch of changes into the stored holder state by ``holder_id``.
+
+    The state keeps each holder's latest change, deletes included (as
+    tombstones), so a change that arrives after a later delete cannot bring
+    the holder back; merging any split of the feed in any order, or the same
+    changes twice, gives the same table. The new state is staged in a fresh
+    folder and then swapped in.
+    """
+    import uuid
+
+    from ledgerloom.plans.store import path_exists, remove_own_folder
+    incoming = normalized_changes(changes).select(*STATE_COLUMNS)
+    if path_exists(spark, state_path):
+        incoming = incoming.unionByName(spark.read.parquet(state_path).select(*STATE_COLUMNS))
+    staging = f"{state_path.rstrip('/')}_staging_{uuid.uuid4().hex}"
+    _latest_per_holder(incoming).write.mode("overwrite").parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(state_path)
+    remove_own_folder(spark, staging)
+
+
+def holders_from_state(state: DataFrame) -> DataFrame:
+    """The current holder table: holders whose latest change is not a delete."""
+    return (state.filter(F.col("op") != "D")
+            .select("holder_id", *ATTRIBUTES, F.col("change_ts").alias("updated_ts"),
+                    F.col("change_id").alias("last_change_id")))
 
 
 def _same_as_previous() -> F.Column:

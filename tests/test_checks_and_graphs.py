@@ -190,3 +190,16 @@ def test_duplicates_and_contact_groups_on_made_up_holders(spark):
     assert dups == [(1, 1, 2), (2, 1, 2)]
     groups = sorted(tuple(r) for r in shared_contact_groups(holder_history(ch)).collect())
     assert groups == [(1, 1, 3), (4, 1, 3), (5, 1, 3)]
+
+
+def test_holder_merge_in_parts_and_out_of_order(spark):
+    from ledgerloom.plans.holders import current_holders, holders_from_state, merge_holder_changes
+    changes = read_table(spark, data_dir(), "holder_changes")
+    expected = sorted(tuple(r) for r in current_holders(changes).collect())
+    state = os.path.join(tempfile.mkdtemp(prefix="holders-"), "state")
+    late, early = changes.filter(F.col("change_id") % 3 == 0), changes.filter(F.col("change_id") % 3 != 0)
+    merge_holder_changes(spark, late, state)     # later-numbered changes may arrive first
+    merge_holder_changes(spark, early, state)
+    merge_holder_changes(spark, early, state)    # a repeated delivery changes nothing
+    got = sorted(tuple(r) for r in holders_from_state(spark.read.parquet(state)).collect())
+    assert got == expected
