@@ -18,7 +18,7 @@ from ledgerloom.llm.near_dups import near_duplicate_groups
 from ledgerloom.llm.quality_model import score_quality
 from ledgerloom.llm.quality_rules import judge_quality
 from ledgerloom.llm.repeats import remove_repeats
-from ledgerloom.llm.tokens import decode_tokens, encode_texts
+from ledgerloom.llm.tokens import encode_texts
 from ledgerloom.llm.vector_dups import near_duplicate_vectors
 from ledgerloom.llm.warc import read_records, write_archives
 from ledgerloom.session import checkpoint_dir
@@ -75,8 +75,8 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of the bytes they decode to."""
-    encoded = encode_texts(_table(spark, source_dir, "documents").select("doc_id", "text"), ranks_path())
-    return decode_tokens(encoded, ranks_path()).select(
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return encode_texts(docs, ranks_path(), decoded="decoded").select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("tokens", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -10,7 +10,7 @@ joins token positions with the vocabulary and concatenates them in order.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import duckdb
@@ -25,7 +25,10 @@ SPLIT_PATTERN = (r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 
 # A token is one character in the queries, so that a piece is a string of tokens.
 _FIRST = 0x10000
-_KNOWN_PIECES = 300_000
+# Pieces that a process remembers, and values that a query gets at once.
+_KNOWN_PIECES = 1_000_000
+_ENCODED_AT_ONCE = 1_000_000
+_DECODED_AT_ONCE = 200_000
 
 _CONTRACT = """
 WITH RECURSIVE merging(piece, step, tokens) AS (
@@ -42,9 +45,11 @@ SELECT arg_max(tokens, step) AS tokens FROM merging GROUP BY piece ORDER BY piec
 """
 
 _DECODE = """
-SELECT text, string_agg(bytes, '' ORDER BY place) AS bytes
-FROM (SELECT text, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM encoded)
-JOIN vocabulary USING (token)
+SELECT text, string_agg(bytes, '') AS bytes
+FROM (SELECT text, bytes
+      FROM (SELECT text, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM encoded)
+      JOIN vocabulary USING (token)
+      ORDER BY text, place)
 GROUP BY text ORDER BY text
 """
 
@@ -87,7 +92,8 @@ class Codec:
         """Each piece as a string of token characters. Frequent pieces are remembered."""
         new = [p for p in pieces if p not in self._known]
         if len(self._known) + len(new) > _KNOWN_PIECES:
-            self._known, new = {}, pieces
+            self._known = {}
+            new = pieces
         raw = [p.encode().decode("latin-1") for p in new]
         found = [self._whole.get(r) for r in raw]
         rest = [k for k, f in enumerate(found) if f is None]
@@ -113,6 +119,10 @@ class Codec:
 
     def decode(self, tokens: pa.ListArray) -> list[bytes]:
         """The bytes of each list of token ids."""
+        rows = pa.record_batch({"tokens": tokens})
+        return [text for part in _slices([rows], "tokens", _DECODED_AT_ONCE) for text in self._decode(part["tokens"])]
+
+    def _decode(self, tokens: pa.ListArray) -> list[bytes]:
         table = pa.table({"text": pa.array(range(len(tokens)), pa.int32()), "tokens": tokens})
         out = [b""] * len(tokens)
         found = self._query("encoded", table, _DECODE)
@@ -126,11 +136,12 @@ def _codec(ranks) -> Codec:
     return Codec(ranks.value)
 
 
-def _appended(df: DataFrame, name: str, kind: str) -> str:
-    return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema), f"`{name}` {kind}"])
+def _appended(df: DataFrame, kinds: dict[str, str]) -> str:
+    old = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema]
+    return ", ".join([*old, *(f"`{name}` {kind}" for name, kind in kinds.items())])
 
 
-def _slices(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterable[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
     """Record batches cut so that the lists of a column hold about ``most`` values in total."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.list_value_length(batch[column]), 0).to_numpy(zero_copy_only=False))
@@ -141,22 +152,27 @@ def _slices(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterat
             start = stop
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", tokens: str = "tokens") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", tokens: str = "tokens",
+                 decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each text instead of the text.
 
     Special tokens are not recognized: their strings are ordinary text. Null and
-    empty texts have no tokens. Repeated rows stay.
+    empty texts have no tokens. Repeated rows stay. If ``decoded`` names a
+    column, it gets the bytes that the ids decode to, for a check in one pass.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     pieces = F.coalesce(F.regexp_extract_all(text, F.lit(SPLIT_PATTERN), F.lit(0)), F.array().cast("array<string>"))
     cut = docs.withColumn("_pieces", pieces).drop(text)
+    kinds = {tokens: "array<int>"} | ({decoded: "binary"} if decoded else {})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches, "_pieces", 2_000_000):
-            ids = _codec(shared).encode(batch["_pieces"])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], tokens])
+        codec = _codec(shared)
+        for batch in _slices(batches, "_pieces", _ENCODED_AT_ONCE):
+            ids = codec.encode(batch["_pieces"])
+            columns = [*batch.columns[:-1], ids] + ([pa.array(codec.decode(ids), pa.binary())] if decoded else [])
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], *kinds])
 
-    return cut.mapInArrow(run, _appended(cut.drop("_pieces"), tokens, "array<int>"))
+    return cut.mapInArrow(run, _appended(cut.drop("_pieces"), kinds))
 
 
 def decode_tokens(encoded: DataFrame, ranks_path: str, tokens: str = "tokens", decoded: str = "decoded") -> DataFrame:
@@ -164,8 +180,8 @@ def decode_tokens(encoded: DataFrame, ranks_path: str, tokens: str = "tokens", d
     shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches, tokens, 1_000_000):
+        for batch in batches:
             texts = pa.array(_codec(shared).decode(batch[tokens]), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, decoded])
 
-    return encoded.mapInArrow(run, _appended(encoded, decoded, "binary"))
+    return encoded.mapInArrow(run, _appended(encoded, {decoded: "binary"}))
