@@ -27,9 +27,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.scratch import bounded_broadcast, saved, skewed_lookup
+from ledgerloom.llm.scratch import bounded_broadcast, saved
 from ledgerloom.llm.textbytes import chunks, mixed, shingle_sets
 from ledgerloom.operators.graph import connected_components
+from ledgerloom.operators.lookup import skewed_lookup
 
 COUNT_BUCKETS = 1 << 20
 _SLICES = 64

@@ -1,4 +1,4 @@
-"""Cutting lineage and joining with small or skewed tables."""
+"""Cutting lineage, and broadcasts of a checked size."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ from ledgerloom.session import checkpoint_dir
 
 # A table of this many narrow rows takes some tens of megabytes in each executor.
 BROADCAST_ROWS = 1_000_000
-# At most this many keys can each hold more than one in HOT_SHARE of all rows.
-HOT_SHARE = 1000
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -25,20 +23,3 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     Counts the rows, so pass a saved table. Without the hint Spark joins by shuffle.
     """
     return F.broadcast(small) if small.count() <= max_rows else small
-
-
-def skewed_lookup(rows: DataFrame, table: DataFrame, keys: list[str], n: str = "n") -> DataFrame:
-    """Left join of ``rows`` with ``table``, whose column ``n`` counts the rows of each key.
-
-    Keys that hold more than a thousandth of all rows are joined by broadcast:
-    there can be at most a thousand of them. The others are joined by shuffle,
-    so no task gets more than a small share. ``table`` should be saved.
-    """
-    total = table.agg(F.sum(n)).first()[0] or 0
-    hot = table.filter(F.col(n) * HOT_SHARE > total).withColumn("_hot", F.lit(True))
-    rest = table.filter(F.col(n) * HOT_SHARE <= total)
-    marked = rows.join(F.broadcast(hot), keys, "left")
-    extra = [c for c in table.columns if c not in keys]
-    hits = marked.filter("_hot").drop("_hot")
-    others = marked.filter(F.col("_hot").isNull()).drop("_hot", *extra).join(rest, keys, "left")
-    return hits.unionByName(others)

@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.scratch import bounded_broadcast, saved, skewed_lookup
+from ledgerloom.llm.scratch import bounded_broadcast, saved
 from ledgerloom.operators.graph import connected_components
+from ledgerloom.operators.lookup import skewed_lookup
 
 NEIGHBOURS = 8
 ORDERS = 4

@@ -19,15 +19,16 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.scratch import saved, skewed_lookup
+from ledgerloom.llm.scratch import saved
+from ledgerloom.operators.lookup import skewed_lookup
 
 # Shorter payloads are stored again rather than referred to.
 MIN_SHARED_BYTES = 100
 # Records this close are read in one request, which stays below the larger size.
 MAX_GAP = 64 << 10
 MAX_READ = 8 << 20
-# Records of an archive that one task reads.
-SEGMENT = 64 << 20
+# About as much of the archives as one task reads.
+SEGMENT = 16 << 20
 
 INDEX = ("page_id long, url string, record_type string, payload_digest string, "
          "archive string, offset long, length long")
@@ -143,8 +144,9 @@ def _ranges(places: Iterator[tuple[str, int, int]]) -> Iterator[tuple[str, int,
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records that ``index`` names, with digest and length taken from the payload itself."""
-    segment = F.floor(F.col("offset") / SEGMENT)
-    places = (index.select("archive", "offset", "length").repartition("archive", segment)
+    total = index.agg(F.sum("length")).first()[0] or 0
+    places = (index.select("archive", "offset", "length")
+              .repartition(1 + total // SEGMENT, "archive", F.floor(F.col("offset") / SEGMENT))
               .sortWithinPartitions("archive", "offset"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
