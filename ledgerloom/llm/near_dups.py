@@ -138,7 +138,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
     sets = saved(signed.filter("n > 0 AND doc IS NOT NULL").groupBy(*digest, "n")
                  .agg(F.min("doc").alias("node"), F.count("*").alias("copies"),
                       F.first("prefix").alias("prefix"), F.first("bitmap").alias("bitmap")))
-    postings = sets.select("node", "n", F.posexplode("prefix").alias("place", "gram"))
+    # Dealt out once, for the aggregation and for the join with its result.
+    postings = sets.select("node", "n", F.posexplode("prefix").alias("place", "gram")).repartition("gram")
     hubs = (postings.groupBy("gram").agg(F.min(F.struct("node", "n", "place")).alias("hub"), F.count("*").alias("texts"))
             .filter("texts > 1"))
     lists = saved(postings.join(hubs, "gram"))
