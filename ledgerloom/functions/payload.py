@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 
 
 def parse(col: Column | str) -> Column:
-    """Payload text as a VARIANT; null when the text is null or not valid JSON."""
+    """Payload text as a VARIANT; null when the text is null or not one valid JSON value.
+
+    The parser ignores whatever follows a complete value. Text that is still
+    valid inside an object and inside an array has nothing after its value.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_parse_json(c)
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    in_array = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.v", "variant"))
 
 
 def json_type(v: Column) -> Column:
@@ -72,13 +78,5 @@ def number_field(v: Column, path: str) -> Column:
 
 
 def mcc(payload: Column | str) -> Column:
-    """Merchant category code of a payload as digit text (string or integer), or null.
-
-    Only the ``mcc`` key is materialized (``from_json`` with a one-field VARIANT
-    schema skips the rest of the text), which halves the parsing cost on wide
-    payloads; malformed text and non-objects give null.
-    """
-    c = F.col(payload) if isinstance(payload, str) else payload
-    x = F.from_json(c, "mcc variant").getField("mcc")
-    return F.when((F.schema_of_variant(x) == "STRING") | is_integer_type(x),
-                  F.try_variant_get(x, "$", "string"))
+    """Merchant category code of a payload as digit text (string or integer), or null."""
+    return code_field(parse(payload), "$.mcc")

@@ -270,10 +270,10 @@ def _fraud_report(f: Feeds) -> DataFrame:
 
 
 def fraud_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The combined report, written partitioned by report date (a rerun replaces its dates)."""
+    """The combined report, written partitioned by report date (a rerun replaces the whole report)."""
     path = _out(spark, source_dir, "fraud_report")
     (store.by_partition(_fraud_report(Feeds(spark, source_dir)), "report_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("report_date").parquet(path))
     return spark.read.parquet(path).select(
         "txn_id", "event_type", "report_date", "txn_ts", "card_no", "holder_id", "full_name")
@@ -301,7 +301,7 @@ def daily_terminal_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily terminal turnover, written as a mart partitioned by day."""
     path = _out(spark, source_dir, "mart_terminal_daily")
     (store.by_partition(marts.daily_terminal_turnover(_fact_rub(Feeds(spark, source_dir))), "txn_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("txn_date").parquet(path))
     return spark.read.parquet(path).select(
         "txn_date", "terminal_id", "n_txn", "n_success", "amount_rub_success")

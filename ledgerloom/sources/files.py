@@ -23,11 +23,11 @@ def export_report_csv(report: DataFrame, path: str) -> None:
     """One CSV file with header per ``report_date``, rows ordered by txn_id then event_type.
 
     Each date's rows go to one task (``repartition`` by date) so that the date
-    folder holds exactly one file; rerunning replaces only the dates written.
+    folder holds exactly one file; rerunning replaces the whole export, so dates without rows vanish.
     """
     (report.repartition("report_date")
      .sortWithinPartitions("report_date", "txn_id", "event_type")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .option("header", "true").option("escape", '"')
      .option("timestampNTZFormat", TIMESTAMP_TEXT)
      .partitionBy("report_date").csv(path))

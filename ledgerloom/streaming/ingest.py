@@ -10,12 +10,13 @@ batch (a replay rewrites the same partitions with the same rows).
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.timestamps import hour_start
-from ledgerloom.operators.sequence import epoch_micros
 from ledgerloom.plans import store
 from ledgerloom.plans import transactions as txn
 from ledgerloom.plans.enrich import terminal_on_date
@@ -23,7 +24,7 @@ from ledgerloom.plans.fraud import city_hop
 from ledgerloom.sources.schemas import CARD_TXN
 from ledgerloom.streaming.landing import LANDING_SCHEMA
 
-LATE_TOLERANCE = "25 days"
+LATE_DAYS = 25
 
 
 def read_landing_stream(spark: SparkSession, landing_path: str, max_files: int | None = None) -> DataFrame:
@@ -59,40 +60,47 @@ def start_fact_ingest(spark: SparkSession, landing_path: str, fact_path: str, qu
 
 def start_hourly_counts(spark: SparkSession, landing_path: str, counts_path: str, checkpoint: str,
                         max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Distinct transactions per hour of transaction time, tolerating lines up to 25 days late.
-
-    ``(txn_id, hour)`` pairs are deduplicated in streaming state that the
-    watermark expires after 25 days; each batch writes the count of its new
-    pairs per hour into its own ``batch_id`` partition of ``<counts>/delta``
-    (a replay overwrites it). The hour's running total is the sum over
-    batches. Once an hour falls behind the watermark (25 days before the
-    latest hour seen) no line can reach it any more: its total is then
+    """Distinct transactions per hour of transaction time, whatever order files arrive in.
+
+    Each batch stores the ``(txn_id, hour)`` pairs that no other batch has, in
+    its own ``batch_id`` partition of ``<counts>/pairs``, and their number per
+    hour in ``<counts>/delta``; a replay overwrites both. The hour's running
+    total is the sum over batches. Lines come up to 25 days late, so an hour is
+    complete once all load days up to then have arrived; its total is then
     appended once to ``<counts>/final``.
     """
     lines = read_landing_stream(spark, landing_path, max_files)
-    # Watermarks need a zoned timestamp: the hour's instant read as UTC, which
-    # does not depend on the session time zone. hour_start stays zone-less.
-    pairs = (lines.filter(F.col("txn_ts").isNotNull())
-             .select("txn_id", hour_start("txn_ts").alias("hour_start"))
-             .withColumn("_event", F.timestamp_micros(epoch_micros("hour_start")))
-             .withWatermark("_event", LATE_TOLERANCE)
-             .dropDuplicates(["txn_id", "_event"]))
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        (batch.groupBy("hour_start").agg(F.count(F.lit(1)).alias("n_txn"))
+        pairs_path, days_path, final_path = (f"{counts_path}/{name}" for name in ("pairs", "days", "final"))
+        pairs = (batch.filter(F.col("txn_ts").isNotNull())
+                 .select("txn_id", hour_start("txn_ts").alias("hour_start")).distinct())
+        if store.path_exists(session, pairs_path):
+            known = (session.read.schema("txn_id bigint, hour_start timestamp_ntz, batch_id bigint")
+                     .parquet(pairs_path).filter(F.col("batch_id") != batch_id))
+            pairs = pairs.join(known, ["txn_id", "hour_start"], "left_anti")
+        pairs.write.mode("overwrite").parquet(f"{pairs_path}/batch_id={batch_id}")
+        (session.read.parquet(f"{pairs_path}/batch_id={batch_id}")
+         .groupBy("hour_start").agg(F.count(F.lit(1)).alias("n_txn"))
          .write.mode("overwrite").parquet(f"{counts_path}/delta/batch_id={batch_id}"))
-        totals = read_hourly_counts(session, counts_path)
-        cutoff = totals.agg(F.max("hour_start") - F.expr(f"INTERVAL {LATE_TOLERANCE}")).scalar()
-        closed = totals.filter(F.col("hour_start") < cutoff)
-        final_path = f"{counts_path}/final"
+        batch.select("load_date").distinct().write.mode("overwrite").parquet(f"{days_path}/batch_id={batch_id}")
+        # One row per calendar day: the last day before the first gap.
+        days = {r.load_date for r in session.read.schema("load_date date").parquet(days_path).distinct().collect()} - {None}
+        if not days:
+            return
+        last = min(days)
+        while last + timedelta(days=1) in days:
+            last += timedelta(days=1)
+        closed = read_hourly_counts(session, counts_path).filter(
+            F.col("hour_start") < F.lit(last - timedelta(days=LATE_DAYS)).cast("timestamp_ntz"))
         if store.path_exists(session, final_path):
             done = (session.read.schema("hour_start timestamp_ntz, n_txn bigint, batch_id bigint")
                     .parquet(final_path).filter(F.col("batch_id") != batch_id).select("hour_start"))
             closed = closed.join(done, "hour_start", "left_anti")
         closed.write.mode("overwrite").parquet(f"{final_path}/batch_id={batch_id}")
 
-    return _start(pairs, write_counts, checkpoint, available_now)
+    return _start(lines, write_counts, checkpoint, available_now)
 
 
 def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
