@@ -105,21 +105,24 @@ def _bitmaps_allow(a: str, b: str, n_a: str, n_b: str, percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets reach the similarity."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, text):
-            grams, at = shingle_sets(chunk[text], size)
-            yield pa.record_batch({"doc": chunk[doc_id].cast(pa.int64()), "grams": pa.ListArray.from_arrays(
-                pa.array(at.astype(np.int32)), pa.array(grams.view(np.int64)))})
+    """The pairs ``a``, ``b`` whose sets reach the similarity.
+
+    Texts travel to the comparison, not their sets: the hashes of a text's
+    shingles take more room than the text and do not compress.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "text_a"):
+            (grams_a, at_a), (grams_b, at_b) = (shingle_sets(chunk[c], size) for c in ("text_a", "text_b"))
+            common = np.array([len(np.intersect1d(grams_a[i:j], grams_b[k:m], assume_unique=True)) for i, j, k, m
+                               in zip(at_a[:-1], at_a[1:], at_b[:-1], at_b[1:], strict=True)], np.int64)
+            either = np.diff(at_a) + np.diff(at_b) - common
+            yield chunk.select(["a", "b"]).filter(pa.array(common * 100 >= either * percent))
 
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias(doc_id)).distinct())
-    found = saved(docs.select(doc_id, text).join(bounded_broadcast(wanted), doc_id)
-                  .mapInArrow(sets, "doc long, grams array<long>"))
-    common = F.size(F.array_intersect("grams_a", "grams_b"))
-    return (pairs.join(found.select(F.col("doc").alias("a"), F.col("grams").alias("grams_a")), "a")
-            .join(found.select(F.col("doc").alias("b"), F.col("grams").alias("grams_b")), "b")
-            .filter(common * 100 >= (F.size("grams_a") + F.size("grams_b") - common) * percent)
-            .select("a", "b"))
+    found = docs.select(doc_id, text).join(bounded_broadcast(wanted), doc_id)
+    return (pairs.join(found.select(F.col(doc_id).cast("long").alias("a"), F.col(text).alias("text_a")), "a")
+            .join(found.select(F.col(doc_id).cast("long").alias("b"), F.col(text).alias("text_b")), "b")
+            .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
