@@ -25,8 +25,8 @@ from ledgerloom.plans import terminals as terminals_plan
 from ledgerloom.plans import transactions as txn
 from ledgerloom.plans.context import Feeds
 from ledgerloom.plans.enrich import ENRICHED_COLUMNS
-from ledgerloom.session import table_root
-from ledgerloom.sources.tables import read_table, table_path
+from ledgerloom.session import checkpoint_dir, table_root
+from ledgerloom.sources.tables import table_path
 
 
 def _out(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -56,7 +56,9 @@ def txn_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per loaded file: lines read, repeated, rejected and late; appended to the load log."""
-    audit = txn.load_audit(Feeds(spark, source_dir).raw("card_txn"))
+    checkpoint_dir(spark)
+    # One row per file, both logged and returned.
+    audit = txn.load_audit(Feeds(spark, source_dir).raw("card_txn")).checkpoint()
     (audit.withColumn("run_ts", F.localtimestamp())
      .write.mode("append").parquet(_out(spark, source_dir, "load_log")))
     return audit
@@ -92,7 +94,7 @@ def txn_landing_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land raw lines unchanged, partitioned by load date and file; relanding replaces a file."""
     from ledgerloom.streaming.landing import land_lines, read_landing
     path = _out(spark, source_dir, "landing_card_txn")
-    land_lines(read_table(spark, source_dir, "card_txn"), path)
+    land_lines(Feeds(spark, source_dir).raw("card_txn"), path)
     return read_landing(spark, path)
 
 
@@ -202,7 +204,9 @@ def raw_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column profile of the raw feeds, also appended to the quality history with the run date."""
-    profile = quality.data_quality_profile(spark, source_dir)
+    checkpoint_dir(spark)
+    # One row per column, both logged and returned.
+    profile = quality.data_quality_profile(spark, source_dir).checkpoint()
     (profile.withColumn("run_date", F.current_date())
      .write.mode("append").parquet(_out(spark, source_dir, "quality_history")))
     return profile
@@ -266,7 +270,7 @@ def _fraud_report(f: Feeds) -> DataFrame:
         "city_hop": fraud_plan.city_hop(_located(f)),
         "amount_probe": fraud_plan.amount_probe(f.fact),
     }
-    return fraud_plan.fraud_report(events, f.fact, f.card_dim, f.holders)
+    return fraud_plan.fraud_report(events, f.card_dim, f.holders)
 
 
 def fraud_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -289,18 +293,10 @@ def fraud_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- marts ---------------------------------------------------------------------------
 
-def _fact_rub(f: Feeds) -> DataFrame:
-    return marts.with_rub(f.fact, f.fx)
-
-
-def _enriched_rub(f: Feeds) -> DataFrame:
-    return f.enriched.join(f.fx.select("txn_id", "amount_rub"), "txn_id", "left")
-
-
 def daily_terminal_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily terminal turnover, written as a mart partitioned by day."""
     path = _out(spark, source_dir, "mart_terminal_daily")
-    (store.by_partition(marts.daily_terminal_turnover(_fact_rub(Feeds(spark, source_dir))), "txn_date")
+    (store.by_partition(marts.daily_terminal_turnover(Feeds(spark, source_dir).fact_rub), "txn_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("txn_date").parquet(path))
     return spark.read.parquet(path).select(
@@ -309,28 +305,28 @@ def daily_terminal_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_terminals_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten terminals with the highest successful rouble turnover each day."""
-    return marts.top_terminals_daily(marts.daily_terminal_turnover(_fact_rub(Feeds(spark, source_dir))))
+    return marts.top_terminals_daily(marts.daily_terminal_turnover(Feeds(spark, source_dir).fact_rub))
 
 
 def city_type_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily counts and successful roubles by city and terminal type, with subtotals."""
-    return marts.city_type_daily_rollup(_enriched_rub(Feeds(spark, source_dir)))
+    return marts.city_type_daily_rollup(Feeds(spark, source_dir).enriched_rub)
 
 
 def monthly_holder_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly successful card payments per holder, in roubles."""
     f = Feeds(spark, source_dir)
-    return marts.monthly_holder_spend(_fact_rub(f), f.card_dim)
+    return marts.monthly_holder_spend(f.fact_rub, f.card_dim)
 
 
 def category_spend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly successful payments per merchant category: payments, cards and roubles."""
-    return marts.category_spend_monthly(_enriched_rub(Feeds(spark, source_dir)))
+    return marts.category_spend_monthly(Feeds(spark, source_dir).enriched_rub)
 
 
 def card_monthly_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each card's monthly rouble spend, its rank in the month and share of the month."""
-    return marts.card_monthly_rank(_fact_rub(Feeds(spark, source_dir)))
+    return marts.card_monthly_rank(Feeds(spark, source_dir).fact_rub)
 
 
 def reject_rate_by_terminal(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -370,7 +366,7 @@ def weekly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Successful transactions more than three standard deviations above the card's mean."""
-    return marts.amount_outliers(_fact_rub(Feeds(spark, source_dir)))
+    return marts.amount_outliers(Feeds(spark, source_dir).fact_rub)
 
 
 def card_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -391,7 +387,7 @@ def approx_distinct_cards_daily(spark: SparkSession, source_dir: str) -> DataFra
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate p50/p90/p99 of successful payments in roubles per merchant category."""
-    return marts.approx_amount_quantiles(_enriched_rub(Feeds(spark, source_dir)))
+    return marts.approx_amount_quantiles(Feeds(spark, source_dir).enriched_rub)
 
 
 # --- order / customer ETL --------------------------------------------------------------
@@ -476,7 +472,7 @@ STREAM_FILES_PER_BATCH = 60
 def _landed(spark: SparkSession, source_dir: str) -> str:
     from ledgerloom.streaming.landing import land_lines
     path = _out(spark, source_dir, "landing_card_txn")
-    land_lines(read_table(spark, source_dir, "card_txn"), path)
+    land_lines(Feeds(spark, source_dir).raw("card_txn"), path)
     return path
 
 

@@ -14,6 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.session import checkpoint_dir
+from ledgerloom.plans.quality import require_schema
+from ledgerloom.sources.schemas import RAW_TABLES
 from ledgerloom.sources.tables import read_table, spread
 
 
@@ -27,8 +29,11 @@ class Feeds:
         self.fact_path = fact_path
 
     def raw(self, name: str) -> DataFrame:
+        """One feed as stored. A raw feed that differs from its declared schema stops the job."""
+        if name in RAW_TABLES:
+            require_schema(self.spark, self.source_dir, name)
         df = read_table(self.spark, self.source_dir, name)
-        # The transaction feed carries the per-line cleaning work: keep every core busy.
+        # The transaction feed carries the per-line cleaning work.
         return spread(df) if name == "card_txn" else df
 
     @cached_property
@@ -67,12 +72,25 @@ class Feeds:
         return terminal_history(self.raw("terminal_snapshots"))
 
     @cached_property
-    def fx(self) -> DataFrame:
+    def fact_rub(self) -> DataFrame:
+        """The fact with every amount in roubles."""
         from ledgerloom.plans.rates import convert_to_rub
         return convert_to_rub(self.fact, self.raw("fx_rates"))
 
     @cached_property
-    def enriched(self) -> DataFrame:
+    def fx(self) -> DataFrame:
+        from ledgerloom.plans.rates import FX_COLUMNS
+        return self.fact_rub.select(*FX_COLUMNS)
+
+    def _enrich(self, fact: DataFrame) -> DataFrame:
         from ledgerloom.plans.enrich import enrich_transactions
-        return enrich_transactions(self.fact, self.card_dim, self.terminal_versions,
+        return enrich_transactions(fact, self.card_dim, self.terminal_versions,
                                    self.raw("merchant_categories"))
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        return self._enrich(self.fact)
+
+    @cached_property
+    def enriched_rub(self) -> DataFrame:
+        return self._enrich(self.fact_rub)

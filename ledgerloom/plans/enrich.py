@@ -35,7 +35,7 @@ def enrich_transactions(fact: DataFrame, card_dim: DataFrame, terminal_versions:
 
     Every lookup is a left join on a key that is unique in the dimension (or,
     for terminals, a non-overlapping validity range), so rows are never
-    multiplied or dropped. Keeps ``txn_ts`` for downstream rules.
+    multiplied or dropped. The fact's other columns follow the enriched ones.
     """
     cards = card_dim.select("card_no", "account_no", "holder_id")
     # Merchant category codes are four digits: at most 10,000 rows.
@@ -43,4 +43,4 @@ def enrich_transactions(fact: DataFrame, card_dim: DataFrame, terminal_versions:
     with_terminal = terminal_on_date(fact, terminal_versions)
     return (with_terminal.join(cards, "card_no", "left")
             .join(mcc, "mcc", "left")
-            .select(*ENRICHED_COLUMNS, "txn_ts"))
+            .select(*ENRICHED_COLUMNS, *(c for c in fact.columns if c not in ENRICHED_COLUMNS)))

@@ -137,18 +137,15 @@ def card_velocity(fact: DataFrame, max_in_window: int = 5) -> DataFrame:
             .select("txn_id", "txn_ts", "card_no", "n_recent"))
 
 
-def fraud_report(events: dict[str, DataFrame], fact: DataFrame, card_dim: DataFrame,
-                 holders: DataFrame) -> DataFrame:
+def fraud_report(events: dict[str, DataFrame], card_dim: DataFrame, holders: DataFrame) -> DataFrame:
     """All rule hits, one row per (transaction, rule), with the holder and their current name."""
     hits = None
     for event_type, df in events.items():
-        part = df.select("txn_id", F.lit(event_type).alias("event_type"))
+        part = df.select("txn_id", F.lit(event_type).alias("event_type"), "txn_ts", "card_no")
         hits = part if hits is None else hits.unionByName(part)
     names = holders.select("holder_id", F.concat_ws(" ", "last_name", "first_name", "middle_name")
                            .alias("full_name"))
-    base = fact.select("txn_id", "txn_date", "txn_ts", "card_no")
-    return (hits.join(base, "txn_id")
-            .join(card_dim.select("card_no", "holder_id"), "card_no", "left")
+    return (hits.join(card_dim.select("card_no", "holder_id"), "card_no", "left")
             .join(names, "holder_id", "left")
-            .select("txn_id", "event_type", F.col("txn_date").alias("report_date"), "txn_ts",
+            .select("txn_id", "event_type", F.to_date("txn_ts").alias("report_date"), "txn_ts",
                     "card_no", "holder_id", "full_name"))

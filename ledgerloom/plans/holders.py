@@ -59,19 +59,15 @@ def merge_holder_changes(spark, changes: DataFrame, state_path: str) -> None:
     The state keeps each holder's latest change, deletes included (as
     tombstones), so a change that arrives after a later delete cannot bring
     the holder back; merging any split of the feed in any order, or the same
-    changes twice, gives the same table. The new state is staged in a fresh
-    folder and then swapped in.
+    changes twice, gives the same table. A swap that a stopped run left
+    unfinished is finished first.
     """
-    import uuid
-
-    from ledgerloom.plans.store import path_exists, remove_own_folder
+    from ledgerloom.plans.store import finish_swap, path_exists, replace_rows
+    finish_swap(spark, state_path)
     incoming = normalized_changes(changes).select(*STATE_COLUMNS)
     if path_exists(spark, state_path):
         incoming = incoming.unionByName(spark.read.parquet(state_path).select(*STATE_COLUMNS))
-    staging = f"{state_path.rstrip('/')}_staging_{uuid.uuid4().hex}"
-    _latest_per_holder(incoming).write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(state_path)
-    remove_own_folder(spark, staging)
+    replace_rows(spark, _latest_per_holder(incoming), state_path)
 
 
 def holders_from_state(state: DataFrame) -> DataFrame:

@@ -35,11 +35,6 @@ def _month(col: str = "txn_date") -> F.Column:
     return F.trunc(F.col(col), "month")
 
 
-def with_rub(fact: DataFrame, fx: DataFrame) -> DataFrame:
-    """Fact rows with ``amount_rub`` from the rouble conversion."""
-    return fact.join(fx.select("txn_id", "amount_rub"), "txn_id", "left")
-
-
 def daily_terminal_turnover(fact_rub: DataFrame) -> DataFrame:
     """Per day and terminal: transactions, successes and successful roubles."""
     return (fact_rub.groupBy("txn_date", "terminal_id")
@@ -133,8 +128,7 @@ def hourly_activity_filled(fact: DataFrame, first_hour: dt.datetime = dt.datetim
     counts = (fact.filter(F.col("txn_ts").isNotNull())
               .groupBy(hour_start("txn_ts").alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("n_txn"), F.count(F.when(_success(), 1)).alias("n_success")))
-    # The hour grid has one row per hour of the period.
-    return (F.broadcast(hours).join(counts, "hour_start", "left")
+    return (hours.join(counts, "hour_start", "left")
             .select("hour_start", F.coalesce("n_txn", F.lit(0)).cast("bigint").alias("n_txn"),
                     F.coalesce("n_success", F.lit(0)).cast("bigint").alias("n_success")))
 

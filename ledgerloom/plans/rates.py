@@ -37,8 +37,11 @@ def daily_filled_rates(fx_rates: DataFrame) -> DataFrame:
     return _daily(rates, span.select("lo").scalar(), span.select("hi").scalar())
 
 
+FX_COLUMNS = ("txn_id", "txn_date", "currency", "amount", "rate_date", "rate_rub", "amount_rub")
+
+
 def convert_to_rub(fact: DataFrame, fx_rates: DataFrame) -> DataFrame:
-    """Each fact row's amount in roubles at the latest official rate on or before its date.
+    """Fact rows with the rate in force on their date, its date, and the amount in roubles.
 
     Rates are multiplied as decimals (rates carry four decimals), so the result
     is exact before rounding half away from zero to kopecks.
@@ -51,13 +54,11 @@ def convert_to_rub(fact: DataFrame, fx_rates: DataFrame) -> DataFrame:
         "currency", F.col("day").alias("lookup_day"), "rate_rub",
         F.col("source_date").alias("rate_date")))
     # Past the last published date the last rate stays in force.
-    facts = fact.select("txn_id", "txn_date", "currency", "amount",
-                        F.least(F.col("txn_date"), hi).alias("lookup_day"))
+    facts = fact.withColumn("lookup_day", F.least(F.col("txn_date"), hi))
     joined = facts.join(lookup, ["currency", "lookup_day"], "left")
     is_base = F.col("currency") == BASE_CURRENCY
     rate = F.when(is_base, F.lit(1.0)).otherwise(F.col("rate_rub"))
     rate_date = F.when(is_base, F.col("txn_date")).otherwise(F.col("rate_date"))
     amount_rub = F.round(F.col("amount") * rate.cast("decimal(18,4)"), 2).cast("decimal(20,2)")
-    return joined.select("txn_id", "txn_date", "currency", "amount",
-                         rate_date.alias("rate_date"), rate.alias("rate_rub"),
+    return joined.select(*fact.columns, rate_date.alias("rate_date"), rate.alias("rate_rub"),
                          amount_rub.alias("amount_rub"))

@@ -8,15 +8,13 @@ tombstones.
 
 A merge rewrites only the date partitions it touches: the dates of the
 incoming versions and the dates where those transactions currently live. The
-new partitions are staged in a fresh folder and then swapped in with a
-dynamic partition overwrite; re-running a merge with the same lines gives
-the same table, so a job that died half-way is simply run again.
+new partitions are staged beside the table and then swapped in. A job that died
+during the swap leaves its staged rows behind, and the next merge first
+finishes that swap, so no row is lost.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,6 +53,37 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
+def _staging(path: str) -> str:
+    return f"{path.rstrip('/')}_staging"
+
+
+def _swap_in(spark: SparkSession, path: str, partition: str | None) -> None:
+    staged = spark.read.parquet(_staging(path))
+    if partition is None:
+        staged.write.mode("overwrite").parquet(path)
+    else:
+        # Sorted files give tight statistics per row group, so that a filter on a
+        # range of transactions skips most of the table.
+        (by_partition(staged, partition).sortWithinPartitions(partition, "txn_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+
+
+def finish_swap(spark: SparkSession, path: str, partition: str | None = None) -> None:
+    """Repeat the swap of rows that a stopped run had staged in full; call it before reading ``path``."""
+    if path_exists(spark, f"{_staging(path)}/_SUCCESS"):
+        _swap_in(spark, path, partition)
+
+
+def replace_rows(spark: SparkSession, rows: DataFrame, path: str, partition: str | None = None) -> None:
+    """Replace the table, or those of its partitions that ``rows`` has, with ``rows``.
+
+    ``rows`` may be computed from the table itself. One writer at a time.
+    """
+    rows.write.mode("overwrite").parquet(_staging(path))
+    _swap_in(spark, path, partition)
+    remove_own_folder(spark, _staging(path))
+
+
 def _store_rows(versions: DataFrame) -> DataFrame:
     return versions.select(*[F.col(f.name).cast(f.dataType) for f in STORE_SCHEMA.fields])
 
@@ -98,6 +127,7 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 def merge_lines(spark: SparkSession, lines: DataFrame, path: str) -> None:
     """Merge raw lines into the stored fact; idempotent and independent of arrival order."""
     incoming = versions_in_force(clean_lines(lines))
+    finish_swap(spark, path, "txn_date")
     if not path_exists(spark, path):
         (_fact_files(_store_rows(incoming)).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy("txn_date").parquet(path))
@@ -128,12 +158,7 @@ def merge_lines(spark: SparkSession, lines: DataFrame, path: str) -> None:
         else F.lit(False).alias("is_valid") if f.name == "is_valid"
         else F.lit(None).cast(f.dataType).alias(f.name)
         for f in STORE_SCHEMA.fields])
-    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
-    merged.unionByName(placeholders).write.mode("overwrite").parquet(staging)
-    (_fact_files(spark.read.schema(STORE_SCHEMA).parquet(staging))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("txn_date").parquet(path))
-    remove_own_folder(spark, staging)
+    replace_rows(spark, merged.unionByName(placeholders), path, "txn_date")
 
 
 def read_mark(spark: SparkSession, state_path: str):
@@ -156,6 +181,7 @@ def incremental_load(spark: SparkSession, lines: DataFrame, fact_path: str, stat
     its mark is redone whole by the next one; the merge is idempotent.
     Returns the mark after the run.
     """
+    finish_swap(spark, fact_path, "txn_date")
     mark = read_mark(spark, state_path)
     new = lines if mark is None else lines.filter(F.col("ingest_ts") > ntz(mark))
     top = new.agg(F.max("ingest_ts")).first()[0]

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sources.schemas import DECLARED
 
+FEED_PARTITIONS = "spark.ledgerloom.feedPartitions"
+
 
 def table_path(source_dir: str, name: str) -> str:
     """Location of table ``name`` in a source folder (``<dir>/<name>.parquet``)."""
@@ -34,13 +36,10 @@ def read_file_schema(spark: SparkSession, source_dir: str, name: str):
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Deal the rows of a feed out over ``spark.ledgerloom.feedPartitions`` partitions, if that is set.
 
-    A feed written as one row group scans as a single task; the expensive
-    per-line cleaning after it would then run on one core. When the scan
-    already has enough splits (any large feed) nothing changes.
+    Of use for feeds that arrive as files of one row group each, which Spark
+    cannot split. Unset, the scan's own partitions are kept and nothing is shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(FEED_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -141,50 +141,59 @@ def start_city_hop_alerts(spark: SparkSession, landing_path: str, terminal_versi
                           available_now: bool = True) -> StreamingQuery:
     """Alerts for cards used in another city within an hour, including ones a late line reveals.
 
-    Each batch is merged into the job's own copy of the fact; alerts of the
-    (card, day) pairs the batch touches are recomputed and swapped into the
-    alert table (partitioned by day); alerts not seen before are appended
-    once to the alert log (one partition per batch, rewritten on replay).
+    Each batch is merged into the job's own copy of the fact. It touches the cards
+    and days of its lines, and those where its transactions stood before, as a
+    correction can void or move one. Their alerts are recomputed and swapped into
+    the alert table (partitioned by day). Alerts that no other batch has logged go to
+    the alert log, one partition per batch; a replay writes the same rows again.
     """
-    fact_path = f"{work_dir}/fact"
-    alerts_path = f"{work_dir}/alerts"
-    log_path = f"{work_dir}/alert_log"
+    fact_path, alerts_path, log_path = (f"{work_dir}/{name}" for name in ("fact", "alerts", "alert_log"))
+
+    def touched_by(session: SparkSession, lines: DataFrame, batch_id: int) -> DataFrame:
+        """Cards and days whose alerts may change, noted before the merge for a replay after it."""
+        path = f"{work_dir}/touched/batch_id={batch_id}"
+        if not store.path_exists(session, f"{path}/_SUCCESS"):
+            cleaned = txn.clean_lines(lines)
+            touched = cleaned.filter(F.col("txn_date").isNotNull()).select("card_no", "txn_date")
+            store.finish_swap(session, fact_path, "txn_date")
+            if store.path_exists(session, fact_path):
+                low, high = lines.agg(F.min("txn_id"), F.max("txn_id")).first()
+                before = (store.read_fact(session, fact_path).filter(F.col("txn_id").between(low, high))
+                          .join(lines.select("txn_id"), "txn_id", "left_semi"))
+                touched = touched.union(before.select("card_no", "txn_date"))
+            touched.distinct().write.mode("overwrite").parquet(path)
+        return session.read.parquet(path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         lines = batch.select(*CARD_TXN.fieldNames())
-        touched = (txn.clean_lines(lines).filter(F.col("txn_date").isNotNull())
-                   .select("card_no", "txn_date").distinct())
-        existed = store.path_exists(session, alerts_path)
+        touched = touched_by(session, lines, batch_id)
         store.merge_lines(session, lines, fact_path)
-        fresh = _alerts_for(session, store.read_fact(session, fact_path), terminal_versions, touched)
-        fresh = fresh.checkpoint(eager=True)
-        days = [r[0] for r in fresh.select("txn_date").union(
-            touched.select(F.date_add("txn_date", 1))).union(touched.select("txn_date"))
-            .distinct().collect()]
-        keys = touched.select("card_no", "txn_date").union(
-            touched.select("card_no", F.date_add("txn_date", 1))).distinct()
-        if existed:
-            old = (session.read.parquet(alerts_path).filter(F.col("txn_date").isin(days))
-                   .filter(F.col("txn_id").isNotNull()))
-            kept = old.join(keys, ["card_no", "txn_date"], "left_anti")
-            new_ids = fresh.join(session.read.parquet(alerts_path).select("txn_id"), "txn_id", "left_anti")
-        else:
-            kept = None
-            new_ids = fresh
-        table = fresh if kept is None else kept.unionByName(fresh)
-        (new_ids.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}"))
+        store.finish_swap(session, alerts_path, "txn_date")
+        # A hop can end on the day after; at most one entry per calendar day.
+        dates = {r.txn_date for r in touched.select("txn_date").distinct().collect()}
+        days = sorted(dates | {d + timedelta(days=1) for d in dates})
+        near = sorted({d - timedelta(days=1) for d in days} | set(days))
+        fact = store.read_fact(session, fact_path).filter(F.col("txn_date").isin(near))
+        fresh = _alerts_for(session, fact, terminal_versions, touched).checkpoint(eager=True)
+        new = fresh
+        if store.path_exists(session, log_path):
+            logged = session.read.parquet(log_path).filter(F.col("batch_id") != batch_id)
+            new = fresh.join(logged.select("txn_id"), "txn_id", "left_anti")
+        new.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        table = fresh
+        if store.path_exists(session, alerts_path):
+            keys = touched.union(touched.select("card_no", F.date_add("txn_date", 1))).distinct()
+            old = (session.read.parquet(alerts_path)
+                   .filter(F.col("txn_date").isin(days) & F.col("txn_id").isNotNull()))
+            table = old.join(keys, ["card_no", "txn_date"], "left_anti").unionByName(fresh)
         # A touched day left without alerts must still be rewritten: a placeholder
         # row (null txn_id) keeps its partition; readers skip it.
         empty = (session.createDataFrame([(d,) for d in days], "txn_date date")
                  .join(table.select("txn_date").distinct(), "txn_date", "left_anti"))
         placeholders = empty.select(*[F.col("txn_date") if c == "txn_date" else
                                       F.lit(None).cast(t).alias(c) for c, t in table.dtypes])
-        staging = f"{alerts_path}_staging_{batch_id}"
-        table.unionByName(placeholders).write.mode("overwrite").parquet(staging)
-        (store.by_partition(session.read.parquet(staging), "txn_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("txn_date").parquet(alerts_path))
-        store.remove_own_folder(session, staging)
+        store.replace_rows(session, table.unionByName(placeholders), alerts_path, "txn_date")
 
     from ledgerloom.session import checkpoint_dir
     checkpoint_dir(spark)

@@ -7,6 +7,7 @@ import decimal
 import glob
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -55,9 +56,8 @@ def compare(spark_df, con, sql: str, max_show: int = 5) -> list[str]:
     right = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
     if len(left) != len(right):
         problems.append(f"row counts differ: spark={len(left)} sql={len(right)}")
-    right_set, left_set = set(right), set(left)
-    only_left = [r for r in left if r not in right_set]
-    only_right = [r for r in right if r not in left_set]
+    only_left = list((Counter(left) - Counter(right)).elements())
+    only_right = list((Counter(right) - Counter(left)).elements())
     for r in only_left[:max_show]:
         problems.append(f"only in spark: {r}")
     for r in only_right[:max_show]:
