@@ -17,9 +17,11 @@ from ledgerloom.plans import cards as cards_plan
 from ledgerloom.plans import fraud as fraud_plan
 from ledgerloom.plans import holders as holders_plan
 from ledgerloom.plans import marts
+from ledgerloom.plans import monitoring
 from ledgerloom.plans import orders as orders_plan
 from ledgerloom.plans import quality
 from ledgerloom.plans import rates as rates_plan
+from ledgerloom.plans import settlement
 from ledgerloom.plans import store
 from ledgerloom.plans import terminals as terminals_plan
 from ledgerloom.plans import transactions as txn
@@ -390,6 +392,49 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.approx_amount_quantiles(Feeds(spark, source_dir).enriched_rub)
 
 
+# --- statements, settlement and monitoring ---------------------------------------------
+
+def account_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account statements with a running rouble balance, written partitioned by month."""
+    path = _out(spark, source_dir, "account_statements")
+    f = Feeds(spark, source_dir)
+    (store.by_partition(settlement.account_statements(f.fact_rub, f.card_dim), "month")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(path))
+    return spark.read.parquet(path).select(
+        "account_no", "month", "txn_id", "txn_ts", "card_no", "oper_type", "movement_rub", "balance_rub")
+
+
+def terminal_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Terminal turnover at month close and now, with the adjustment owed since, written and read back."""
+    path = _out(spark, source_dir, "terminal_settlement")
+    f = Feeds(spark, source_dir)
+    settlement.terminal_settlement(f.raw("card_txn"), f.raw("fx_rates")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def common_purchase_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Terminals where several cards were used shortly before their first misuse."""
+    f = Feeds(spark, source_dir)
+    misuses = [df.select("card_no", "txn_ts") for df in (fraud_plan.city_hop(_located(f)), fraud_plan.amount_probe(f.fact))]
+    return monitoring.common_purchase_points(f.fact, misuses[0].unionByName(misuses[1]))
+
+
+def holder_contact_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Holders whose contact data or passport changed more than twice within 30 days."""
+    return monitoring.contact_churn(Feeds(spark, source_dir).holder_history)
+
+
+def terminal_activity_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open terminals without any transaction for a week or longer."""
+    f = Feeds(spark, source_dir)
+    return monitoring.activity_gaps(f.fact, f.terminal_versions)
+
+
+def category_share_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month change of each merchant category's share of payments."""
+    return monitoring.category_share_shift(marts.category_spend_monthly(Feeds(spark, source_dir).enriched_rub))
+
+
 # --- order / customer ETL --------------------------------------------------------------
 
 def extract_parquet(spark: SparkSession, source_dir: str) -> DataFrame:

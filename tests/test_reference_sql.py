@@ -12,6 +12,7 @@ import pytest
 
 from ledgerloom import jobs
 from ledgerloom.plans import dimensions_sql as D
+from ledgerloom.plans import monitoring_sql as M
 from ledgerloom.plans import orders_sql as O
 from ledgerloom.plans import quality_sql as Q
 from ledgerloom.plans import reports_sql as R
@@ -67,6 +68,12 @@ CASES = {
     "amount_outliers": R.AMOUNT_OUTLIERS_SQL,
     "card_sessions": R.CARD_SESSIONS_SQL,
     "card_velocity": R.CARD_VELOCITY_SQL,
+    "account_statements": M.ACCOUNT_STATEMENTS_SQL,
+    "terminal_settlement": M.TERMINAL_SETTLEMENT_SQL,
+    "common_purchase_points": M.COMMON_PURCHASE_POINTS_SQL,
+    "holder_contact_churn": M.HOLDER_CONTACT_CHURN_SQL,
+    "terminal_activity_gaps": M.TERMINAL_ACTIVITY_GAPS_SQL,
+    "category_share_shift": M.CATEGORY_SHARE_SHIFT_SQL,
     "data_quality_profile": Q.RAW_COLUMN_PROFILE_SQL,
     "extract_parquet": O.ORDERS_1998_SQL,
     "enrich_dimensions": O.ORDERS_ENRICHED_SQL,
