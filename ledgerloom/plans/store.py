@@ -62,9 +62,7 @@ def _swap_in(spark: SparkSession, path: str, partition: str | None) -> None:
     if partition is None:
         staged.write.mode("overwrite").parquet(path)
     else:
-        # Sorted files give tight statistics per row group, so that a filter on a
-        # range of transactions skips most of the table.
-        (by_partition(staged, partition).sortWithinPartitions(partition, "txn_id")
+        (_partition_files(staged, partition)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
 
 
@@ -98,19 +96,19 @@ def by_partition(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
-def _fact_files(df: DataFrame) -> DataFrame:
-    """Fact rows clustered by date and sorted by ``txn_id`` inside each file.
+def _partition_files(df: DataFrame, partition: str) -> DataFrame:
+    """Rows clustered by the partition column and sorted by ``txn_id`` inside each file.
 
     Sorted files give tight per-row-group ``txn_id`` statistics, so a merge's
     id-range filter skips most of the table.
     """
-    return by_partition(df, "txn_date").sortWithinPartitions("txn_date", "txn_id")
+    return by_partition(df, partition).sortWithinPartitions(partition, "txn_id")
 
 
 def write_fact(lines: DataFrame, path: str) -> None:
     """Full load: the fact built from all ``lines`` replaces the whole table."""
     versions = versions_in_force(clean_lines(lines))
-    (_fact_files(_store_rows(versions)).write.mode("overwrite")
+    (_partition_files(_store_rows(versions), "txn_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("txn_date").parquet(path))
 
 
@@ -129,7 +127,7 @@ def merge_lines(spark: SparkSession, lines: DataFrame, path: str) -> None:
     incoming = versions_in_force(clean_lines(lines))
     finish_swap(spark, path, "txn_date")
     if not path_exists(spark, path):
-        (_fact_files(_store_rows(incoming)).write.mode("overwrite")
+        (_partition_files(_store_rows(incoming), "txn_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy("txn_date").parquet(path))
         return
     current = read_store(spark, path)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.graph import chase_pointers, connected_components
 from ledgerloom.operators.ranking import rank_desc
-from ledgerloom.operators.sequence import epoch_micros, session_starts
+from ledgerloom.operators.sequence import epoch_micros
+from ledgerloom.plans.marts import card_sessions
 from ledgerloom.plans.fraud import amount_probe, city_hop
 
 
@@ -111,19 +112,17 @@ def test_epoch_micros(spark):
 
 def test_sessions_brute_force(spark):
     rows = _events(1, 700)
-    df = spark.createDataFrame(rows, SCHEMA)
-    got = {r.txn_id: r.session_start for r in
-           session_starts(df, "card_no", "txn_ts", "txn_id", 30 * 60).collect()}
-    by_card = {}
+    got = {(r.card_no, r.session_start): (r.session_end, r.n_txn, r.n_terminals, r.n_reject)
+           for r in card_sessions(spark.createDataFrame(rows, SCHEMA)).collect()}
+    sessions, last = [], {}
     for r in sorted(rows, key=lambda r: (r[1], r[0])):
-        by_card.setdefault(r[2], []).append(r)
-    for seq in by_card.values():
-        start, prev = None, None
-        for r in seq:
-            if prev is None or (r[1] - prev).total_seconds() > 1800:
-                start = r[1]
-            assert got[r[0]] == start
-            prev = r[1]
+        previous = last.get(r[2])
+        if previous is None or r[1] - previous[-1][1] > dt.timedelta(minutes=30):
+            last[r[2]] = []
+            sessions.append(last[r[2]])
+        last[r[2]].append(r)
+    assert got == {(s[0][2], s[0][1]): (s[-1][1], len(s), len({r[6] for r in s}), sum(r[4] == "REJECT" for r in s))
+                   for s in sessions}
 
 
 def test_city_hop_brute_force(spark):
