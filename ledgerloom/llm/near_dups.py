@@ -11,7 +11,8 @@ every link that decides a group, without comparing all pairs:
   hash bucket; collisions in it cost time, never a link.
 * Length, positional and suffix filters discard candidates whose overlap
   cannot reach the threshold. The suffix filter compares parity bitmaps of the
-  sets: they differ in at most as many bits as the sets in members.
+  sets: they differ in at most as many bits as the sets in members. Lists carry
+  a short form of the bitmap; pairs are held against the whole one.
 * In each prefix list, all texts are first compared with one of them (the hub).
   Texts that this has put in one group need no comparison with each other; the
   remaining pairs of different groups are compared in a second step. A list of
@@ -45,6 +46,8 @@ def _bucket_counts(docs: DataFrame, text: str, size: int) -> np.ndarray:
         for chunk in chunks(batches, text):
             grams, _ = shingle_sets(chunk[text], size)
             np.add.at(total, (grams % _U(COUNT_BUCKETS)).astype(np.int64), 1)
+        # The counts of one task are small numbers: a byte or two each.
+        total = total.astype(np.min_scalar_type(int(total.max())))
         yield pa.record_batch({"part": pa.array(range(_SLICES), pa.int32()),
                                "counts": pa.array([p.tobytes() for p in np.split(total, _SLICES)], pa.binary())})
 
@@ -52,7 +55,8 @@ def _bucket_counts(docs: DataFrame, text: str, size: int) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                total[part] = total.get(part, 0) + np.frombuffer(counts, np.int64)
+                width = len(counts) * _SLICES // COUNT_BUCKETS
+                total[part] = total.get(part, 0) + np.frombuffer(counts, f"u{width}").astype(np.int64)
         yield pa.record_batch({"part": pa.array(total, pa.int32()),
                                "counts": pa.array([c.tobytes() for c in total.values()], pa.binary())})
 
@@ -66,7 +70,10 @@ def _bucket_counts(docs: DataFrame, text: str, size: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
-    """Per row: size of its set, a 128-bit digest of the set, its rare-first prefix and parity bitmap."""
+    """Per row: size of its set, a 128-bit digest of the set, its rare-first prefix and parity bitmap.
+
+    The bitmap has a power of two of bits, at least one for each shingle.
+    """
     counts = docs.sparkSession.sparkContext.broadcast(_bucket_counts(docs, text, size))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,13 +82,13 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, size: int, percent: int
             grams, at = shingle_sets(chunk[text], size)
             often = table[(grams % _U(COUNT_BUCKETS)).astype(np.int64)]
             digests = [np.add.reduceat(np.r_[mixed(grams + _U(salt)), _U(0)], at[:-1]) for salt in (1, 2)]
-            bit = (grams >> _U(40)) % _U(64 * _BITMAP_LONGS)
             prefixes, bitmaps = [], []
             for a, b in zip(at[:-1], at[1:], strict=True):
                 n = int(b - a)
                 keep = n - -(-percent * n // 100) + 1 if n else 0
                 prefixes.append(grams[a:b][np.argsort(often[a:b], kind="stable")[:keep]].view(np.int64))
-                odd = np.bincount(bit[a:b].astype(np.int64), minlength=64 * _BITMAP_LONGS) & 1
+                bits = max(64 * _BITMAP_LONGS, 1 << (n - 1).bit_length())
+                odd = np.bincount(((grams[a:b] >> _U(40)) % _U(bits)).astype(np.int64), minlength=bits) & 1
                 bitmaps.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             empty = np.diff(at) == 0
             yield pa.record_batch({
@@ -99,16 +106,37 @@ def _similar_length(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _folded(bitmap: str, longs: Column | int) -> Column:
+    """A parity bitmap as it would be with only ``longs`` words."""
+    return F.transform(F.sequence(F.lit(0), longs - F.lit(1)), lambda i: F.aggregate(
+        F.sequence(i, F.size(bitmap) - 1, F.lit(longs)), F.lit(0).cast("long"),
+        lambda folded, k: folded.bitwiseXOR(F.get(bitmap, k))))
+
+
+def _few_differ(differ: Column, n_a: str, n_b: str, percent: int) -> Column:
+    return differ * (100 + percent) <= (F.col(n_a) + F.col(n_b)) * (100 - percent)
+
+
 def _bitmaps_allow(a: str, b: str, n_a: str, n_b: str, percent: int) -> Column:
     differ = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(_BITMAP_LONGS)), F.lit(0))
-    return differ * (100 + percent) <= (F.col(n_a) + F.col(n_b)) * (100 - percent)
+    return _few_differ(differ, n_a, n_b, percent)
+
+
+def _with_ends(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``pairs`` (a saved table) with the columns of ``rows`` for the nodes ``a`` and ``b``, dealt out by ``b`` once."""
+    ends = {"a": pairs, "b": saved(pairs.select("b").distinct())}
+    first, second = (
+        rows.select(F.col("node").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in rows.columns if c != "node"))
+        .join(bounded_broadcast(wanted), end) for end, wanted in ends.items())
+    return first.join(second, "b")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets reach the similarity.
 
     Texts travel to the comparison, not their sets: the hashes of a text's
-    shingles take more room than the text and do not compress.
+    shingles take more room than the text and do not compress. The whole parity
+    bitmaps first discard most pairs of long texts that share only a passage.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text_a"):
@@ -118,11 +146,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, size: i
             either = np.diff(at_a) + np.diff(at_b) - common
             yield chunk.select(["a", "b"]).filter(pa.array(common * 100 >= either * percent))
 
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias(doc_id)).distinct())
-    found = docs.select(doc_id, text).join(bounded_broadcast(wanted), doc_id)
-    return (pairs.join(found.select(F.col(doc_id).cast("long").alias("a"), F.col(text).alias("text_a")), "a")
-            .join(found.select(F.col(doc_id).cast("long").alias("b"), F.col(text).alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
+    longs = F.least(F.size("whole_bitmap_a"), F.size("whole_bitmap_b"))
+    differ = F.aggregate(
+        F.zip_with(_folded("whole_bitmap_a", longs), _folded("whole_bitmap_b", longs),
+                   lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    likely = saved(_with_ends(pairs, sets.select("node", "n", "whole_bitmap"))
+                   .filter(_few_differ(differ, "n_a", "n_b", percent)).select("a", "b").distinct())
+    texts = docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text).alias("text"))
+    return (_with_ends(likely, texts).select("a", "b", "text_a", "text_b")
+            .mapInArrow(compare, "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
@@ -140,7 +172,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
     digest = ["digest0", "digest1"]
     sets = saved(signed.filter("n > 0 AND doc IS NOT NULL").groupBy(*digest, "n")
                  .agg(F.min("doc").alias("node"), F.count("*").alias("copies"),
-                      F.first("prefix").alias("prefix"), F.first("bitmap").alias("bitmap")))
+                      F.first("prefix").alias("prefix"), F.first("bitmap").alias("whole_bitmap"))
+                 .withColumn("bitmap", _folded("whole_bitmap", _BITMAP_LONGS)))
     # Dealt out once, for the aggregation and for the join with its result.
     postings = sets.select("node", "n", F.posexplode("prefix").alias("place", "gram")).repartition("gram")
     hubs = (postings.groupBy("gram").agg(F.min(F.struct("node", "n", "place")).alias("hub"), F.count("*").alias("texts"))
@@ -159,7 +192,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
         .join(bitmaps.select(F.col("node").alias("b"), F.col("bitmap").alias("bits_b")), "b")
         .filter(_bitmaps_allow("bits_a", "bits_b", "n", "hub_n", percent))
         .select("a", "b").distinct())
-    links = saved(_verified(with_hub, docs, doc_id, text, size, percent))
+    links = saved(_verified(with_hub, sets, docs, doc_id, text, size, percent))
 
     groups = saved(connected_components(links, "a", "b"))
     known = bounded_broadcast(groups)
@@ -178,7 +211,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
         .filter(_similar_length("n", "other_n", percent))
         .filter(_bitmaps_allow("bitmap", "other_bitmap", "n", "other_n", percent))
         .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
-    links = links.union(_verified(across, docs, doc_id, text, size, percent))
+    links = links.union(_verified(across, sets, docs, doc_id, text, size, percent))
 
     groups = saved(connected_components(links, "a", "b")).withColumnRenamed("component", "reached")
     named = saved(sets.join(groups, "node", "left")

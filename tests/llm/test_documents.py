@@ -77,16 +77,8 @@ def test_prefix_intervals_hold_all_occurrences():
     assert found == {"a": 3, "ana": 2, "na": 2}
 
 
-@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
-def test_near_duplicate_groups(spark, size, percent):
-    pick = random.Random(2)
-    base = [[f"w{pick.randrange(50)}" for _ in range(n)] for n in (3, 12, 60, 200)]
-    rows = list(enumerate(ODD_TEXTS))
-    for k in range(len(rows), 160):
-        words = list(pick.choice(base))
-        for _ in range(pick.randrange(4)):
-            words[pick.randrange(len(words))] = f"w{pick.randrange(50)}"
-        rows.append((k, pick.choice([" ", "\n"]).join(words)))
+def groups_by_brute_force(rows, size, percent):
+    """Per id the number of shingles and the smallest id reached over links, from a comparison of all pairs."""
     sets = {}
     for key, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
@@ -98,8 +90,38 @@ def test_near_duplicate_groups(spark, size, percent):
             if a < b and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and sets[a]:
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {k: new if g == old else g for k, g in group.items()}
+    return {k: (len(sets[k]), group[k]) for k in sets}
+
+
+@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
+def test_near_duplicate_groups(spark, size, percent):
+    pick = random.Random(2)
+    base = [[f"w{pick.randrange(50)}" for _ in range(n)] for n in (3, 12, 60, 200)]
+    rows = list(enumerate(ODD_TEXTS))
+    for k in range(len(rows), 160):
+        words = list(pick.choice(base))
+        for _ in range(pick.randrange(4)):
+            words[pick.randrange(len(words))] = f"w{pick.randrange(50)}"
+        rows.append((k, pick.choice([" ", "\n"]).join(words)))
     found = near_duplicate_groups(documents(spark, rows), size, percent).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), group[k]) for k in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_brute_force(rows, size, percent)
+
+
+def test_long_texts_that_share_passages(spark):
+    pick = random.Random(4)
+    passage = [f"p{k}" for k in range(300)]
+    base = [[f"{name}{k}" for k in range(750)] for name in "abc"]
+    rows = []
+    for k in range(36):
+        # Up to 1050 words, around a power of two.
+        words = passage + base[k % 3]
+        for _ in range(pick.randrange(60)):
+            words[pick.randrange(len(words))] = f"x{pick.randrange(9)}"
+        rows.append((k, " ".join(words[pick.randrange(60):])))
+    found = near_duplicate_groups(documents(spark, rows)).collect()
+    expected = groups_by_brute_force(rows, 5, 80)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+    assert len({group for _, group in expected.values()}) > 3
 
 
 def test_first_document_of_a_group_stays(spark):
