@@ -42,7 +42,7 @@ def txn_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     f = Feeds(spark, source_dir)
     raw = f.raw("card_txn")
     path = _out(spark, source_dir, "txn_fact")
-    store.write_fact(raw, path)
+    store.load_fact(spark, raw, table_path(source_dir, "card_txn"), path)
     txn.quarantine(raw).write.mode("overwrite").parquet(_out(spark, source_dir, "txn_quarantine"))
     (txn.load_audit(raw).withColumn("run_ts", F.localtimestamp())
      .write.mode("append").parquet(_out(spark, source_dir, "load_log")))

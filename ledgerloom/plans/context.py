@@ -3,27 +3,28 @@
 ``Feeds`` reads each feed with its declared schema and builds derived tables
 (the transaction fact, the card dimension, holder history, ...) at most once
 per run. Derived tables are plain DataFrames, so Catalyst prunes and pushes
-down across steps; the transaction fact, which most jobs branch into several
-plans, is checkpointed once per run.
+down across steps. The transaction fact is read from the warehouse, so a job
+scans only the columns and days it needs.
 """
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.session import checkpoint_dir
+from ledgerloom.session import table_root
 from ledgerloom.plans.quality import require_schema
 from ledgerloom.sources.schemas import RAW_TABLES
-from ledgerloom.sources.tables import read_table, spread
+from ledgerloom.sources.tables import read_table, spread, table_path
 
 
 class Feeds:
     """The feeds of one source folder and the warehouse tables derived from them."""
 
     def __init__(self, spark: SparkSession, source_dir: str, fact_path: str | None = None):
-        """``fact_path``: read the fact from a stored fact table instead of building it."""
+        """``fact_path``: a stored fact table to read as it is, instead of the source folder's own."""
         self.spark = spark
         self.source_dir = source_dir
         self.fact_path = fact_path
@@ -38,18 +39,12 @@ class Feeds:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The transaction fact, materialized once in the shared checkpoint folder.
-
-        Jobs branch the fact into several plans (rules, lookups, summaries);
-        reading one checkpoint instead of re-running the dedupe shuffle per
-        branch, and a lost executor costs a re-read, not a rebuild.
-        """
-        from ledgerloom.plans.transactions import build_fact
-        if self.fact_path is not None:
-            from ledgerloom.plans.store import read_fact
-            return read_fact(self.spark, self.fact_path)
-        checkpoint_dir(self.spark)
-        return build_fact(self.raw("card_txn")).checkpoint(eager=True)
+        """The stored transaction fact, loaded first if it is absent or its feed has changed since."""
+        from ledgerloom.plans.store import read_fact, refresh_fact
+        if self.fact_path is None:
+            self.fact_path = os.path.join(table_root(self.spark, self.source_dir), "txn_fact")
+            refresh_fact(self.spark, self.raw("card_txn"), table_path(self.source_dir, "card_txn"), self.fact_path)
+        return read_fact(self.spark, self.fact_path)
 
     @cached_property
     def holders(self) -> DataFrame:

@@ -10,6 +10,7 @@ bounded by the number of terminals or cards, not transactions.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -268,12 +269,22 @@ def approx_distinct_cards_daily(fact: DataFrame, rsd: float = 0.01, exact_below:
             .select("txn_date", F.coalesce("exact", "est").cast("double").alias("n_cards_est")))
 
 
-def approx_amount_quantiles(enriched_rub: DataFrame, accuracy: int = 100_000) -> DataFrame:
-    """Approximate p50/p90/p99 of successful payments in roubles per merchant category."""
-    pay = (_payments(enriched_rub).filter(F.col("amount_rub").isNotNull())
-           .withColumn("category", F.coalesce("category", F.lit("unknown"))))
-    q = F.percentile_approx(F.col("amount_rub").cast("double"), [0.5, 0.9, 0.99], accuracy)
-    return (pay.groupBy("category")
-            .agg(F.count(F.lit(1)).alias("n_rows"), q.alias("q"))
-            .select("category", "n_rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
-                    F.col("q")[2].alias("p99")))
+def approx_amount_quantiles(enriched_rub: DataFrame, error: float = 0.01) -> DataFrame:
+    """p50/p90/p99 of successful payments in roubles per merchant category, within ``error`` of the exact value.
+
+    Payments are counted by ranges of amounts, each ``error`` wider than the one
+    below. These counts combine before the shuffle and number at most a few
+    thousand for each category, however large the feed.
+    """
+    amount = F.col("amount_rub").cast("double")
+    amount_range = F.when(amount > 0, F.ceil(F.log(amount) / math.log1p(error)))
+    ranges = (_payments(enriched_rub).filter(F.col("amount_rub").isNotNull())
+              .groupBy(F.coalesce("category", F.lit("unknown")).alias("category"), amount_range.alias("_range"))
+              .agg(F.count(F.lit(1)).alias("_n"), F.max(amount).alias("_top")))
+    category = Window.partitionBy("category")
+    upto = category.orderBy("_top").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = ranges.withColumns({"_upto": F.sum("_n").over(upto), "_all": F.sum("_n").over(category)})
+    return counted.groupBy("category").agg(
+        F.sum("_n").alias("n_rows"),
+        *(F.min(F.when(F.col("_upto") * 100 >= F.col("_all") * p, F.col("_top"))).alias(f"p{p}")
+          for p in (50, 90, 99)))

@@ -15,6 +15,8 @@ finishes that swap, so no row is lost.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,7 @@ STORE_SCHEMA = T.StructType([
 ])
 
 MARK_SCHEMA = "mark timestamp_ntz"
+VERSION_SCHEMA = "version string"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -112,6 +115,33 @@ def write_fact(lines: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "static").partitionBy("txn_date").parquet(path))
 
 
+def _feed_version(spark: SparkSession, feed_path: str) -> str:
+    """A digest of the names, sizes and modification times of the feed's files."""
+    fs, jpath = _fs(spark, feed_path)
+    files, found = fs.listFiles(jpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
+def load_fact(spark: SparkSession, lines: DataFrame, feed_path: str, path: str) -> None:
+    """Full load from the feed at ``feed_path``, remembering which state of its files was loaded."""
+    version = _feed_version(spark, feed_path)
+    write_fact(lines, path)
+    (spark.createDataFrame([(version,)], VERSION_SCHEMA).coalesce(1)
+     .write.mode("overwrite").parquet(f"{path}_version"))
+
+
+def refresh_fact(spark: SparkSession, lines: DataFrame, feed_path: str, path: str) -> None:
+    """Full load, unless the stored fact is whole and the feed's files are still those it was loaded from."""
+    if path_exists(spark, f"{path}/_SUCCESS") and path_exists(spark, f"{path}_version/_SUCCESS"):
+        loaded = spark.read.schema(VERSION_SCHEMA).parquet(f"{path}_version").first()
+        if loaded is not None and loaded.version == _feed_version(spark, feed_path):
+            return
+    load_fact(spark, lines, feed_path, path)
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(STORE_SCHEMA).parquet(path)
             .filter(F.col("txn_id").isNotNull()))

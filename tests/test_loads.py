@@ -52,6 +52,27 @@ def test_merge_empties_a_day_whose_only_transaction_moves(spark):
     assert [(r.txn_id, r.txn_date) for r in got] == [(1, dt.date(2026, 10, 7))]
 
 
+def test_stored_fact_follows_its_feed(spark):
+    raw = read_table(spark, data_dir(), "card_txn")
+    root = _fresh("refresh-")
+    feed, path = os.path.join(root, "card_txn.parquet"), os.path.join(root, "fact")
+
+    def refresh():
+        lines = spark.read.schema(raw.schema).parquet(feed)
+        store.refresh_fact(spark, lines, feed, path)
+        return _rows(store.read_fact(spark, path)), os.stat(os.path.join(path, "_SUCCESS")).st_mtime_ns
+
+    early = raw.filter(F.col("ingest_ts") < "2026-10-20")
+    early.write.parquet(feed)
+    rows, written = refresh()
+    assert rows == _rows(build_fact(early))
+    assert refresh() == (rows, written)          # an unchanged feed is not loaded again
+    raw.filter(F.col("ingest_ts") >= "2026-10-20").write.mode("append").parquet(feed)
+    assert refresh()[0] == _rows(build_fact(raw))
+    os.remove(os.path.join(path, "_SUCCESS"))    # as a load that stopped half-way leaves it
+    assert refresh()[0] == _rows(build_fact(raw))
+
+
 def test_incremental_runs_with_a_stop_before_the_mark(spark):
     raw = read_table(spark, data_dir(), "card_txn")
     expected = _rows(build_fact(raw))
