@@ -47,11 +47,16 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
 
     The table is unpivoted to ``(column, value)`` and counted per distinct
     value first, then per column. Both aggregations combine map-side, so a
-    value that fills a third of a column costs one partial count per task.
+    value that fills a third of a column costs one partial count per task. Long
+    texts are counted by their SHA-256 digest, which is all that is shuffled.
     """
+    def value(column: str) -> F.Column:
+        text = F.col(column).cast("string")
+        return F.when(F.length(text) > 64, F.sha2(text, 256)).otherwise(text) if column in string_cols else text
+
     string_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     cells = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"),
+        F.struct(F.lit(c).alias("column_name"), value(c).alias("v"),
                  (F.col(c).rlike(r"(?U)^\s*$") if c in string_cols else F.lit(False)).alias("blank"))
         for c in df.columns])
     per_value = (df.select(F.explode(cells).alias("cell")).select("cell.*")
