@@ -6,9 +6,10 @@ every vector with each other, since a neighbour's neighbour is likely to be one
 too, and keeps the best. A sample of vectors, compared with all others, tells
 the share of links that the graph covers; rounds go on until it is high enough.
 
-A list holds only a few neighbours. Where all of them are near duplicates, more
-may exist, so lists are enlarged to the whole group that the links connect: its
-vectors are compared in blocks, and only the number of links leaves a block.
+A list holds only a few neighbours, but links do not depend on it: vectors that
+links connect inside a compared block stay connected, whether or not they are
+near enough for each other's lists. To count all links, the vectors of a group
+are compared in blocks, and only the number of links leaves a block.
 Vectors are compared only within the same label and number of dimensions.
 """
 
@@ -34,6 +35,7 @@ MAX_ROUNDS = 6
 AUDITED = 200
 GROUP_BLOCK = 1024
 
+# A pair without cosine is of one group, connected by links of other vectors.
 _PAIRS = "a long, b long, cosine double"
 
 
@@ -74,11 +76,28 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: int, most: int | None = None)
 
 def _pairs(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     a, b, cosine = map(np.concatenate, zip(*parts, strict=True))
-    return pa.record_batch({"a": pa.array(a), "b": pa.array(b), "cosine": pa.array(cosine)})
+    return pa.record_batch({"a": pa.array(a), "b": pa.array(b), "cosine": pa.array(cosine, from_pandas=True)})
 
 
-def _nearest(table: pa.Table, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each distinct vector of a block its nearest others, if nearer than ``worst``."""
+def _chains(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The groups of a symmetric matrix of links, each as a chain of pairs."""
+    group = np.arange(len(linked))
+    while True:
+        least = np.minimum(group, np.where(linked, group, len(group)).min(axis=1))
+        least = least[least]
+        if (least == group).all():
+            break
+        group = least
+    order = np.argsort(group, kind="stable")
+    same = group[order[1:]] == group[order[:-1]]
+    return order[:-1][same], order[1:][same]
+
+
+def _nearest(table: pa.Table, most: int, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct vector of a block its nearest others, if nearer than ``worst``.
+
+    Where that leaves out links, pairs without cosine keep their groups connected.
+    """
     ids, first = np.unique(table["node"].to_numpy(), return_index=True)
     x = _unit(table["embedding"].combine_chunks().take(pa.array(first)))
     cosine = x @ x.T
@@ -87,14 +106,20 @@ def _nearest(table: pa.Table, most: int) -> tuple[np.ndarray, np.ndarray, np.nda
     best = np.argpartition(-cosine, k - 1, axis=1)[:, :k] if k > 0 else np.zeros((len(ids), 0), np.int64)
     value = np.take_along_axis(cosine, best, axis=1)
     row, column = np.nonzero(value > table["worst"].to_numpy()[first][:, None])
-    return ids[row], ids[best[row, column]], value[row, column]
+    near, value = best[row, column], value[row, column]
+    left_out = cosine >= min_cosine
+    left_out[row, near] = False
+    if left_out.any():
+        a, b = _chains(cosine >= min_cosine)
+        row, near, value = np.r_[row, a], np.r_[near, b], np.r_[value, np.full(len(a), np.nan)]
+    return ids[row], ids[near], value
 
 
-def _compare_runs(keys: int, most: int, nearest: int):
+def _compare_runs(keys: int, most: int, nearest: int, min_cosine: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for block in _runs(batches, keys, most):
-            found.append(_nearest(block, nearest))
+            found.append(_nearest(block, nearest, min_cosine))
             size += len(found[-1][0])
             if size > 100_000:
                 yield _pairs(found)
@@ -104,14 +129,16 @@ def _compare_runs(keys: int, most: int, nearest: int):
     return run
 
 
-def _best(pairs: DataFrame) -> DataFrame:
-    """Neighbour lists: the nearest vectors of each one, and how near the last one is."""
-    near = F.slice(F.sort_array(F.collect_set(F.struct("cosine", "b")), asc=False), 1, NEIGHBOURS)
-    return (pairs.groupBy("a").agg(near.alias("near"))
+def _best(pairs: DataFrame, min_cosine: float) -> DataFrame:
+    """Neighbour lists: the nearest vectors of each one, how near the last one is, and all found of its group."""
+    known = F.when(F.col("cosine").isNotNull(), F.struct("cosine", "b"))
+    near = F.slice(F.sort_array(F.collect_set(known), asc=False), 1, NEIGHBOURS)
+    linked = F.collect_set(F.when(F.col("cosine").isNull() | (F.col("cosine") >= min_cosine), F.col("b")))
+    return (pairs.groupBy("a").agg(near.alias("near"), linked.alias("linked"))
             .withColumn("worst", F.when(F.size("near") == NEIGHBOURS, F.element_at("near", -1)["cosine"]).otherwise(-2.0)))
 
 
-def _first_lists(nodes: DataFrame) -> DataFrame:
+def _first_lists(nodes: DataFrame, min_cosine: float) -> DataFrame:
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in _runs(iter([batch]), 1):
@@ -129,10 +156,10 @@ def _first_lists(nodes: DataFrame) -> DataFrame:
         .withColumn("worst", F.lit(-2.0))
         .repartitionByRange(*keys, "node").sortWithinPartitions(*keys, "node")
         .select("turn", "label", "size", "node", "embedding", "worst")
-        .mapInArrow(_compare_runs(3, BLOCK, NEIGHBOURS), _PAIRS))
+        .mapInArrow(_compare_runs(3, BLOCK, NEIGHBOURS, min_cosine), _PAIRS), min_cosine)
 
 
-def _refined(lists: DataFrame, nodes: DataFrame) -> DataFrame:
+def _refined(lists: DataFrame, nodes: DataFrame, min_cosine: float) -> DataFrame:
     """One round: compare all vectors that have a neighbour in common, or are in each other's lists."""
     links = lists.select("a", F.explode("near").alias("to")).select("a", "to.*")
     met = (links.select(F.col("a").alias("centre"), F.col("b").alias("node"))
@@ -144,8 +171,8 @@ def _refined(lists: DataFrame, nodes: DataFrame) -> DataFrame:
              .withColumn("turn", F.xxhash64("node", "centre"))
              .repartitionByRange("centre", "turn").sortWithinPartitions("centre", "turn")
              .select("centre", "node", "embedding", "worst")
-             .mapInArrow(_compare_runs(1, MEMBERS, NEIGHBOURS // 2), _PAIRS))
-    return _best(links.select("a", "b", "cosine").union(found))
+             .mapInArrow(_compare_runs(1, MEMBERS, NEIGHBOURS // 2, min_cosine), _PAIRS))
+    return _best(links.select("a", "b", "cosine").union(found), min_cosine)
 
 
 def _sampled_links(nodes: DataFrame, min_cosine: float) -> DataFrame:
@@ -221,12 +248,13 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98, min_rec
                   .withColumn("size", F.size("embedding").cast("long")))
     true_links = _sampled_links(nodes, min_cosine)
     expected = true_links.count()
-    lists = saved(_first_lists(nodes))
+    lists = saved(_first_lists(nodes, min_cosine))
+    known_links = lists.select("a", F.explode("linked").alias("b"))
     for _ in range(MAX_ROUNDS):
-        lists = saved(_refined(lists, nodes))
-        links = (lists.select("a", F.explode("near").alias("to")).filter(F.col("to.cosine") >= min_cosine)
-                 .select("a", "to.b"))
+        lists = saved(_refined(lists, nodes, min_cosine))
+        links = known_links.union(lists.select("a", F.explode("linked").alias("b")))
         groups = saved(connected_components(links, "a", "b"))
+        known_links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         known = bounded_broadcast(groups)
         covered = (true_links.join(known.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a")
                    .join(known.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b")

@@ -63,3 +63,15 @@ def test_vector_groups(spark):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {k: new if g == old else g for k, g in group.items()}
     assert found == {k: (links[k], group[k], group[k] == k) for k in group}
+
+
+def test_bunches_of_nearer_vectors_are_one_group(spark):
+    random = np.random.default_rng(2)
+    middle = np.zeros((2, 64))
+    middle[:, 0], middle[1, 1] = 1, 0.175
+    x = np.repeat(middle, 20, axis=0) + random.normal(size=(40, 64)) * 0.003
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    assert (x @ x.T).min() >= 0.98 and (x[:20] @ x[:20].T).min() > (x[:20] @ x[20:].T).max()
+    found = near_duplicate_vectors(spark.createDataFrame(
+        [(k, v.tolist(), 1) for k, v in enumerate(x)], "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(39, 0)}
