@@ -64,6 +64,13 @@ def test_removes_exactly_the_repeated_bytes(spark, texts):
     assert all(r.n == 1 for r in cut)
 
 
+def test_text_beside_a_passage_stays(spark):
+    # Numbers chosen so that the first 32 bits of the digests of both texts' beginnings agree.
+    passage = "The committee approves the minutes of the last meeting, "
+    cut = remove_repeats(documents(spark, [(1, "027710" + passage), (2, "113159" + passage)]))
+    assert {r.doc_id: bytes(r.kept).decode() for r in cut.collect()} == {1: "027710" + passage, 2: "113159"}
+
+
 def test_whole_characters_stay_valid_text(spark):
     shared = "é" * 40
     cut = remove_repeats(documents(spark, [(1, shared), (2, "a" + shared + "ü")]), length=51, whole_characters=True)
