@@ -17,6 +17,10 @@ from pyspark.sql import DataFrame
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 UNSEEN = {"head", "script", "style", "template", "noscript", "title", "datalist", "object", "iframe", "audio", "video",
           "canvas", "svg", "math"}
+# Any other tag or text ends an open head.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style",
+           "template", "title"}
+FOREIGN = {"svg", "math"}
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure", "hr"}
 BLOCKS = PARAGRAPHS | {
     "address", "article", "aside", "body", "caption", "center", "dd", "details", "dialog", "div", "dt", "fieldset",
@@ -59,7 +63,13 @@ class TreeBuilder(HTMLParser):
                 return True
         return False
 
+    def _end_head(self) -> None:
+        if self._open[-1].tag == "head":
+            self._open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in BLOCKS:
             self._end({"p"}, {"table", "td", "th", "li", "div", "section", "article", "button"})
         if tag in IMPLIED_ENDS:
@@ -76,11 +86,16 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        # Only drawings and formulas, and what they hold, can be closed this way.
+        if tag not in VOID and any(e.tag in FOREIGN for e in self._open):
+            self._open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         self._end({tag}, set() if tag == "table" else {"table"})
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         self._open[-1].children.append(data)
 
 

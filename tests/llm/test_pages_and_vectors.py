@@ -36,6 +36,12 @@ def test_page_layout():
         "Name       N", "long name  5", "", "end &"])
 
 
+def test_left_out_and_self_closed_tags():
+    assert visible_text("<head><title>x</title><p>text") == "text"
+    assert visible_text("<html><head>\n<meta charset=utf-8><title>x</title>\ntext <b>bold</b>") == "text bold"
+    assert visible_text("<div>a <svg/>b <math/>c <svg><path/><g/><text>no</text></svg>d</div>") == "a b c d"
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<div>" * 5000 + "deep"), (4, "</p></table>text<td>cell")]
     found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
