@@ -6,10 +6,14 @@ pair in short licence templates. A pair at word ``i`` of the text and word
 template would begin. Votes are added up by diagonal; diagonals next to each
 other are merged, since a dropped or added word moves the rest of a notice by
 one. The share of a template's pairs that voted tells how well it is matched.
+A changed word takes two pairs away, of a short notice as of a long one, so a
+few may be missing, but none of those that name the licence and its version.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,18 +27,18 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Notices that may be worded slightly differently.
+# Notices that may be worded slightly differently, except for words in the same brackets.
 NOTICES = {
-    "licensed under the gnu general public license version 3": "gpl-3.0",
-    "licensed under the gnu general public license version 2": "gpl-2.0",
-    "licensed under the apache license version 2 0": "apache-2.0",
-    "licensed under cc by nc 4 0": "cc-by-nc-4.0",
-    "licensed under cc by sa 4 0": "cc-by-sa-4.0",
-    "licensed under cc by 4 0": "cc-by-4.0",
-    "licensed under a creative commons attribution": "creative-commons",
+    "licensed under the [gnu general public] license [version 3]": "gpl-3.0",
+    "licensed under the [gnu general public] license [version 2]": "gpl-2.0",
+    "licensed under the [apache license] version [2 0]": "apache-2.0",
+    "licensed under [cc by nc 4] 0": "cc-by-nc-4.0",
+    "licensed under [cc by sa 4] 0": "cc-by-sa-4.0",
+    "licensed under [cc by 4] 0": "cc-by-4.0",
+    "licensed under a [creative commons] attribution": "creative-commons",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit-text",
     "redistribution and use in source and binary forms with or without modification": "bsd-text",
-    "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "this source code form is subject to the terms of the [mozilla public] license": "mpl",
 }
 
 # A pair of only such words stands in too many texts to say anything.
@@ -51,27 +55,35 @@ def _table(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
 def _template_pairs(phrases: dict[str, str], notices: dict[str, str]) -> tuple[list[tuple], list[tuple]]:
     pairs, templates = [], []
     for number, (words, label) in enumerate([*phrases.items(), *notices.items()]):
-        split = words.split()
+        split = re.sub(r"[\[\]]", "", words).split()
+        # A word in brackets that does not end them is fixed to the next one.
+        fixed, inside = set(), False
+        for k, word in enumerate(words.split()):
+            inside = (inside or word.startswith("[")) and not word.endswith("]")
+            if inside:
+                fixed.add(k)
         places = [(k, f"{a} {b}") for k, (a, b) in enumerate(zip(split, split[1:]))
                   if number < len(phrases) or not {a, b} <= FUNCTION_WORDS]
         if not places or len(split) > MAX_PAIRS:
             raise ValueError(f"a template needs between 2 and {MAX_PAIRS} words, not all of them function words: {words}")
-        templates.append((number, label, number < len(phrases), sum(1 << k for k, _ in places)))
+        templates.append((number, label, number < len(phrases), sum(1 << k for k, _ in places),
+                          sum(1 << k for k, _ in places if k in fixed)))
         pairs += [(pair, number, k, 1 << k) for k, pair in places]
     return pairs, templates
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None,
-                  min_score: float = 0.9, max_shift: int = 2,
+                  min_score: float = 0.9, max_lost: int = 2, max_shift: int = 5,
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Licence labels of each document, and where its licence phrases stand.
 
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of phrases),
     ``first_word`` and ``last_word`` (smallest and largest of them, words from
     0, else null), ``base_labels`` (of phrases), ``labels`` (also of notices of
-    which at least ``min_score`` was found, in pieces shifted by at most
-    ``max_shift`` words), both sorted and comma-joined, and ``score``: the best
-    share of a template that was found. Null and empty texts have no words and
+    which at least ``min_score`` was found, or half and all but ``max_lost``
+    pairs of words, in pieces shifted by at most ``max_shift`` words), both
+    sorted and comma-joined, and ``score``: the best share of a template that
+    was found. Pairs of words that a notice has in the same brackets must be found. Null and empty texts have no words and
     no labels. Letters count without case. Rows that repeat an id count as one
     document, as do rows without an id.
     """
@@ -80,8 +92,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
     # Both tables hold a few rows per template.
     known = (_table(spark, pairs, "known_pair", "template", "place", "vote").withColumn("vote", F.col("vote").cast("long"))
              .withColumn("known_hash", F.xxhash64("known_pair")))
-    names = (_table(spark, templates, "template", "label", "phrase", "all_pairs")
-             .withColumn("all_pairs", F.col("all_pairs").cast("long")))
+    names = (_table(spark, templates, "template", "label", "phrase", "all_pairs", "fixed_pairs")
+             .withColumns({c: F.col(c).cast("long") for c in ("all_pairs", "fixed_pairs")}))
 
     words = F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
     # The last entry has no second word; its place tells how long the text is.
@@ -106,13 +118,16 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
         .withColumn("span", F.sum("apart").over(in_order))
         .groupBy("doc", "template", "span")
         .agg(F.bit_or("found").alias("found"), F.first("all_pairs").alias("all_pairs"),
+             F.first("fixed_pairs").alias("fixed_pairs"),
              F.first("phrase").alias("phrase"), F.first("label").alias("label"),
              F.collect_list(F.when(F.col("phrase") & (F.col("found") == F.col("all_pairs")), F.col("diagonal")))
              .alias("places"),
              F.max(F.when(F.col("template").isNull(), F.col("diagonal"))).alias("n_words"))
         .withColumn("score", F.bit_count("found") / F.bit_count("all_pairs")))
     base = F.when(F.size("places") > 0, F.col("label"))
-    other = F.when(~F.col("phrase") & (F.col("score") >= min_score), F.col("label"))
+    few_lost = (F.bit_count("all_pairs") - F.bit_count("found") <= max_lost) & (F.col("score") >= 0.5)
+    named = F.col("found").bitwiseAND(F.col("fixed_pairs")) == F.col("fixed_pairs")
+    other = F.when(~F.col("phrase") & named & ((F.col("score") >= min_score) | few_lost), F.col("label"))
 
     def joined(*labels):
         return F.array_join(F.array_sort(F.array_distinct(F.concat(*map(F.collect_set, labels)))), ",")

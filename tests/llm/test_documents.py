@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.license_scan import PHRASES, scan_licenses
+from ledgerloom.llm.license_scan import NOTICES, PHRASES, scan_licenses
 from ledgerloom.llm.mixing import mix_sources, source_targets, take_mix
 from ledgerloom.llm.near_dups import drop_near_duplicates, near_duplicate_groups
 from ledgerloom.llm.quality_model import score_quality
@@ -242,3 +242,22 @@ def test_empty_tables(spark):
     for result in (remove_repeats(none), near_duplicate_groups(none), scan_licenses(none), judge_quality(none, labels),
                    score_quality(none, labels, yes, yes)):
         assert result.count() == 0
+
+
+def test_license_notices_with_changed_words(spark):
+    cases = [("licensed under apache license version 2.0", "apache-2.0"),
+             ("Licensed under the GNU General Public License, either version 3", "gpl-3.0"),
+             ("licensed under the terms of the GNU General Public License version 2", "gpl-2.0"),
+             ("licensed under the GNU General Public License version 4", None)]
+    for notice, label in NOTICES.items():
+        fixed = re.sub(r"\[.*?\]", lambda m: m[0].replace(" ", "_"), notice).split()
+        for k, word in enumerate(fixed):
+            if "[" not in word:
+                for other in ([], ["changed"], [word, "added"]):
+                    text = " ".join(fixed[:k] + other + fixed[k + 1:])
+                    cases.append((re.sub(r"[\[\]_]", " ", text), label))
+    found = {r.doc_id: r for r in scan_licenses(documents(spark, [(k, text) for k, (text, _) in enumerate(cases)])).collect()}
+    notices = set(NOTICES.values())
+    wrong = [(text, label, found[k].labels) for k, (text, label) in enumerate(cases)
+             if set(found[k].labels.split(",")) & notices != ({label} if label else set())]
+    assert not wrong
