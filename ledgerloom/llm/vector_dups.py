@@ -4,7 +4,9 @@ Neighbour lists start from blocks of vectors that lie next to each other in
 the order of random hyperplanes. Each round then compares the neighbours of
 every vector with each other, since a neighbour's neighbour is likely to be one
 too, and keeps the best. A sample of vectors, compared with all others, tells
-the share of links that the graph covers; rounds go on until it is high enough.
+the share of links that the graph covers. It grows until enough of its vectors
+have links, if need be to all vectors. Rounds go on, each with one more random
+order, until the share is high enough.
 
 A list holds only a few neighbours, but links do not depend on it: vectors that
 links connect inside a compared block stay connected, whether or not they are
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.scratch import bounded_broadcast, saved
@@ -31,8 +33,10 @@ ORDERS = 4
 BLOCK = 256
 HYPERPLANES = 48
 MEMBERS = 64
-MAX_ROUNDS = 6
-AUDITED = 200
+MAX_ROUNDS = 30
+# Vectors with links that a sample needs, and how many vectors are compared with all others at a time.
+AUDITED_LINKED = 100
+AUDITED, MOST_AUDITED = 200, 10_000
 GROUP_BLOCK = 1024
 
 # A pair without cosine is of one group, connected by links of other vectors.
@@ -138,29 +142,30 @@ def _best(pairs: DataFrame, min_cosine: float) -> DataFrame:
             .withColumn("worst", F.when(F.size("near") == NEIGHBOURS, F.element_at("near", -1)["cosine"]).otherwise(-2.0)))
 
 
-def _first_lists(nodes: DataFrame, min_cosine: float) -> DataFrame:
+def _near_in_order(nodes: DataFrame, turns: range, min_cosine: float) -> DataFrame:
+    """Pairs from blocks of vectors that lie next to each other in random orders, one for each turn."""
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in _runs(iter([batch]), 1):
                 x = _unit(block["embedding"].combine_chunks())
-                for k in range(ORDERS):
+                for k in turns:
                     planes = np.random.default_rng(k).normal(size=(x.shape[1], HYPERPLANES))
                     side = (x @ planes > 0) @ (1 << np.arange(HYPERPLANES - 1, -1, -1, dtype=np.int64))
                     yield from block.append_column("turn", pa.array(np.full(len(x), k, np.int32))).append_column(
                         "side", pa.array(side)).select(["turn", "label", "size", "side", "node", "embedding"]).to_batches()
 
     keys = ["turn", "label", "size", "side"]
-    return _best(
+    return (
         nodes.select("size", "label", "node", "embedding")
         .mapInArrow(order, "turn int, label long, size long, side long, node long, embedding array<double>")
         .withColumn("worst", F.lit(-2.0))
         .repartitionByRange(*keys, "node").sortWithinPartitions(*keys, "node")
         .select("turn", "label", "size", "node", "embedding", "worst")
-        .mapInArrow(_compare_runs(3, BLOCK, NEIGHBOURS, min_cosine), _PAIRS), min_cosine)
+        .mapInArrow(_compare_runs(3, BLOCK, NEIGHBOURS, min_cosine), _PAIRS))
 
 
 def _refined(lists: DataFrame, nodes: DataFrame, min_cosine: float) -> DataFrame:
-    """One round: compare all vectors that have a neighbour in common, or are in each other's lists."""
+    """Pairs of the lists, and from comparing all vectors that have a neighbour in common or are in each other's lists."""
     links = lists.select("a", F.explode("near").alias("to")).select("a", "to.*")
     met = (links.select(F.col("a").alias("centre"), F.col("b").alias("node"))
            .union(links.select(F.col("b").alias("centre"), F.col("a").alias("node")))
@@ -172,12 +177,27 @@ def _refined(lists: DataFrame, nodes: DataFrame, min_cosine: float) -> DataFrame
              .repartitionByRange("centre", "turn").sortWithinPartitions("centre", "turn")
              .select("centre", "node", "embedding", "worst")
              .mapInArrow(_compare_runs(1, MEMBERS, NEIGHBOURS // 2, min_cosine), _PAIRS))
-    return _best(links.select("a", "b", "cosine").union(found), min_cosine)
+    return links.select("a", "b", "cosine").union(found)
 
 
 def _sampled_links(nodes: DataFrame, min_cosine: float) -> DataFrame:
-    """All links of a sample of vectors, by comparing them with every other."""
-    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(AUDITED).select("node", "label", "size", "embedding").collect()
+    """All links of a sample of vectors, of which enough have links, or else of all vectors."""
+    place = F.struct(F.xxhash64("label", "embedding").alias("hash"), "node", "label")
+    rest, size, linked, links = nodes.withColumn("place", place), AUDITED, 0, None
+    while True:
+        sample = rest.orderBy("place").limit(size).select("place", "node", "label", "size", "embedding").collect()
+        found = _links_of(sample, nodes, min_cosine)
+        links = found if links is None else links.union(found)
+        linked += found.select("a").distinct().count()
+        if linked >= AUDITED_LINKED or len(sample) < size:
+            return links
+        last = sample[-1].place
+        rest = rest.filter(F.col("place") > F.struct(*(F.lit(v).cast("long") for v in last)))
+        size = min(4 * size, MOST_AUDITED)
+
+
+def _links_of(sample: list[Row], nodes: DataFrame, min_cosine: float) -> DataFrame:
+    """All links of some vectors, by comparing them with every other."""
     queries: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
     for key in {(r.label, r.size) for r in sample}:
         same = [r for r in sample if (r.label, r.size) == key]
@@ -229,6 +249,17 @@ def _count_links(nodes: DataFrame, groups: DataFrame, min_cosine: float) -> Data
             .groupBy("node").agg(F.sum("links").alias("links")))
 
 
+def _share_found(true_links: DataFrame, groups: DataFrame) -> float:
+    """Share of links inside the groups: of all, or on average over the vectors, whichever is less."""
+    known = bounded_broadcast(groups)
+    inside = F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False)).cast("int")
+    shares = (true_links.join(known.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left")
+              .join(known.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left")
+              .groupBy("a").agg(F.sum(inside).alias("found"), F.count("*").alias("n"))
+              .agg(F.least(F.sum("found") / F.sum("n"), F.avg(F.col("found") / F.col("n")))).first()[0])
+    return 1.0 if shares is None else shares
+
+
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98, min_recall: float = 0.97,
                            vec_id: str = "vec_id", embedding: str = "embedding", label: str = "label") -> DataFrame:
     """Returns ``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row.
@@ -238,6 +269,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98, min_rec
     and ``kept`` marks the vector that has it. Vectors that are null, empty, zero
     or hold null or non-finite values, and those without label, have no links.
     Rows that repeat an id count as vectors of their own with the same name.
+    Raises an error if the groups do not come to hold ``min_recall`` of all links.
     """
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     named = vectors.select(F.col(vec_id).cast("long").alias("vec"), F.col(label).cast("long").alias("label"),
@@ -247,20 +279,21 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98, min_rec
                   .groupBy("label", "embedding").agg(F.min("vec").alias("node"), F.count("*").alias("copies"))
                   .withColumn("size", F.size("embedding").cast("long")))
     true_links = _sampled_links(nodes, min_cosine)
-    expected = true_links.count()
-    lists = saved(_first_lists(nodes, min_cosine))
+    lists = saved(_best(_near_in_order(nodes, range(ORDERS), min_cosine), min_cosine))
     known_links = lists.select("a", F.explode("linked").alias("b"))
-    for _ in range(MAX_ROUNDS):
-        lists = saved(_refined(lists, nodes, min_cosine))
+    for turn in range(MAX_ROUNDS):
+        pairs = _refined(lists, nodes, min_cosine)
+        if turn:
+            pairs = pairs.union(_near_in_order(nodes, range(ORDERS + turn, ORDERS + turn + 1), min_cosine))
+        lists = saved(_best(pairs, min_cosine))
         links = known_links.union(lists.select("a", F.explode("linked").alias("b")))
         groups = saved(connected_components(links, "a", "b"))
         known_links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        known = bounded_broadcast(groups)
-        covered = (true_links.join(known.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a")
-                   .join(known.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b")
-                   .filter("of_a = of_b").count())
-        if covered >= min_recall * expected:
+        share = _share_found(true_links, groups)
+        if share >= min_recall:
             break
+    else:
+        raise RuntimeError(f"only {share:.2%} of the links were found in {MAX_ROUNDS} rounds, {min_recall:.2%} are wanted")
     counted = _count_links(nodes, groups, min_cosine)
     found = saved(nodes.join(groups, "node", "left").join(counted, "node", "left")
                   .select("label", "embedding", "copies", F.coalesce("component", "node").alias("component"),

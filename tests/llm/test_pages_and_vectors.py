@@ -6,7 +6,9 @@ import hashlib
 import math
 
 import numpy as np
+import pytest
 
+from ledgerloom.llm import vector_dups
 from ledgerloom.llm.html_text import extract_text, visible_text
 from ledgerloom.llm.vector_dups import near_duplicate_vectors
 from ledgerloom.llm.warc import read_records, write_archives
@@ -81,3 +83,16 @@ def test_bunches_of_nearer_vectors_are_one_group(spark):
     found = near_duplicate_vectors(spark.createDataFrame(
         [(k, v.tolist(), 1) for k, v in enumerate(x)], "vec_id long, embedding array<double>, label int")).collect()
     assert {(r.n_links, r.component_id) for r in found} == {(39, 0)}
+
+
+def test_few_links_among_many_vectors_are_measured(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    x = random.normal(size=(1500, 32))
+    x[1490:] = x[:10] + random.normal(size=(10, 32)) * 0.01
+    vectors = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    nodes = vectors.selectExpr("vec_id AS node", "CAST(label AS long) AS label", "embedding", "CAST(32 AS long) AS size")
+    links = vector_dups._sampled_links(nodes, 0.98).collect()
+    assert sorted((r.a, r.b) for r in links) == [*((k, 1490 + k) for k in range(10)), *((1490 + k, k) for k in range(10))]
+    monkeypatch.setattr(vector_dups, "MAX_ROUNDS", 2)
+    with pytest.raises(RuntimeError, match="only 100.00% of the links"):
+        near_duplicate_vectors(vectors, min_recall=1.01)
