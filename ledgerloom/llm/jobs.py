@@ -17,6 +17,7 @@ from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.near_dups import near_duplicate_groups
 from ledgerloom.llm.quality_model import score_quality
 from ledgerloom.llm.quality_rules import judge_quality
+from ledgerloom.llm.repeated_windows import remove_repeated_windows
 from ledgerloom.llm.repeats import remove_repeats
 from ledgerloom.llm.tokens import encode_texts
 from ledgerloom.llm.vector_dups import near_duplicate_vectors
@@ -99,3 +100,9 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return near_duplicate_groups(_table(spark, source_dir, "documents"), size=4, percent=85)
+
+
+def texts_without_repeated_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What removing all passages of 35 words that stand in several places leaves of each document."""
+    left = remove_repeated_windows(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

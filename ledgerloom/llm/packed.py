@@ -35,3 +35,34 @@ def pack_by(key: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[byt
     first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
     cuts = [*first, len(key)]
     return key[first], [pack(*(c[a:b] for c in columns)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+# A missing id counts as the largest.
+LAST_ID = np.iinfo(np.int64).max
+PACKS = "part long, kind int, pack binary"
+
+
+def id_numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return column.cast(pa.int64()).fill_null(LAST_ID).to_numpy()
+
+
+def pack_rows(parts: list[tuple[int, np.ndarray, list[bytes]]]) -> pa.Table:
+    """Packed values as rows: the part that they are for, their kind, the value."""
+    return pa.table({
+        "part": pa.array(np.concatenate([np.zeros(0, np.int64), *(k.astype(np.int64) for _, k, _ in parts)])),
+        "kind": pa.array(np.concatenate([np.zeros(0, np.int32), *(np.full(len(k), kind, np.int32) for kind, k, _ in parts)])),
+        "pack": pa.array([v for _, _, values in parts for v in values], pa.binary()),
+    })
+
+
+def packs_of(table: pa.Table, kind: int) -> pa.ChunkedArray:
+    return table["pack"].filter(pa.array(table["kind"].to_numpy() == kind))
+
+
+def places_of(wanted: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (entry of ``wanted``, entry of ``ids``) that hold the same id."""
+    order = np.argsort(ids, kind="stable")
+    low, high = (np.searchsorted(ids[order], wanted, side=s) for s in ("left", "right"))
+    entry = np.repeat(np.arange(len(wanted)), high - low)
+    nth = np.arange(len(entry)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
+    return entry, order[low[entry] + nth]

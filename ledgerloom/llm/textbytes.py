@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 256 << 10
 
 _U = np.uint64
+_LOW = _U(0xFFFFFFFF)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 # A random 64-bit value for each byte value, the same in every process.
@@ -70,24 +71,39 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class RangeHasher:
-    """Hashes any byte ranges of an array in constant time each, by prefix sums of a polynomial."""
+    """Hashes any ranges of an array in constant time each, by prefix sums of a polynomial.
 
-    def __init__(self, data: np.ndarray):
+    ``values`` has a random 64-bit value for each entry that ``data`` may have.
+    """
+
+    def __init__(self, data: np.ndarray, values: np.ndarray = _BYTE_VALUE):
         n = len(data)
         power, self._inverse = _powers(1 << max(18, n.bit_length()))
         self._sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUE[data] * power[:n], out=self._sums[1:])
+        np.cumsum(values[data] * power[:n], out=self._sums[1:])
 
     def ranges(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed((self._sums[end] - self._sums[start]) * self._inverse[start])
 
     def windows(self, length: int) -> np.ndarray:
-        """The hash of every range of ``length`` bytes, by start."""
+        """The hash of every range of ``length`` entries, by start."""
         if len(self._sums) <= length:
             return np.zeros(0, dtype=np.uint64)
         return mixed((self._sums[length:] - self._sums[:-length]) * self._inverse[:len(self._sums) - length])
 
 
+def least_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The place of the smallest hash in every window of ``width`` hashes; of equal ones the last."""
+    least = (hashes & ~_LOW) | (_LOW - np.arange(len(hashes), dtype=np.uint64))
+    step = 1
+    while step * 2 <= width:
+        least = np.minimum(least[:-step], least[step:])
+        step *= 2
+    if width > step:
+        least = np.minimum(least[:-(width - step)], least[width - step:])
+    return (_LOW - (least & _LOW)).astype(np.int64)
+
+
 def words(data: np.ndarray, offsets: np.ndarray,
           separator: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and document number of every maximal run without separator bytes."""
