@@ -123,7 +123,10 @@ def _bitmaps_allow(a: str, b: str, n_a: str, n_b: str, percent: int) -> Column:
 
 
 def _with_ends(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """``pairs`` (a saved table) with the columns of ``rows`` for the nodes ``a`` and ``b``, dealt out by ``b`` once."""
+    """``pairs`` (a saved table) with the columns of ``rows`` for the nodes ``a`` and ``b``, dealt out by ``b`` once.
+
+    Do not aggregate the result by its nodes: Spark could then no longer split the pairs of a frequent one.
+    """
     ends = {"a": pairs, "b": saved(pairs.select("b").distinct())}
     first, second = (
         rows.select(F.col("node").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in rows.columns if c != "node"))
@@ -151,7 +154,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, doc_id: str, t
         F.zip_with(_folded("whole_bitmap_a", longs), _folded("whole_bitmap_b", longs),
                    lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
     likely = saved(_with_ends(pairs, sets.select("node", "n", "whole_bitmap"))
-                   .filter(_few_differ(differ, "n_a", "n_b", percent)).select("a", "b").distinct())
+                   .filter(_few_differ(differ, "n_a", "n_b", percent)).select("a", "b"))
     texts = docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text).alias("text"))
     return (_with_ends(likely, texts).select("a", "b", "text_a", "text_b")
             .mapInArrow(compare, "a long, b long"))
@@ -191,7 +194,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
         .join(bitmaps.select(F.col("node").alias("a"), F.col("bitmap").alias("bits_a")), "a")
         .join(bitmaps.select(F.col("node").alias("b"), F.col("bitmap").alias("bits_b")), "b")
         .filter(_bitmaps_allow("bits_a", "bits_b", "n", "hub_n", percent))
-        .select("a", "b").distinct())
+        .select("a", "b"))
     links = saved(_verified(with_hub, sets, docs, doc_id, text, size, percent))
 
     groups = saved(connected_components(links, "a", "b"))
