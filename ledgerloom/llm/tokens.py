@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding with recursive SQL queries.
 
-Spark cuts texts into pieces by the tokenizer's split pattern. Inside each
+Texts are cut into pieces by the tokenizer's split pattern. Inside each
 partition DuckDB encodes the distinct pieces: the rows of a recursive query are
 pieces as rows of tokens, which join the merge table at every position; the
 pair of the smallest rank is contracted until no pair can be merged. Decoding
@@ -10,25 +10,31 @@ joins token positions with the vocabulary and concatenates them in order.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerloom.llm.columns import OtherColumns
+from ledgerloom.llm.textbytes import chunks
 
 # Letters, numbers, other signs and white space (all by Unicode), words with the space before them.
-SPLIT_PATTERN = (r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SPLIT = regex.compile(SPLIT_PATTERN)
 
 # A token is one character in the queries, so that a piece is a string of tokens.
 _FIRST = 0x10000
-# Pieces that a process remembers, and values that a query gets at once.
-_KNOWN_PIECES = 1_000_000
-_ENCODED_AT_ONCE = 1_000_000
-_DECODED_AT_ONCE = 200_000
+# Pieces that a process remembers, bytes of text cut at once, and ids that a query decodes at once.
+_KNOWN_PIECES = 100_000
+_ENCODED_AT_ONCE = 1 << 20
+_DECODED_AT_ONCE = 100_000
 
 _CONTRACT = """
 WITH RECURSIVE merging(piece, step, tokens) AS (
@@ -69,11 +75,10 @@ class Codec:
         self._whole = {token.decode("latin-1"): chr(r + _FIRST) for token, r in ranks}
         merges = [(chr(rank[a] + _FIRST) + chr(rank[b] + _FIRST), chr(r + _FIRST)) for token, r in ranks
                   for k in range(1, len(token)) if (a := token[:k]) in rank and (b := token[k:]) in rank]
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        # Without a temporary folder DuckDB keeps off the machine's disk.
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB", "temp_directory": ""})
         self._load("merges", pair=[p for p, _ in merges], merge=[t + p for p, t in merges])
-        # Bytes as characters from 256 on, since a text value may not hold all of the first ones.
-        self._load("vocabulary", token=pa.array([r for _, r in ranks], pa.int32()),
-                   bytes=["".join(chr(b + 256) for b in token) for token, _ in ranks])
+        self._ranks, self._can_decode = ranks, False
         self._known: dict[str, str] = {}
 
     def _load(self, name: str, **columns) -> None:
@@ -88,12 +93,11 @@ class Codec:
         finally:
             self._db.unregister(name)
 
-    def encode_pieces(self, pieces: list[str]) -> list[str]:
-        """Each piece as a string of token characters. Frequent pieces are remembered."""
-        new = [p for p in pieces if p not in self._known]
-        if len(self._known) + len(new) > _KNOWN_PIECES:
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode the pieces that are not known yet, each as a string of token characters."""
+        if len(self._known) > _KNOWN_PIECES:
             self._known = {}
-            new = pieces
+        new = [p for p in pieces if p not in self._known]
         raw = [p.encode().decode("latin-1") for p in new]
         found = [self._whole.get(r) for r in raw]
         rest = [k for k, f in enumerate(found) if f is None]
@@ -103,24 +107,24 @@ class Codec:
             for k, tokens in zip(rest, self._query("pieces", table, _CONTRACT)["tokens"].to_pylist(), strict=True):
                 found[k] = tokens
         self._known.update(zip(new, found, strict=True))
-        return [self._known[p] for p in pieces]
 
-    def encode(self, texts: pa.ListArray) -> pa.ListArray:
-        """Token ids of texts that are given as lists of pieces."""
-        starts = np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(texts), 0).to_numpy(zero_copy_only=False))]
-        coded = texts.flatten().dictionary_encode()
-        tokens = self.encode_pieces(coded.dictionary.to_pylist())
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """Token ids of each text."""
+        pieces = [_SPLIT.findall(text or "") for text in texts.to_pylist()]
+        self._learn(set().union(*pieces))
+        tokens = ["".join(map(self._known.__getitem__, text)) for text in pieces]
         ids = np.frombuffer("".join(tokens).encode("utf-32-le"), dtype=np.int32) - _FIRST
-        ends = np.cumsum([len(t) for t in tokens], dtype=np.int64)
-        lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(ids, pa.int32()))
-        taken = lists.take(coded.indices)
-        at = np.r_[0, np.cumsum(pc.list_value_length(taken).to_numpy(zero_copy_only=False))]
-        return pa.ListArray.from_arrays(pa.array(at[starts].astype(np.int32)), taken.flatten())
+        ends = np.cumsum([0, *map(len, tokens)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
     def decode(self, tokens: pa.ListArray) -> list[bytes]:
         """The bytes of each list of token ids."""
-        rows = pa.record_batch({"tokens": tokens})
-        return [text for part in _slices([rows], "tokens", _DECODED_AT_ONCE) for text in self._decode(part["tokens"])]
+        if not self._can_decode:
+            # Bytes as characters from 256 on, since a text value may not hold all of the first ones.
+            self._load("vocabulary", token=pa.array([r for _, r in self._ranks], pa.int32()),
+                       bytes=["".join(chr(b + 256) for b in token) for token, _ in self._ranks])
+            self._can_decode = True
+        return [text for part in _slices(tokens, _DECODED_AT_ONCE) for text in self._decode(part)]
 
     def _decode(self, tokens: pa.ListArray) -> list[bytes]:
         table = pa.table({"text": pa.array(range(len(tokens)), pa.int32()), "tokens": tokens})
@@ -136,20 +140,27 @@ def _codec(ranks) -> Codec:
     return Codec(ranks.value)
 
 
-def _appended(df: DataFrame, kinds: dict[str, str]) -> str:
-    old = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema]
-    return ", ".join([*old, *(f"`{name}` {kind}" for name, kind in kinds.items())])
+def _slices(tokens: pa.ListArray, most: int) -> Iterator[pa.ListArray]:
+    """A list column cut so that each part holds about ``most`` values."""
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(tokens):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + most, side="right")))
+        yield tokens.slice(start, stop - start)
+        start = stop
 
 
-def _slices(batches: Iterable[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
-    """Record batches cut so that the lists of a column hold about ``most`` values in total."""
-    for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.list_value_length(batch[column]), 0).to_numpy(zero_copy_only=False))
-        start = 0
-        while start < batch.num_rows:
-            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + most, side="right")))
-            yield batch.slice(start, stop - start)
-            start = stop
+def _with_results(df: DataFrame, value: str, run, results: dict[str, T.DataType], *left_out: str) -> DataFrame:
+    """``df`` with new columns that ``run`` makes from the column ``value``; they replace columns of their names."""
+    others = OtherColumns(df, *left_out, *results)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["rest"], *run(batch["value"])], ["rest", *results])
+
+    schema = T.StructType([others.field, *(T.StructField(name, kind) for name, kind in results.items())])
+    return (df.select(others.value, F.col(f"`{value}`").alias("value")).mapInArrow(apply, schema)
+            .select(*others.columns(), *(F.col(f"`{name}`") for name in results)))
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", tokens: str = "tokens",
@@ -161,27 +172,18 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", tokens: s
     column, it gets the bytes that the ids decode to, for a check in one pass.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    pieces = F.coalesce(F.regexp_extract_all(text, F.lit(SPLIT_PATTERN), F.lit(0)), F.array().cast("array<string>"))
-    cut = docs.withColumn("_pieces", pieces).drop(text)
-    kinds = {tokens: "array<int>"} | ({decoded: "binary"} if decoded else {})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared)
-        for batch in _slices(batches, "_pieces", _ENCODED_AT_ONCE):
-            ids = codec.encode(batch["_pieces"])
-            columns = [*batch.columns[:-1], ids] + ([pa.array(codec.decode(ids), pa.binary())] if decoded else [])
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], *kinds])
+    def run(texts: pa.StringArray) -> list[pa.Array]:
+        parts = chunks([pa.record_batch({"text": texts})], "text", _ENCODED_AT_ONCE)
+        ids = pa.concat_arrays([_codec(shared).encode(part["text"]) for part in parts])
+        return [ids] + ([pa.array(_codec(shared).decode(ids), pa.binary())] if decoded else [])
 
-    return cut.mapInArrow(run, _appended(cut.drop("_pieces"), kinds))
+    results = {tokens: T.ArrayType(T.IntegerType())} | ({decoded: T.BinaryType()} if decoded else {})
+    return _with_results(docs, text, run, results, text)
 
 
 def decode_tokens(encoded: DataFrame, ranks_path: str, tokens: str = "tokens", decoded: str = "decoded") -> DataFrame:
     """``encoded`` with the bytes that each list of token ids stands for; null lists give empty bytes."""
     shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.array(_codec(shared).decode(batch[tokens]), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, decoded])
-
-    return encoded.mapInArrow(run, _appended(encoded, {decoded: "binary"}))
+    return _with_results(encoded, tokens, lambda ids: [pa.array(_codec(shared).decode(ids), pa.binary())],
+                         {decoded: T.BinaryType()})
