@@ -30,8 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.llm.columns import OtherColumns
 from ledgerloom.llm.packed import LAST_ID, PACKS, id_numbers, pack_by, pack_rows, packs_of, places_of, unpack
-from ledgerloom.llm.textbytes import RangeHasher, chunks, least_places, text_bytes, words
+from ledgerloom.llm.textbytes import SLICE_BYTES, RangeHasher, chunks, least_places, text_bytes, words
 
 # Runs of fewer words are too often repeated by chance.
 SHORTEST_RUN = 8
@@ -106,7 +107,7 @@ def _asked(batches: Iterable[pa.RecordBatch], window: int, length: int, parts: i
 
 def _first_level(window: int, length: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chunks(batches, "text", SLICE_BYTES):
             yield from _asked([batch], window, length, parts).to_batches()
     return run
 
@@ -196,19 +197,19 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, id_col: str = "do
     if not 1 <= window <= 65_000:
         raise ValueError("window must be between 1 and 65000 words")
     parts = 4 * docs.rdd.getNumPartitions()
-    rest = [f for f in docs.schema if f.name not in (text_col, "n_words", "n_removed")]
+    others = OtherColumns(docs, text_col, "n_words", "n_removed")
     ident, text = F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text")
     texts = docs.select(F.pmod(F.coalesce(ident, F.lit(LAST_ID)), F.lit(parts)).alias("part"), ident, text,
-                        F.struct(*(F.col(f"`{f.name}`") for f in rest)).alias("rest")).groupBy("part")
+                        others.value).groupBy("part")
     lengths = run_lengths(window)
     asked = docs.select(ident, text).mapInArrow(_first_level(window, lengths[0], parts), PACKS)
     found = asked.groupBy("part").applyInArrow(_compare(parts), PACKS).groupBy("part")
     for length in lengths[1:]:
         asked = texts.cogroup(found).applyInArrow(_next_level(window, length, parts), PACKS)
         found = asked.groupBy("part").applyInArrow(_compare(parts), PACKS).groupBy("part")
-    result = T.StructType([T.StructField("rest", T.StructType(rest)), T.StructField("kept", T.StringType()),
+    result = T.StructType([others.field, T.StructField("kept", T.StringType()),
                            T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     cut = texts.cogroup(found).applyInArrow(_cut(window), result)
-    columns = [F.col("kept").alias(text_col) if c == text_col else F.col(f"rest.`{c}`")
+    columns = [F.col("kept").alias(text_col) if c == text_col else others.column(c)
                for c in docs.columns if c not in ("n_words", "n_removed")]
     return cut.select(*columns, "n_words", "n_removed")

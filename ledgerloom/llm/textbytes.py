@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 # Small enough that the arrays of a chunk stay in the processor's cache.
 CHUNK_BYTES = 256 << 10
+# Texts whose results are sent on together. What is found in them takes a few times their room.
+SLICE_BYTES = 6 << 20
 
 _U = np.uint64
 _LOW = _U(0xFFFFFFFF)
