@@ -32,9 +32,9 @@ NOTICES = {
     "licensed under the [gnu general public] license [version 3]": "gpl-3.0",
     "licensed under the [gnu general public] license [version 2]": "gpl-2.0",
     "licensed under the [apache license] version [2 0]": "apache-2.0",
-    "licensed under [cc by nc 4] 0": "cc-by-nc-4.0",
-    "licensed under [cc by sa 4] 0": "cc-by-sa-4.0",
-    "licensed under [cc by 4] 0": "cc-by-4.0",
+    "licensed under [cc by nc 4 0]": "cc-by-nc-4.0",
+    "licensed under [cc by sa 4 0]": "cc-by-sa-4.0",
+    "licensed under [cc by 4 0]": "cc-by-4.0",
     "licensed under a [creative commons] attribution": "creative-commons",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit-text",
     "redistribution and use in source and binary forms with or without modification": "bsd-text",
@@ -42,7 +42,7 @@ NOTICES = {
 }
 
 # A pair of only such words stands in too many texts to say anything.
-FUNCTION_WORDS = {"a", "and", "any", "in", "is", "of", "or", "the", "this", "to", "with", "without", "4", "0"}
+FUNCTION_WORDS = {"a", "and", "any", "in", "is", "of", "or", "the", "this", "to", "with", "without"}
 
 MAX_PAIRS = 62
 

@@ -114,7 +114,7 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.5, max_rep
     return (docs.join(bounded_broadcast(taken), F.col(source).eqNullSafe(F.col("_cut.source")), "left")
             .withColumn("mix", F.struct(
                 word_count(text).alias("size"), F.col("_cut.source_size").alias("source_size"),
-                F.col("_cut.target").alias("target"), (F.col("_cut.passes") + more.cast("long")).alias("copies")))
+                F.col("_cut.target").alias("target"), F.least(F.col("_cut.passes") + more.cast("long"), F.lit(max_repeats)).alias("copies")))
             .drop("_cut"))
 
 

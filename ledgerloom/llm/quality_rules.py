@@ -107,10 +107,20 @@ def verdict(rules: list[Rule], columns: dict[str, Column]) -> Column:
     return out.otherwise(F.lit(True)) if rules else F.lit(True)
 
 
+def _marked(labels: DataFrame, doc_id: str, label: str) -> DataFrame:
+    return labels.filter(F.col(label).isNotNull()).select(F.col(doc_id), F.col(label).alias("_label"))
+
+
+def chosen_texts(docs: DataFrame, labels: DataFrame, doc_id: str, label: str, most: int) -> DataFrame:
+    """The documents that ``examples`` would choose, found by their ids before any text is counted."""
+    chosen = (_marked(labels, doc_id, label).join(docs.select(doc_id), doc_id)
+              .orderBy(F.xxhash64(doc_id), doc_id, "_label").limit(most).select(doc_id).distinct())
+    return docs.join(F.broadcast(chosen), doc_id, "left_semi")
+
+
 def examples(counted: DataFrame, labels: DataFrame, doc_id: str, label: str, most: int) -> DataFrame:
     """Statistics and labels of at most ``most`` labelled texts, chosen by hash."""
-    marked = labels.filter(F.col(label).isNotNull()).select(F.col(doc_id), F.col(label).alias("_label"))
-    return (counted.select(doc_id, "counts").join(marked, doc_id)
+    return (counted.select(doc_id, "counts").join(_marked(labels, doc_id, label), doc_id)
             .select(doc_id, "_label", *(c.alias(n) for n, c in shares().items()))
             .orderBy(F.xxhash64(doc_id), doc_id, "_label").limit(most))
 
@@ -125,7 +135,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, min_words: int = 50, max_r
     poor) rejects them. Each row is judged by its own text, also where ids are
     null or repeated. Labels of unknown documents are ignored.
     """
-    sample = examples(with_counts(docs.select(doc_id, text), text), labels, doc_id, label, MAX_EXAMPLES).toPandas()
+    chosen = chosen_texts(docs.select(doc_id, text), labels, doc_id, label, MAX_EXAMPLES)
+    sample = examples(with_counts(chosen, text), labels, doc_id, label, MAX_EXAMPLES).toPandas()
     names = list(shares())
     rules = learn_rules({n: sample[n].to_numpy(float) for n in names}, sample["_label"].to_numpy() == 0)
     repeated, n_words = F.col("counts.n_repeat_words"), F.col("counts.n_words")

@@ -13,6 +13,7 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -49,7 +50,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, r
         "Content-Length": str(len(block)),
     }
     if url is not None:
-        header["WARC-Target-URI"] = "".join(c if c.isprintable() and c != " " else "%%%02X" % (ord(c) & 0xFF) for c in url)
+        header["WARC-Target-URI"] = "".join(c if c.isprintable() and c != " " else quote(c) for c in url)
     if refers_to is not None:
         header["WARC-Refers-To"] = f"<{_NAME}{refers_to}>"
         header["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import repeats
 from ledgerloom.llm.license_scan import NOTICES, PHRASES, scan_licenses
 from ledgerloom.llm.mixing import mix_sources, source_targets, take_mix
 from ledgerloom.llm.near_dups import drop_near_duplicates, near_duplicate_groups
@@ -45,7 +46,9 @@ def texts():
     return rows
 
 
-def test_removes_exactly_the_repeated_bytes(spark, texts):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
+def test_removes_exactly_the_repeated_bytes(spark, monkeypatch, texts, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     first = {}
     for key, text in texts:
         raw = (text or "").encode()
@@ -71,6 +74,15 @@ def test_text_beside_a_passage_stays(spark):
     assert {r.doc_id: bytes(r.kept).decode() for r in cut.collect()} == {1: "027710" + passage, 2: "113159"}
 
 
+def test_new_columns_replace_those_of_their_names(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = spark.createDataFrame([(1, "a b", 7, 8, 9, (1,))], "doc_id long, text string, kept int, _part int, tokens int, s struct<`x y`: int>")
+    row = remove_repeats(docs).first()
+    assert (bytes(row.kept), row._part, row.tokens, row.s["x y"]) == (b"a b", 8, 9, 1)
+    row = encode_texts(docs, path).first()
+    assert (len(row.tokens), row.kept, row.s["x y"]) == (2, 7, 1)
+
+
 def test_whole_characters_stay_valid_text(spark):
     shared = "é" * 40
     cut = remove_repeats(documents(spark, [(1, shared), (2, "a" + shared + "ü")]), length=51, whole_characters=True)
@@ -159,7 +171,7 @@ def test_license_notice_with_an_added_word(spark):
 
 def test_mix_meets_targets(spark):
     pick = random.Random(1)
-    rows = [(k, "w " * pick.randrange(1, 40), pick.choice(["a", "a", "a", "b", "c", None])) for k in range(900)] + [(901, None, "d")]
+    rows = [(k, "w " * pick.randrange(1, 40), pick.choice(["a", "a", "a", "b", "c", None])) for k in range(900)] + [(k, None, s) for k in range(901, 930) for s in "cd"]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     mixed = mix_sources(docs, [3, 1, 2])
     totals = (mixed.groupBy("source").agg(F.sum(F.expr("mix.size * mix.copies")).alias("taken"), F.first("mix.target").alias("target"),
@@ -248,7 +260,8 @@ def test_license_notices_with_changed_words(spark):
     cases = [("licensed under apache license version 2.0", "apache-2.0"),
              ("Licensed under the GNU General Public License, either version 3", "gpl-3.0"),
              ("licensed under the terms of the GNU General Public License version 2", "gpl-2.0"),
-             ("licensed under the GNU General Public License version 4", None)]
+             ("licensed under the GNU General Public License version 4", None),
+             ("Reply to Ann and cc by 4 pm today", None), ("an apache license to fly", None)]
     for notice, label in NOTICES.items():
         fixed = re.sub(r"\[.*?\]", lambda m: m[0].replace(" ", "_"), notice).split()
         for k, word in enumerate(fixed):
