@@ -19,6 +19,7 @@ from ledgerloom.llm.near_dups import drop_near_duplicates
 from ledgerloom.llm.quality_rules import judge_quality
 from ledgerloom.llm.repeats import remove_repeats
 from ledgerloom.llm.tokens import encode_texts
+from ledgerloom.plans.store import remove_own_folder
 from ledgerloom.session import checkpoint_dir
 
 
@@ -61,9 +62,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The result of the last stage. Those of the others are deleted once the next one is written."""
     folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, source_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            remove_own_folder(spark, f"{folder}/{number - 1}")
     return docs
