@@ -534,12 +534,14 @@ def txn_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def txn_stream_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streaming distinct-transaction counts per hour of transaction time."""
-    from ledgerloom.streaming.ingest import read_hourly_counts, start_hourly_counts
+    from ledgerloom.streaming.ingest import close_open_hours, read_hourly_counts, start_hourly_counts
     landing = _landed(spark, source_dir)
     work = _out(spark, source_dir, "stream_hourly")
     query = start_hourly_counts(spark, landing, f"{work}/counts", f"{work}/_checkpoint",
                                 max_files=STREAM_FILES_PER_BATCH)
     query.awaitTermination()
+    # The feed is a closed table: once all of it has streamed, no hour can change any more.
+    close_open_hours(spark, f"{work}/counts")
     return read_hourly_counts(spark, f"{work}/counts")
 
 

@@ -15,11 +15,12 @@ DAY_SECONDS = 24 * 60 * 60
 def common_purchase_points(fact: DataFrame, misuses: DataFrame, days: int = 30, min_cards: int = 2) -> DataFrame:
     """Terminals that several cards used in the ``days`` before their first misuse.
 
-    ``misuses`` holds ``card_no`` and ``txn_ts`` of suspicious transactions.
+    ``misuses`` holds ``card_no`` and ``txn_ts`` of suspicious transactions. The
+    first misuse itself does not count.
     """
     first = misuses.groupBy("card_no").agg(F.min("txn_ts").alias("misused_at"))
     since = F.col("misused_at") - F.expr(f"INTERVAL {days} DAY")
-    exposed = (fact.join(first, "card_no").filter(F.col("txn_ts").between(since, F.col("misused_at")))
+    exposed = (fact.join(first, "card_no").filter((F.col("txn_ts") >= since) & (F.col("txn_ts") < F.col("misused_at")))
                .groupBy("terminal_id").agg(F.countDistinct("card_no").alias("n_misused"))
                .filter(F.col("n_misused") >= min_cards))
     users = fact.groupBy("terminal_id").agg(F.countDistinct("card_no").alias("n_cards"))

@@ -38,7 +38,7 @@ FROM rub GROUP BY 1, 2"""
 COMMON_PURCHASE_POINTS_SQL = "WITH " + WAREHOUSE_CTE + r""",
 misuse AS (SELECT card_no, min(txn_ts) AS misused_at FROM (
   SELECT card_no, txn_ts FROM city_hop UNION ALL SELECT card_no, txn_ts FROM amount_probe) GROUP BY 1)
-SELECT terminal_id, count(DISTINCT f.card_no) FILTER (txn_ts >= misused_at - INTERVAL 30 DAY AND txn_ts <= misused_at) AS n_misused,
+SELECT terminal_id, count(DISTINCT f.card_no) FILTER (txn_ts >= misused_at - INTERVAL 30 DAY AND txn_ts < misused_at) AS n_misused,
        count(DISTINCT f.card_no) AS n_cards, n_misused / n_cards AS misused_share
 FROM fact f LEFT JOIN misuse m ON m.card_no = f.card_no GROUP BY 1 HAVING n_misused >= 2"""
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,7 +31,8 @@ def read_landing_stream(spark: SparkSession, landing_path: str, max_files: int |
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landing_path)
+    # Rows without an id only hold the place of files that were landed again.
+    return reader.parquet(landing_path).filter("txn_id IS NOT NULL")
 
 
 def _start(df: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -66,43 +67,62 @@ def start_hourly_counts(spark: SparkSession, landing_path: str, counts_path: str
     its own ``batch_id`` partition of ``<counts>/pairs``, and their number per
     hour in ``<counts>/delta``; a replay overwrites both. The hour's running
     total is the sum over batches. Lines come up to 25 days late, so an hour is
-    complete once all load days up to then have arrived; its total is then
-    appended once to ``<counts>/final``.
+    complete once all files landed for load days up to then have been read; its
+    total is then appended once to ``<counts>/final``. ``close_open_hours`` does
+    that for the others when no more files will come.
     """
     lines = read_landing_stream(spark, landing_path, max_files)
+    pairs_path, files_path = f"{counts_path}/pairs", f"{counts_path}/files"
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        pairs_path, days_path, final_path = (f"{counts_path}/{name}" for name in ("pairs", "days", "final"))
         pairs = (batch.filter(F.col("txn_ts").isNotNull())
-                 .select("txn_id", hour_start("txn_ts").alias("hour_start")).distinct())
+                 .select("txn_id", hour_start("txn_ts").alias("hour_start")).distinct()
+                 .withColumn("day", F.to_date("hour_start")))
         if store.path_exists(session, pairs_path):
-            known = (session.read.schema("txn_id bigint, hour_start timestamp_ntz, batch_id bigint")
-                     .parquet(pairs_path).filter(F.col("batch_id") != batch_id))
+            # At most one entry per calendar day; only these days of earlier batches are read.
+            days = [r.day for r in pairs.select("day").distinct().collect()]
+            known = (session.read.schema("txn_id bigint, hour_start timestamp_ntz, batch_id bigint, day date")
+                     .parquet(pairs_path).filter((F.col("batch_id") != batch_id) & F.col("day").isin(days)))
             pairs = pairs.join(known, ["txn_id", "hour_start"], "left_anti")
-        pairs.write.mode("overwrite").parquet(f"{pairs_path}/batch_id={batch_id}")
-        (session.read.parquet(f"{pairs_path}/batch_id={batch_id}")
+        pairs.write.mode("overwrite").partitionBy("day").parquet(f"{pairs_path}/batch_id={batch_id}")
+        (session.read.schema("txn_id bigint, hour_start timestamp_ntz, day date").parquet(f"{pairs_path}/batch_id={batch_id}")
          .groupBy("hour_start").agg(F.count(F.lit(1)).alias("n_txn"))
          .write.mode("overwrite").parquet(f"{counts_path}/delta/batch_id={batch_id}"))
-        batch.select("load_date").distinct().write.mode("overwrite").parquet(f"{days_path}/batch_id={batch_id}")
-        # One row per calendar day: the last day before the first gap.
-        days = {r.load_date for r in session.read.schema("load_date date").parquet(days_path).distinct().collect()} - {None}
-        if not days:
-            return
-        last = min(days)
-        while last + timedelta(days=1) in days:
-            last += timedelta(days=1)
-        closed = read_hourly_counts(session, counts_path).filter(
-            F.col("hour_start") < F.lit(last - timedelta(days=LATE_DAYS)).cast("timestamp_ntz"))
-        if store.path_exists(session, final_path):
-            done = (session.read.schema("hour_start timestamp_ntz, n_txn bigint, batch_id bigint")
-                    .parquet(final_path).filter(F.col("batch_id") != batch_id).select("hour_start"))
-            closed = closed.join(done, "hour_start", "left_anti")
-        closed.write.mode("overwrite").parquet(f"{final_path}/batch_id={batch_id}")
+        batch.select("load_date", "source_file").distinct().write.mode("overwrite").parquet(f"{files_path}/batch_id={batch_id}")
+        read = session.read.schema("load_date date, source_file string").parquet(files_path)
+        landed = (session.read.schema(LANDING_SCHEMA).parquet(landing_path).filter("txn_id IS NOT NULL")
+                  .select("load_date", "source_file").distinct())
+        # All load days before the first file that is still to come have been read in full.
+        reached = (landed.join(read, ["load_date", "source_file"], "left_anti").agg(F.min("load_date")).first()[0]
+                   or read.agg(F.max("load_date")).first()[0])
+        if reached is not None:
+            complete = F.col("hour_start") < F.lit(reached - timedelta(days=LATE_DAYS)).cast("timestamp_ntz")
+            _close_hours(session, counts_path, complete, batch_id)
 
     return _start(lines, write_counts, checkpoint, available_now)
 
 
+# The partition of the hours closed at the end; batches have numbers from 0.
+_AT_THE_END = -1
+
+
+def _close_hours(spark: SparkSession, counts_path: str, complete: Column, batch_id: int) -> None:
+    """Write the hours that are complete and that no other batch has closed."""
+    final_path = f"{counts_path}/final"
+    closed = read_hourly_counts(spark, counts_path).filter(complete)
+    if store.path_exists(spark, final_path):
+        done = (spark.read.schema("hour_start timestamp_ntz, n_txn bigint, batch_id bigint")
+                .parquet(final_path).filter(F.col("batch_id") != batch_id).select("hour_start"))
+        closed = closed.join(done, "hour_start", "left_anti")
+    closed.write.mode("overwrite").parquet(f"{final_path}/batch_id={batch_id}")
+
+
+def close_open_hours(spark: SparkSession, counts_path: str) -> None:
+    """Close every hour still open. Call it when the last file has been streamed and no more will come."""
+    _close_hours(spark, counts_path, F.lit(True), _AT_THE_END)
+
+
 def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """Running totals per hour: the sum of every batch's increments."""
     return (spark.read.schema("hour_start timestamp_ntz, n_txn bigint, batch_id bigint")

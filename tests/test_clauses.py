@@ -6,13 +6,15 @@ import datetime
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.functions import payload
 from ledgerloom.operators.lookup import skewed_lookup
+from ledgerloom.plans.monitoring import common_purchase_points
 from ledgerloom.plans.orders import export_csv, read_csv
 from ledgerloom.sources.files import REPORT_SCHEMA, export_report_csv, read_report_csv
-from ledgerloom.streaming.ingest import read_hourly_counts, start_hourly_counts
-from ledgerloom.streaming.landing import land_lines
+from ledgerloom.streaming.ingest import close_open_hours, read_final_hourly_counts, read_hourly_counts, start_hourly_counts
+from ledgerloom.streaming.landing import land_lines, read_landing
 
 from conftest import data_dir
 
@@ -62,3 +64,34 @@ def test_lookup_with_a_hot_key(spark):
     table = spark.createDataFrame([("hot", 3000, 1), ("cold", 1, 2)], "k string, n long, v int")
     counts = {(r.k, r.v): r["count"] for r in skewed_lookup(rows, table, ["k"]).groupBy("k", "v").count().collect()}
     assert counts == {("hot", 1): 3000, ("cold", 2): 1, ("none", None): 1, (None, None): 1}
+
+
+def test_file_landed_again_on_a_later_day(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "landed_again")
+    raw = spark.read.parquet(os.path.join(data_dir("sf0.001"), "card_txn.parquet"))
+    land_lines(raw, path)
+    name, count = raw.groupBy("source_file").count().orderBy("source_file").first()
+    land_lines(raw.filter(F.col("source_file") == name).withColumn("ingest_ts", F.expr("ingest_ts + INTERVAL 1 DAY")), path)
+    landed = read_landing(spark, path)
+    assert landed.filter(F.col("source_file") == name).count() == count
+    assert landed.count() == raw.count()
+
+
+def test_first_misuse_does_not_expose_its_own_terminal(spark):
+    def at(day):
+        return datetime.datetime(2026, 11, day)
+    uses = [(card, terminal, at(day)) for card in ("1", "2") for terminal, day in (("before", 5), ("misuse", 9), ("after", 10))]
+    fact = spark.createDataFrame(uses, "card_no string, terminal_id string, txn_ts timestamp_ntz")
+    found = common_purchase_points(fact, fact.filter("terminal_id = 'misuse'").select("card_no", "txn_ts")).collect()
+    assert [tuple(r) for r in found] == [("before", 2, 2, 1.0)]
+
+
+def test_all_hours_close_at_the_end_only(spark, scratch_dir):
+    landing, counts, state = (os.path.join(scratch_dir, f"close_{n}") for n in ("landing", "counts", "state"))
+    land_lines(spark.read.parquet(os.path.join(data_dir("sf0.001"), "card_txn.parquet")), landing)
+    start_hourly_counts(spark, landing, counts, state).awaitTermination()
+    hours, before = read_hourly_counts(spark, counts), read_final_hourly_counts(spark, counts).count()
+    assert 0 < before < hours.count()
+    close_open_hours(spark, counts)
+    close_open_hours(spark, counts)
+    assert sorted(read_final_hourly_counts(spark, counts).collect()) == sorted(hours.collect())
