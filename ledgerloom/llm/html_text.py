@@ -8,6 +8,7 @@ the cells of tables.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -33,6 +34,9 @@ IMPLIED_ENDS = {
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"})),
     "body": ({"head"}, set()),
 }
+# Wider columns are not aligned, and deeper lists not indented further.
+WIDEST_COLUMN = 60
+DEEPEST_LIST = 8
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -52,20 +56,29 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", True)
         self._open = [self.root]
+        # Where open elements of each tag stand, so that none is searched for.
+        self._at: defaultdict[str, list[int]] = defaultdict(list)
+
+    def _innermost(self, tags: set[str]) -> int:
+        """Place of the innermost open element with one of the tags, 0 if there is none."""
+        return max((self._at[tag][-1] for tag in tags if self._at[tag]), default=0)
+
+    def _end_from(self, place: int) -> None:
+        for element in self._open[place:]:
+            self._at[element.tag].pop()
+        del self._open[place:]
 
     def _end(self, tags: set[str], limits: set[str]) -> bool:
         """End the innermost open element with one of the tags, unless a limit is open inside it."""
-        for k in range(len(self._open) - 1, 0, -1):
-            if self._open[k].tag in limits:
-                return False
-            if self._open[k].tag in tags:
-                del self._open[k:]
-                return True
-        return False
+        place = self._innermost(tags)
+        if place <= self._innermost(limits):
+            return False
+        self._end_from(place)
+        return True
 
     def _end_head(self) -> None:
         if self._open[-1].tag == "head":
-            self._open.pop()
+            self._end_from(len(self._open) - 1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
@@ -82,13 +95,14 @@ class TreeBuilder(HTMLParser):
         element = Element(tag, shown, int(start) if re.fullmatch(r"\d{1,9}", start, re.ASCII) else 1)
         self._open[-1].children.append(element)
         if tag not in VOID:
+            self._at[tag].append(len(self._open))
             self._open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         # Only drawings and formulas, and what they hold, can be closed this way.
-        if tag not in VOID and any(e.tag in FOREIGN for e in self._open):
-            self._open.pop()
+        if tag not in VOID and self._innermost(FOREIGN):
+            self._end_from(len(self._open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         self._end({tag}, set() if tag == "table" else {"table"})
@@ -137,17 +151,23 @@ class Lines:
 
 
 def _aligned(rows: list[list[str]]) -> str:
-    """Cells in columns of equal width; a cell of several lines keeps them."""
-    cells = [[cell.split("\n") for cell in row] for row in rows if row]
+    """Cells in columns of equal width.
+
+    Columns with a wide cell are not padded, and a row with a cell of several
+    lines has its cells one below the other: the text grows with the page only.
+    """
     widths: dict[int, int] = {}
-    for row in cells:
-        for k, cell in enumerate(row[:-1]):
-            widths[k] = max(widths.get(k, 0), *map(len, cell))
+    for row in rows:
+        if not any("\n" in cell for cell in row):
+            for k, cell in enumerate(row[:-1]):
+                widths[k] = max(widths.get(k, 0), len(cell))
     lines = []
-    for row in cells:
-        for n in range(max(map(len, row))):
-            lines.append("  ".join((cell[n] if n < len(cell) else "").ljust(widths.get(k, 0) if k < len(row) - 1 else 0)
-                                   for k, cell in enumerate(row)).rstrip())
+    for row in filter(None, rows):
+        if any("\n" in cell for cell in row):
+            lines += [cell for cell in row if cell]
+            continue
+        padded = [cell.ljust(widths[k]) if widths[k] <= WIDEST_COLUMN else cell for k, cell in enumerate(row[:-1])]
+        lines.append("  ".join([*padded, row[-1]]).rstrip())
     return "\n".join(lines)
 
 
@@ -178,7 +198,7 @@ def render(root: Element) -> str:
                 mark = "- "
                 if lists and lists[-1] is not None:
                     mark, lists[-1] = f"{lists[-1]}. ", lists[-1] + 1
-                outputs[-1].text("  " * (len(lists) - 1) + mark, True)
+                outputs[-1].text("  " * min(len(lists) - 1, DEEPEST_LIST) + mark, True)
             elif tag == "table":
                 tables.append([])
             elif tag == "tr" and tables:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import time
 
 import numpy as np
 import pytest
@@ -96,3 +97,17 @@ def test_few_links_among_many_vectors_are_measured(spark, monkeypatch):
     monkeypatch.setattr(vector_dups, "MAX_ROUNDS", 2)
     with pytest.raises(RuntimeError, match="only 100.00% of the links"):
         near_duplicate_vectors(vectors, min_recall=1.01)
+
+
+@pytest.mark.parametrize("page", [
+    "<table><tr><td>" + "x" * 60_000 + "<td>y" + "<tr><td>a<td>b" * 2000 + "</table>",
+    "<ul><li>a" * 3000,
+    "<table><tr>" + "<td>a" * 2000 + "<td>" + "b<br>" * 2000,
+    "<p>a" + "<b>c" * 4000 + "</i>" * 20_000,
+    "<i><table><tr><td>" + "<b>c" * 4000 + "</i>" * 20_000,
+])
+def test_text_and_time_grow_with_the_page(page):
+    start = time.process_time()
+    text = visible_text(page)
+    assert time.process_time() - start < 2
+    assert len(text) < 20 * len(page)
