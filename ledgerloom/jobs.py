@@ -231,15 +231,13 @@ def _located(f: Feeds) -> DataFrame:
 
 def fraud_expired_passport(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions made while the holder's passport in force had already expired."""
-    f = Feeds(spark, source_dir)
-    return fraud_plan.expired_passport(f.fact, f.card_dim, f.holder_history)
+    return fraud_plan.expired_passport(Feeds(spark, source_dir).in_force)
 
 
 def fraud_blacklisted_passport(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions whose holder's passport in force was blacklisted by the transaction date."""
     f = Feeds(spark, source_dir)
-    return fraud_plan.blacklisted_passport(f.fact, f.card_dim, f.holder_history,
-                                           f.raw("passport_blacklist"))
+    return fraud_plan.blacklisted_passport(f.in_force, f.raw("passport_blacklist"))
 
 
 def fraud_expired_account(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -265,14 +263,12 @@ def card_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _fraud_report(f: Feeds) -> DataFrame:
     events = {
-        "expired_passport": fraud_plan.expired_passport(f.fact, f.card_dim, f.holder_history),
-        "blacklisted_passport": fraud_plan.blacklisted_passport(
-            f.fact, f.card_dim, f.holder_history, f.raw("passport_blacklist")),
         "expired_account": fraud_plan.expired_account(f.fact, f.card_dim),
         "city_hop": fraud_plan.city_hop(_located(f)),
         "amount_probe": fraud_plan.amount_probe(f.fact),
     }
-    return fraud_plan.fraud_report(events, f.card_dim, f.holders)
+    passports = fraud_plan.passport_events(f.in_force, f.raw("passport_blacklist"))
+    return fraud_plan.fraud_report(passports, events, f.card_dim, f.holders)
 
 
 def fraud_report(spark: SparkSession, source_dir: str) -> DataFrame:

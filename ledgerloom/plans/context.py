@@ -61,6 +61,12 @@ class Feeds:
         from ledgerloom.plans.cards import card_dimension
         return card_dimension(self.raw("cards"), self.raw("accounts"), self.holders)
 
+    @cached_property
+    def in_force(self) -> DataFrame:
+        """Fact rows with the version of their holder in force."""
+        from ledgerloom.plans.fraud import holder_version_in_force
+        return holder_version_in_force(self.fact, self.card_dim, self.holder_history)
+
     @cached_property
     def terminal_versions(self) -> DataFrame:
         from ledgerloom.plans.terminals import terminal_history

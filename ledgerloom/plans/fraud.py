@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import clean as C
@@ -13,20 +13,36 @@ PROBE_WINDOW_US = 20 * 60 * 1_000_000
 
 
 def holder_version_in_force(fact: DataFrame, card_dim: DataFrame, history: DataFrame) -> DataFrame:
-    """Fact rows with the holder version valid at ``txn_ts`` (rows without one are dropped)."""
+    """Fact rows with the holder version valid at ``txn_ts`` (rows without one are dropped).
+
+    Validity periods are cut into months, and rows meet versions by holder and
+    month. So a transaction is not held against the whole history of its holder.
+    """
     cards = card_dim.select("card_no", "holder_id").filter(F.col("holder_id").isNotNull())
-    v = history.select(F.col("holder_id").alias("v_holder_id"), "passport_no", "passport_valid_to",
-                       "valid_from", "valid_to")
-    with_holder = fact.select("txn_id", "txn_ts", "txn_date", "card_no").join(cards, "card_no")
-    cond = ((with_holder.holder_id == v.v_holder_id) & (v.valid_from <= with_holder.txn_ts)
-            & (v.valid_to.isNull() | (with_holder.txn_ts < v.valid_to)))
-    return with_holder.join(v, cond).drop("v_holder_id")
-
-
-def expired_passport(fact: DataFrame, card_dim: DataFrame, history: DataFrame) -> DataFrame:
-    """Transactions made while the holder's passport in force had already expired."""
-    return (holder_version_in_force(fact, card_dim, history)
-            .filter(F.col("passport_valid_to") < F.col("txn_date"))
+    first, last = (fact.agg(f("txn_date")).scalar() for f in (F.min, F.max))
+    start = F.trunc(F.greatest(F.to_date("valid_from"), first), "month")
+    end = F.least(F.coalesce(F.to_date("valid_to"), last), last)
+    versions = (history.filter(start <= end)
+                .select("holder_id", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).alias("month"),
+                        "passport_no", "passport_valid_to", "valid_from", "valid_to"))
+    with_holder = (fact.select("txn_id", "txn_ts", "txn_date", "card_no", F.trunc("txn_date", "month").alias("month"))
+                   .join(cards, "card_no"))
+    return (with_holder.join(versions, ["holder_id", "month"])
+            .filter((F.col("valid_from") <= F.col("txn_ts"))
+                    & (F.col("valid_to").isNull() | (F.col("txn_ts") < F.col("valid_to"))))
+            .drop("month"))
+
+
+def _expired() -> Column:
+    return F.col("passport_valid_to") < F.col("txn_date")
+
+
+def expired_passport(in_force: DataFrame) -> DataFrame:
+    """Transactions made while the holder's passport in force had already expired.
+
+    ``in_force`` has fact rows with their ``holder_version_in_force``.
+    """
+    return (in_force.filter(_expired())
             .select("txn_id", "txn_ts", "card_no", "holder_id", "passport_no", "passport_valid_to"))
 
 
@@ -36,15 +52,21 @@ def listed_passports(blacklist: DataFrame) -> DataFrame:
             .groupBy("passport_no").agg(F.min("entry_date").alias("listed_date")))
 
 
-def blacklisted_passport(fact: DataFrame, card_dim: DataFrame, history: DataFrame,
-                         blacklist: DataFrame) -> DataFrame:
+def blacklisted_passport(in_force: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Transactions whose holder's passport in force was blacklisted by the transaction date."""
-    return (holder_version_in_force(fact, card_dim, history)
-            .join(listed_passports(blacklist), "passport_no")
+    return (in_force.join(listed_passports(blacklist), "passport_no")
             .filter(F.col("listed_date") <= F.col("txn_date"))
             .select("txn_id", "txn_ts", "card_no", "holder_id", "passport_no", "listed_date"))
 
 
+def passport_events(in_force: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Hits of both passport rules from one lookup of the holders: ``event_type`` and the transaction."""
+    listed = F.col("listed_date") <= F.col("txn_date")
+    hits = F.array(F.when(_expired(), F.lit("expired_passport")), F.when(listed, F.lit("blacklisted_passport")))
+    return (in_force.join(listed_passports(blacklist), "passport_no", "left")
+            .select("txn_id", F.explode(F.array_compact(hits)).alias("event_type"), "txn_ts", "card_no"))
+
+
 def expired_account(fact: DataFrame, card_dim: DataFrame) -> DataFrame:
     """Transactions on a card whose account had already ended."""
     cards = card_dim.select("card_no", "account_no", "account_valid_to")
@@ -137,12 +159,14 @@ def card_velocity(fact: DataFrame, max_in_window: int = 5) -> DataFrame:
             .select("txn_id", "txn_ts", "card_no", "n_recent"))
 
 
-def fraud_report(events: dict[str, DataFrame], card_dim: DataFrame, holders: DataFrame) -> DataFrame:
-    """All rule hits, one row per (transaction, rule), with the holder and their current name."""
-    hits = None
+def fraud_report(passports: DataFrame, events: dict[str, DataFrame], card_dim: DataFrame, holders: DataFrame) -> DataFrame:
+    """All rule hits, one row per (transaction, rule), with the holder and their current name.
+
+    ``passports`` has the ``passport_events``, ``events`` the hits of the other rules by name.
+    """
+    hits = passports
     for event_type, df in events.items():
-        part = df.select("txn_id", F.lit(event_type).alias("event_type"), "txn_ts", "card_no")
-        hits = part if hits is None else hits.unionByName(part)
+        hits = hits.unionByName(df.select("txn_id", F.lit(event_type).alias("event_type"), "txn_ts", "card_no"))
     names = holders.select("holder_id", F.concat_ws(" ", "last_name", "first_name", "middle_name")
                            .alias("full_name"))
     return (hits.join(card_dim.select("card_no", "holder_id"), "card_no", "left")
