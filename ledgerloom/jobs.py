@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import cards as cards_plan
+from ledgerloom.plans import events as events_plan
 from ledgerloom.plans import fraud as fraud_plan
+from ledgerloom.plans import funds
 from ledgerloom.plans import holders as holders_plan
 from ledgerloom.plans import marts
 from ledgerloom.plans import monitoring
@@ -431,6 +433,30 @@ def category_share_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.category_share_shift(marts.category_spend_monthly(Feeds(spark, source_dir).enriched_rub))
 
 
+def overlapping_card_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two cards of one holder in use at the same time in different cities."""
+    f = Feeds(spark, source_dir)
+    # Read several times below.
+    sessions = marts.card_sessions(f.fact).checkpoint()
+    return monitoring.overlapping_card_use(sessions, _located(f), f.card_dim)
+
+
+def deposit_spend_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which deposit paid for which spending of an account, oldest money first."""
+    f = Feeds(spark, source_dir)
+    return funds.deposit_spend_matching(f.fact_rub, f.card_dim)
+
+
+def holder_typo_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current holders with the same birth date whose full names are one letter apart."""
+    return holders_plan.typo_matches(Feeds(spark, source_dir).holders)
+
+
+def event_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users who purchase after a view with no error in between."""
+    return events_plan.purchases_after_view(Feeds(spark, source_dir).raw("events"))
+
+
 # --- order / customer ETL --------------------------------------------------------------
 
 def extract_parquet(spark: SparkSession, source_dir: str) -> DataFrame:

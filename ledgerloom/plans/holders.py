@@ -160,3 +160,28 @@ def shared_contact_groups(history: DataFrame) -> DataFrame:
             .filter(F.col("group_size") >= 2)
             .select(F.col("node").alias("holder_id"), F.col("component").alias("group_id"),
                     "group_size"))
+
+
+def typo_matches(holders: DataFrame) -> DataFrame:
+    """Pairs of holders with the same birth date whose full names differ by one letter.
+
+    Names one letter apart agree once a letter is left out of one or both. So each
+    distinct name is indexed under itself and under every shorter form, and only
+    names that meet there are compared.
+    """
+    name = F.concat_ws(" ", "last_name", "first_name", "middle_name")
+    named = (holders.select("holder_id", "birth_date", name.alias("name"), C.case_fold(C.nfc(name)).alias("folded"))
+             .filter("birth_date IS NOT NULL AND folded <> ''"))
+    shorter = F.transform(F.sequence(F.lit(1), F.length("folded")),
+                          lambda k: F.concat(F.substring("folded", F.lit(1), k - 1), F.substring("folded", k + 1, F.length("folded"))))
+    forms = (named.select("birth_date", "folded").distinct()
+             .select("birth_date", "folded", F.explode(F.array_distinct(F.concat(F.array("folded"), shorter))).alias("form")))
+    pairs = (forms.join(forms.withColumnRenamed("folded", "other"), ["birth_date", "form"])
+             .filter((F.col("folded") < F.col("other")) & (F.levenshtein("folded", "other") == 1))
+             .select("birth_date", "folded", "other").distinct())
+    one, two = (named.select("birth_date", F.col("folded").alias(key), F.struct("holder_id", "name").alias(side))
+                for key, side in (("folded", "one"), ("other", "two")))
+    met = pairs.join(one, ["birth_date", "folded"]).join(two, ["birth_date", "other"])
+    a, b = F.least("one", "two"), F.greatest("one", "two")
+    return met.select(a["holder_id"].alias("holder_a"), b["holder_id"].alias("holder_b"), "birth_date",
+                      a["name"].alias("name_a"), b["name"].alias("name_b"))

@@ -86,3 +86,31 @@ def category_share_shift(category_spend: DataFrame) -> DataFrame:
     share, prev = (F.coalesce(c, F.lit(0.0)) for c in ("share", "prev_share"))
     return (shares.join(before, ["month", "category"], "full").join(months, "month", "left_semi")
             .select("month", "category", prev.alias("prev_share"), share.alias("share"), (share - prev).alias("share_change")))
+
+
+def overlapping_card_use(sessions: DataFrame, located: DataFrame, card_dim: DataFrame, minutes: int = 30) -> DataFrame:
+    """Sessions of two cards of one holder that overlap in time and have no city in common.
+
+    A card counts as in use until ``minutes`` after a session's end. Sessions are
+    dealt out by the hours they touch. Transactions find their session there, and
+    two sessions meet in the hour in which their overlap begins, so that each pair
+    comes once and a busy holder is spread over many tasks.
+    """
+    until = F.col("session_end") + F.expr(f"INTERVAL {minutes} MINUTE")
+    hours = F.sequence(F.date_trunc("hour", "session_start").cast("timestamp_ntz"),
+                       F.date_trunc("hour", until).cast("timestamp_ntz"), F.expr("INTERVAL 1 HOUR"))
+    by_hour = sessions.select("card_no", "session_start", "session_end", until.alias("until"), F.explode(hours).alias("hour"))
+    places = (located.filter("city IS NOT NULL AND txn_ts IS NOT NULL")
+              .select("card_no", "txn_ts", "city", F.date_trunc("hour", "txn_ts").cast("timestamp_ntz").alias("hour")))
+    cities = (places.join(by_hour, ["card_no", "hour"]).filter(F.col("txn_ts").between(F.col("session_start"), F.col("session_end")))
+              .groupBy("card_no", "session_start").agg(F.array_sort(F.collect_set("city")).alias("cities")))
+    used = (by_hour.join(cities, ["card_no", "session_start"])
+            .join(card_dim.filter("holder_id IS NOT NULL").select("card_no", "holder_id"), "card_no"))
+    a, b = (used.select("holder_id", "hour", F.col("card_no").alias(f"card_{k}"), F.col("session_start").alias(f"start_{k}"),
+                        F.col("until").alias(f"until_{k}"), F.col("cities").alias(f"cities_{k}")) for k in "ab")
+    start, end = F.greatest("start_a", "start_b"), F.least("until_a", "until_b")
+    return (a.join(b, ["holder_id", "hour"]).filter(F.col("card_a") < F.col("card_b"))
+            .filter((start <= end) & (F.date_trunc("hour", start).cast("timestamp_ntz") == F.col("hour"))
+                    & ~F.arrays_overlap("cities_a", "cities_b"))
+            .select("holder_id", "card_a", "start_a", "cities_a", "card_b", "start_b", "cities_b",
+                    start.alias("overlap_start"), end.alias("overlap_end")))

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for statements, settlement and monitoring."""
 
 from ledgerloom.plans.dimensions_sql import HOLDER_CHANGES_CTE
-from ledgerloom.plans.reports_sql import CATEGORY_SPEND_MONTHLY_SQL, WAREHOUSE_CTE
+from ledgerloom.plans.reports_sql import CARD_SESSIONS_QUERY, CATEGORY_SPEND_MONTHLY_SQL, WAREHOUSE_CTE
 
 ACCOUNT_STATEMENTS_SQL = "WITH " + WAREHOUSE_CTE + r""",
 moves AS (
@@ -75,3 +75,15 @@ SELECT g.month, g.category, coalesce(p.spend_rub::DOUBLE / prev_total::DOUBLE, 0
        coalesce(s.spend_rub::DOUBLE / total::DOUBLE, 0) - coalesce(p.spend_rub::DOUBLE / prev_total::DOUBLE, 0) AS share_change
 FROM grid g LEFT JOIN spend s ON s.month = g.month AND s.category = g.category
 LEFT JOIN spend p ON p.month = g.prev_month AND p.category = g.category"""
+
+OVERLAPPING_CARD_USE_SQL = "WITH " + WAREHOUSE_CTE + ", sessions AS (" + CARD_SESSIONS_QUERY + r"""),
+used AS (
+  SELECT holder_id, s.card_no, session_start, session_end + INTERVAL 30 MINUTE AS until, list_sort(list(DISTINCT city)) AS cities
+  FROM sessions s JOIN card_dim c ON c.card_no = s.card_no
+  JOIN located l ON l.card_no = s.card_no AND l.txn_ts BETWEEN session_start AND session_end
+  WHERE holder_id IS NOT NULL AND city IS NOT NULL GROUP BY ALL)
+SELECT a.holder_id, a.card_no AS card_a, a.session_start AS start_a, a.cities AS cities_a, b.card_no AS card_b,
+       b.session_start AS start_b, b.cities AS cities_b, greatest(a.session_start, b.session_start) AS overlap_start,
+       least(a.until, b.until) AS overlap_end
+FROM used a JOIN used b ON a.holder_id = b.holder_id AND a.card_no < b.card_no
+  AND a.session_start <= b.until AND b.session_start <= a.until AND NOT list_has_any(a.cities, b.cities)"""

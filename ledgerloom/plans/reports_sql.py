@@ -218,14 +218,16 @@ FROM (SELECT o.txn_id, o.card_no, o.amount_rub,
       WHERE o.oper_result = 'SUCCESS' AND o.amount_rub IS NOT NULL)
 WHERE card_stddev > 0 AND (CAST(amount_rub AS DOUBLE) - card_mean) / card_stddev > 3""")
 
-CARD_SESSIONS_SQL = _with("""
+CARD_SESSIONS_QUERY = """
 SELECT card_no, min(txn_ts) AS session_start, max(txn_ts) AS session_end, count(*) AS n_txn,
        count(DISTINCT terminal_id) AS n_terminals, count(*) FILTER (WHERE oper_result = 'REJECT') AS n_reject
 FROM (SELECT *, sum(CASE WHEN prev_ts IS NULL OR txn_ts - prev_ts > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
                   OVER (PARTITION BY card_no ORDER BY txn_ts, txn_id) AS session
       FROM (SELECT *, lag(txn_ts) OVER (PARTITION BY card_no ORDER BY txn_ts, txn_id) AS prev_ts
             FROM fact WHERE txn_ts IS NOT NULL))
-GROUP BY card_no, session""")
+GROUP BY card_no, session"""
+
+CARD_SESSIONS_SQL = _with(CARD_SESSIONS_QUERY)
 
 APPROX_DISTINCT_CARDS_EXACT_SQL = _with("""
 SELECT txn_date, CAST(count(DISTINCT card_no) AS DOUBLE) AS n_cards_est FROM fact GROUP BY txn_date""")

@@ -12,11 +12,13 @@ import pytest
 
 from ledgerloom import jobs
 from ledgerloom.plans import dimensions_sql as D
+from ledgerloom.plans import funds_sql as FU
 from ledgerloom.plans import monitoring_sql as M
 from ledgerloom.plans import orders_sql as O
 from ledgerloom.plans import quality_sql as Q
 from ledgerloom.plans import reports_sql as R
 from ledgerloom.plans import transactions_sql as T
+from ledgerloom.plans.events import PURCHASES_AFTER_VIEW_SQL
 from ledgerloom.streaming import ingest_sql as S
 from oracle import compare, duck_views
 
@@ -74,6 +76,9 @@ CASES = {
     "holder_contact_churn": M.HOLDER_CONTACT_CHURN_SQL,
     "terminal_activity_gaps": M.TERMINAL_ACTIVITY_GAPS_SQL,
     "category_share_shift": M.CATEGORY_SHARE_SHIFT_SQL,
+    "deposit_spend_matching": FU.DEPOSIT_SPEND_MATCHING_SQL,
+    "overlapping_card_use": M.OVERLAPPING_CARD_USE_SQL,
+    "event_patterns": PURCHASES_AFTER_VIEW_SQL,
     "data_quality_profile": Q.RAW_COLUMN_PROFILE_SQL,
     "extract_parquet": O.ORDERS_1998_SQL,
     "enrich_dimensions": O.ORDERS_ENRICHED_SQL,
