@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.plans import baskets
 from ledgerloom.plans import cards as cards_plan
 from ledgerloom.plans import events as events_plan
 from ledgerloom.plans import fraud as fraud_plan
@@ -94,6 +95,13 @@ def payload_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return txn.payload_key_profile(Feeds(spark, source_dir).raw("card_txn"))
 
 
+def txn_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state of each transaction as the warehouse knew it, written and read back."""
+    path = _out(spark, source_dir, "txn_version_history")
+    txn.version_history(Feeds(spark, source_dir).raw("card_txn")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def txn_landing_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land raw lines unchanged, partitioned by load date and file; relanding replaces a file."""
     from ledgerloom.streaming.landing import land_lines, read_landing
@@ -452,6 +460,11 @@ def holder_typo_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     return holders_plan.typo_matches(Feeds(spark, source_dir).holders)
 
 
+def frequent_category_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of merchant categories that many cards buy from within the same month."""
+    return baskets.frequent_category_sets(Feeds(spark, source_dir).enriched)
+
+
 def event_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users who purchase after a view with no error in between."""
     return events_plan.purchases_after_view(Feeds(spark, source_dir).raw("events"))

@@ -14,7 +14,7 @@ many versions never gathers its lines in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import clean as C
@@ -208,3 +208,21 @@ def payload_key_profile(raw: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("t") == "number", 1)).alias("n_number"),
                  F.count(F.when(F.col("t") == "object", 1)).alias("n_object"),
                  F.count(F.when(~F.col("t").isin("string", "number", "object"), 1)).alias("n_other")))
+
+
+def version_history(raw: DataFrame) -> DataFrame:
+    """Every state of each transaction as the warehouse knew it, from ``known_from`` to before ``known_to``.
+
+    A later line that changes nothing opens no new state, and an invalid one ends
+    the state without opening one. A transaction has few lines, so each is handled
+    in one window.
+    """
+    values = ("txn_ts", "txn_date", "card_no", "terminal_id", "oper_type", "oper_result", "amount", "currency", "mcc")
+    order = Window.partitionBy("txn_id").orderBy("ingest_ts")
+    state = F.when(F.col("is_valid"), F.struct(*values))
+    lines = (clean_lines(raw).dropDuplicates(["txn_id", "ingest_ts"])
+             .select("txn_id", F.col("ingest_ts").alias("known_from"), state.alias("state"), F.lag(state).over(order).alias("before")))
+    changes = lines.filter(~F.col("state").eqNullSafe(F.col("before")))
+    known_to = F.lead("known_from").over(Window.partitionBy("txn_id").orderBy("known_from"))
+    return (changes.withColumn("known_to", known_to).filter("state IS NOT NULL")
+            .select("txn_id", "known_from", "known_to", "state.*"))

@@ -148,3 +148,15 @@ SELECT txn_id, txn_ts, ingest_ts, source_file, card_no, terminal_id, oper_type,
        amount, currency, payload, CAST(ingest_ts AS DATE) AS load_date
 FROM card_txn
 """
+
+TXN_VERSION_HISTORY_SQL = "WITH " + LINES_CTE + r""",
+states AS (
+  SELECT DISTINCT txn_id, ingest_ts, is_valid,
+         CASE WHEN is_valid THEN row(txn_ts, txn_date, card_no, terminal_id, oper_type, oper_result, amount, currency, mcc) END AS state,
+         txn_ts, txn_date, card_no, terminal_id, oper_type, oper_result, amount, currency, mcc FROM lines),
+changes AS (
+  SELECT * FROM (SELECT *, lag(state) OVER (PARTITION BY txn_id ORDER BY ingest_ts) AS before FROM states)
+  WHERE state IS DISTINCT FROM before),
+periods AS (SELECT *, lead(ingest_ts) OVER (PARTITION BY txn_id ORDER BY ingest_ts) AS known_to FROM changes)
+SELECT txn_id, ingest_ts AS known_from, known_to, txn_ts, txn_date, card_no, terminal_id, oper_type, oper_result, amount, currency, mcc
+FROM periods WHERE is_valid"""

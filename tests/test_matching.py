@@ -6,7 +6,9 @@ import datetime as dt
 import random
 from collections import defaultdict, deque
 from decimal import Decimal
+from itertools import combinations
 
+from ledgerloom.plans.baskets import frequent_category_sets
 from ledgerloom.plans.funds import deposit_spend_matching
 from ledgerloom.plans.holders import typo_matches
 from ledgerloom.plans.monitoring import overlapping_card_use
@@ -79,3 +81,26 @@ def test_overlap_over_an_hour_border_comes_once(spark):
     found = sorted(overlapping_card_use(sessions, located, cards).collect())
     assert [(r.card_a, r.card_b, r.cities_a, r.overlap_start, r.overlap_end) for r in found] == [
         ("1", "2", ["A", "B"], at(10, 55), at(11, 40)), ("1", "3", ["A", "B"], at(11, 40), at(11, 40))]
+
+
+def test_frequent_sets_equal_a_count_of_all_sets(spark):
+    pick = random.Random(4)
+    day = [dt.date(2026, 10, 5), dt.date(2026, 11, 7)]
+    rows = [(pick.choice(day), str(pick.randrange(60)), pick.choice("abcdef") if pick.random() < 0.9 else None,
+             "PAYMENT", pick.choice(["SUCCESS"] * 5 + ["REJECT"])) for _ in range(500)]
+    baskets = defaultdict(set)
+    for date, card, category, _, result in rows:
+        if category and result == "SUCCESS":
+            baskets[date.replace(day=1), card].add(category)
+    expected = {}
+    for month in {m for m, _ in baskets}:
+        here = [b for (m, _), b in baskets.items() if m == month]
+        for size in range(2, 7):
+            for chosen in combinations("abcdef", size):
+                n = sum(b.issuperset(chosen) for b in here)
+                if n * 100 >= 10 * len(here):
+                    expected[month, chosen] = (n, n / len(here))
+    table = spark.createDataFrame(rows, "txn_date date, card_no string, category string, oper_type string, oper_result string")
+    found = frequent_category_sets(table, 10).collect()
+    assert {(r.month, tuple(r.categories)): (r.n_cards, r.support) for r in found} == expected
+    assert len(found) == len(expected) > 20

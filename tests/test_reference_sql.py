@@ -78,6 +78,7 @@ CASES = {
     "category_share_shift": M.CATEGORY_SHARE_SHIFT_SQL,
     "deposit_spend_matching": FU.DEPOSIT_SPEND_MATCHING_SQL,
     "overlapping_card_use": M.OVERLAPPING_CARD_USE_SQL,
+    "txn_version_history": T.TXN_VERSION_HISTORY_SQL,
     "event_patterns": PURCHASES_AFTER_VIEW_SQL,
     "data_quality_profile": Q.RAW_COLUMN_PROFILE_SQL,
     "extract_parquet": O.ORDERS_1998_SQL,
