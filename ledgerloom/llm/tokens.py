@@ -32,8 +32,8 @@ _SPLIT = regex.compile(SPLIT_PATTERN)
 # A token is one character in the queries, so that a piece is a string of tokens.
 _FIRST = 0x10000
 # Pieces that a process remembers, bytes of text cut at once, and ids that a query decodes at once.
-_KNOWN_PIECES = 100_000
-_ENCODED_AT_ONCE = 1 << 20
+_KNOWN_PIECES = 300_000
+_ENCODED_AT_ONCE = 4 << 20
 _DECODED_AT_ONCE = 100_000
 
 _CONTRACT = """
