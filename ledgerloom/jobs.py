@@ -19,9 +19,12 @@ from ledgerloom.plans import events as events_plan
 from ledgerloom.plans import fraud as fraud_plan
 from ledgerloom.plans import funds
 from ledgerloom.plans import holders as holders_plan
+from ledgerloom.plans import levels
 from ledgerloom.plans import marts
 from ledgerloom.plans import monitoring
+from ledgerloom.plans import networks
 from ledgerloom.plans import orders as orders_plan
+from ledgerloom.plans import periods
 from ledgerloom.plans import quality
 from ledgerloom.plans import rates as rates_plan
 from ledgerloom.plans import settlement
@@ -134,6 +137,15 @@ def holder_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def holder_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored holder history with the personal data of deleted holders erased."""
+    path = _out(spark, source_dir, "holder_history_erased")
+    f = Feeds(spark, source_dir)
+    f.holder_history.write.mode("overwrite").parquet(path)
+    holders_plan.erase_deleted_holders(spark, path, f.holders)
+    return spark.read.parquet(path)
+
+
 def holder_masked_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Masked holder export written as CSV with a header, read back."""
     from ledgerloom.sources.files import export_csv_with_header, read_csv_with_header
@@ -398,6 +410,13 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.approx_amount_quantiles(Feeds(spark, source_dir).enriched_rub)
 
 
+def distinct_cards_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct cards of every period of days, from one stored summary per day."""
+    f, path = Feeds(spark, source_dir), _out(spark, source_dir, "daily_cards")
+    periods.refresh_summaries(spark, f.fact, f.fact_path, path)
+    return periods.cards_in_periods(periods.read_summaries(spark, path))
+
+
 # --- statements, settlement and monitoring ---------------------------------------------
 
 def account_statements(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -418,11 +437,16 @@ def terminal_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _misuses(f: Feeds) -> DataFrame:
+    """Card and time of transactions that look like another person's."""
+    misuses = [df.select("card_no", "txn_ts") for df in (fraud_plan.city_hop(_located(f)), fraud_plan.amount_probe(f.fact))]
+    return misuses[0].unionByName(misuses[1])
+
+
 def common_purchase_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Terminals where several cards were used shortly before their first misuse."""
     f = Feeds(spark, source_dir)
-    misuses = [df.select("card_no", "txn_ts") for df in (fraud_plan.city_hop(_located(f)), fraud_plan.amount_probe(f.fact))]
-    return monitoring.common_purchase_points(f.fact, misuses[0].unionByName(misuses[1]))
+    return monitoring.common_purchase_points(f.fact, _misuses(f))
 
 
 def holder_contact_churn(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -449,6 +473,22 @@ def overlapping_card_use(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.overlapping_card_use(sessions, _located(f), f.card_dim)
 
 
+def terminal_risk_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How closely each terminal's cards are connected with misused ones, directly or through other terminals."""
+    f = Feeds(spark, source_dir)
+    return networks.terminal_risk(f.fact, _misuses(f))
+
+
+def dense_card_rings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of cards and terminals used mostly with each other, a sign of collusion."""
+    return networks.dense_rings(Feeds(spark, source_dir).fact)
+
+
+def turnover_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a terminal's daily turnover moved to a new lasting level."""
+    return levels.turnover_change_points(marts.daily_terminal_turnover(Feeds(spark, source_dir).fact_rub))
+
+
 def deposit_spend_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which deposit paid for which spending of an account, oldest money first."""
     f = Feeds(spark, source_dir)

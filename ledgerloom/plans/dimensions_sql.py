@@ -110,6 +110,12 @@ HOLDER_CURRENT_SQL = "WITH " + HOLDER_CHANGES_CTE + " SELECT * FROM holders"
 
 HOLDER_HISTORY_SQL = "WITH " + HOLDER_CHANGES_CTE + " SELECT * FROM history"
 
+HOLDER_ERASURE_SQL = "WITH " + HOLDER_CHANGES_CTE + r"""
+SELECT h.*, false AS erased FROM history h WHERE holder_id IN (SELECT holder_id FROM holders)
+UNION ALL
+SELECT holder_id, version_no, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, valid_from, valid_to, is_current, true
+FROM history WHERE holder_id NOT IN (SELECT holder_id FROM holders)"""
+
 HOLDER_MASKED_SQL = "WITH " + HOLDER_CHANGES_CTE + r"""
 SELECT holder_id, CAST(year(birth_date) AS INTEGER) AS birth_year,
        left(passport_no, 4) || '******' AS passport_masked,

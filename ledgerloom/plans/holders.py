@@ -110,6 +110,23 @@ def holder_history(changes: DataFrame) -> DataFrame:
         F.col("_next").isNull().alias("is_current"))
 
 
+def erase_deleted_holders(spark, history_path: str, holders: DataFrame) -> None:
+    """Blank the personal data of holders missing in ``holders`` in every version of the stored history.
+
+    The table keeps its rows and gets a column ``erased``. Its files are replaced as a
+    whole, so that none with the erased data stays behind. Erasing again changes nothing.
+    """
+    from ledgerloom.plans.store import finish_swap, replace_rows
+    finish_swap(spark, history_path)
+    history = spark.read.parquet(history_path)
+    present = holders.select("holder_id", F.lit(True).alias("_present"))
+    keep = F.col("_present").isNotNull()
+    rows = history.join(present, "holder_id", "left").select(
+        *(F.when(keep, F.col(c)).alias(c) if c in ATTRIBUTES else c for c in history.columns if c != "erased"),
+        (~keep).alias("erased"))
+    replace_rows(spark, rows, history_path)
+
+
 def masked_holders(holders: DataFrame) -> DataFrame:
     """Current holders with personal data masked for analysts (names are not exported)."""
     return holders.select(

@@ -16,6 +16,8 @@ finishes that swap, so no row is lost.
 from __future__ import annotations
 
 import hashlib
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,14 +117,26 @@ def write_fact(lines: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "static").partitionBy("txn_date").parquet(path))
 
 
-def _feed_version(spark: SparkSession, feed_path: str) -> str:
-    """A digest of the names, sizes and modification times of the feed's files."""
-    fs, jpath = _fs(spark, feed_path)
+def _file_states(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """For each file its folder's name, and its own name, size and modification time."""
+    fs, jpath = _fs(spark, path)
     files, found = fs.listFiles(jpath, True), []
     while files.hasNext():
         status = files.next()
-        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+        found.append((status.getPath().getParent().getName(),
+                      f"{status.getPath()} {status.getLen()} {status.getModificationTime()}"))
+    return sorted(found)
+
+
+def _feed_version(spark: SparkSession, feed_path: str) -> str:
+    """A digest of the names, sizes and modification times of the feed's files."""
+    return hashlib.sha256("\n".join(sorted(state for _, state in _file_states(spark, feed_path))).encode()).hexdigest()
+
+
+def partition_versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """The same digest for each partition folder of a table, by the folder's name."""
+    return {name: hashlib.sha256("\n".join(state for _, state in files).encode()).hexdigest()
+            for name, files in groupby(_file_states(spark, path), key=itemgetter(0))}
 
 
 def load_fact(spark: SparkSession, lines: DataFrame, feed_path: str, path: str) -> None:
