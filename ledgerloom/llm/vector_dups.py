@@ -3,10 +3,10 @@
 Neighbour lists start from blocks of vectors that lie next to each other in
 the order of random hyperplanes. Each round then compares the neighbours of
 every vector with each other, since a neighbour's neighbour is likely to be one
-too, and keeps the best. A sample of vectors, compared with all others, tells
-the share of links that the graph covers. It grows until enough of its vectors
-have links, if need be to all vectors. Rounds go on, each with one more random
-order, until the share is high enough.
+too, and keeps the best. Slightly changed copies of a sample of vectors take part
+in the search, and the share of them that find their original tells how many links
+are found. Rounds go on, each with one more random order, until the share is high
+enough. The copies have no part in the result.
 
 A list holds only a few neighbours, but links do not depend on it: vectors that
 links connect inside a compared block stay connected, whether or not they are
@@ -21,10 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.scratch import bounded_broadcast, saved
+from ledgerloom.llm.scratch import saved
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.lookup import skewed_lookup
 
@@ -34,10 +34,10 @@ BLOCK = 256
 HYPERPLANES = 48
 MEMBERS = 64
 MAX_ROUNDS = 30
-# Vectors with links that a sample needs, and how many vectors are compared with all others at a time.
-AUDITED_LINKED = 100
-AUDITED, MOST_AUDITED = 200, 10_000
-GROUP_BLOCK = 1024
+# Vectors whose changed copies measure the recall.
+AUDITED = 1000
+# Vectors of a group compared with each other in one step, and rows of cosines held at once.
+GROUP_BLOCK, STRIP = 4096, 512
 
 # A pair without cosine is of one group, connected by links of other vectors.
 _PAIRS = "a long, b long, cosine double"
@@ -97,10 +97,11 @@ def _chains(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[:-1][same], order[1:][same]
 
 
-def _nearest(table: pa.Table, most: int, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _nearest(table: pa.Table, most: int, min_cosine: float, first_copy: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each distinct vector of a block its nearest others, if nearer than ``worst``.
 
     Where that leaves out links, pairs without cosine keep their groups connected.
+    Changed copies, numbered from ``first_copy``, connect nothing.
     """
     ids, first = np.unique(table["node"].to_numpy(), return_index=True)
     x = _unit(table["embedding"].combine_chunks().take(pa.array(first)))
@@ -111,19 +112,21 @@ def _nearest(table: pa.Table, most: int, min_cosine: float) -> tuple[np.ndarray,
     value = np.take_along_axis(cosine, best, axis=1)
     row, column = np.nonzero(value > table["worst"].to_numpy()[first][:, None])
     near, value = best[row, column], value[row, column]
-    left_out = cosine >= min_cosine
+    real = ids < first_copy
+    linked = (cosine >= min_cosine) & real & real[:, None]
+    left_out = linked.copy()
     left_out[row, near] = False
     if left_out.any():
-        a, b = _chains(cosine >= min_cosine)
+        a, b = _chains(linked)
         row, near, value = np.r_[row, a], np.r_[near, b], np.r_[value, np.full(len(a), np.nan)]
     return ids[row], ids[near], value
 
 
-def _compare_runs(keys: int, most: int, nearest: int, min_cosine: float):
+def _compare_runs(keys: int, most: int, nearest: int, min_cosine: float, first_copy: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for block in _runs(batches, keys, most):
-            found.append(_nearest(block, nearest, min_cosine))
+            found.append(_nearest(block, nearest, min_cosine, first_copy))
             size += len(found[-1][0])
             if size > 100_000:
                 yield _pairs(found)
@@ -142,7 +145,7 @@ def _best(pairs: DataFrame, min_cosine: float) -> DataFrame:
             .withColumn("worst", F.when(F.size("near") == NEIGHBOURS, F.element_at("near", -1)["cosine"]).otherwise(-2.0)))
 
 
-def _near_in_order(nodes: DataFrame, turns: range, min_cosine: float) -> DataFrame:
+def _near_in_order(nodes: DataFrame, turns: range, min_cosine: float, first_copy: int) -> DataFrame:
     """Pairs from blocks of vectors that lie next to each other in random orders, one for each turn."""
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,10 +164,10 @@ def _near_in_order(nodes: DataFrame, turns: range, min_cosine: float) -> DataFra
         .withColumn("worst", F.lit(-2.0))
         .repartitionByRange(*keys, "node").sortWithinPartitions(*keys, "node")
         .select("turn", "label", "size", "node", "embedding", "worst")
-        .mapInArrow(_compare_runs(3, BLOCK, NEIGHBOURS, min_cosine), _PAIRS))
+        .mapInArrow(_compare_runs(3, BLOCK, NEIGHBOURS, min_cosine, first_copy), _PAIRS))
 
 
-def _refined(lists: DataFrame, nodes: DataFrame, min_cosine: float) -> DataFrame:
+def _refined(lists: DataFrame, nodes: DataFrame, min_cosine: float, first_copy: int) -> DataFrame:
     """Pairs of the lists, and from comparing all vectors that have a neighbour in common or are in each other's lists."""
     links = lists.select("a", F.explode("near").alias("to")).select("a", "to.*")
     met = (links.select(F.col("a").alias("centre"), F.col("b").alias("node"))
@@ -176,44 +179,25 @@ def _refined(lists: DataFrame, nodes: DataFrame, min_cosine: float) -> DataFrame
              .withColumn("turn", F.xxhash64("node", "centre"))
              .repartitionByRange("centre", "turn").sortWithinPartitions("centre", "turn")
              .select("centre", "node", "embedding", "worst")
-             .mapInArrow(_compare_runs(1, MEMBERS, NEIGHBOURS // 2, min_cosine), _PAIRS))
+             .mapInArrow(_compare_runs(1, MEMBERS, NEIGHBOURS // 2, min_cosine, first_copy), _PAIRS))
     return links.select("a", "b", "cosine").union(found)
 
 
-def _sampled_links(nodes: DataFrame, min_cosine: float) -> DataFrame:
-    """All links of a sample of vectors, of which enough have links, or else of all vectors."""
-    place = F.struct(F.xxhash64("label", "embedding").alias("hash"), "node", "label")
-    rest, size, linked, links = nodes.withColumn("place", place), AUDITED, 0, None
-    while True:
-        sample = rest.orderBy("place").limit(size).select("place", "node", "label", "size", "embedding").collect()
-        found = _links_of(sample, nodes, min_cosine)
-        links = found if links is None else links.union(found)
-        linked += found.select("a").distinct().count()
-        if linked >= AUDITED_LINKED or len(sample) < size:
-            return links
-        last = sample[-1].place
-        rest = rest.filter(F.col("place") > F.struct(*(F.lit(v).cast("long") for v in last)))
-        size = min(4 * size, MOST_AUDITED)
-
-
-def _links_of(sample: list[Row], nodes: DataFrame, min_cosine: float) -> DataFrame:
-    """All links of some vectors, by comparing them with every other."""
-    queries: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
-    for key in {(r.label, r.size) for r in sample}:
-        same = [r for r in sample if (r.label, r.size) == key]
-        queries[key] = np.array([r.node for r in same]), _unit(pa.array([r.embedding for r in same]))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _runs(batches, 2, 10_000):
-            key = block["label"][0].as_py(), block["size"][0].as_py()
-            if key in queries:
-                ids, x = queries[key]
-                node = block["node"].to_numpy()
-                cosine = _unit(block["embedding"].combine_chunks()) @ x.T
-                row, column = np.nonzero((cosine >= min_cosine) & (node[:, None] != ids))
-                yield _pairs([(ids[column], node[row], cosine[row, column])])
-
-    return saved(nodes.select("label", "size", "node", "embedding").mapInArrow(compare, _PAIRS))
+def _changed_copies(nodes: DataFrame, min_cosine: float, first_copy: int) -> tuple[DataFrame, DataFrame]:
+    """Copies of a sample of vectors, only just near enough to be linked; and the original of each copy."""
+    random, copies, originals = np.random.default_rng(0), [], []
+    sample = nodes.orderBy(F.xxhash64("label", "embedding"), "node").limit(AUDITED)
+    for k, row in enumerate(sample.select("size", "label", "node", "embedding").collect(), first_copy):
+        x = _unit(pa.array([row.embedding]))[0]
+        aside = random.normal(size=len(x)) if len(x) > 1 else np.zeros(1)
+        aside -= aside @ x * x
+        cosine = min_cosine + random.uniform(0.01, 0.5) * (1 - min_cosine)
+        copy = cosine * x + np.sqrt(1 - cosine ** 2) * aside / (np.linalg.norm(aside) or 1)
+        copies.append((row.size, row.label, k, copy.tolist()))
+        originals.append((k, row.node))
+    create = nodes.sparkSession.createDataFrame
+    return (create(copies, "size long, label long, node long, embedding array<double>"),
+            create(originals, "copy long, original long"))
 
 
 def _count_links(nodes: DataFrame, groups: DataFrame, min_cosine: float) -> DataFrame:
@@ -229,19 +213,21 @@ def _count_links(nodes: DataFrame, groups: DataFrame, min_cosine: float) -> Data
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _runs(batches, 3):
             own, node, copies = (block[c].to_numpy() for c in ("own", "node", "copies"))
-            x = _unit(block["embedding"].combine_chunks())
             first = own == own[0]
             same = bool(first.all())
-            linked = x[first] @ (x[first] if same else x[~first]).T >= min_cosine
+            # The other block of the pair may be empty.
+            if same and block["low"][0].as_py() != block["high"][0].as_py():
+                continue
+            x = _unit(block["embedding"].combine_chunks())
+            here, there = np.flatnonzero(first), np.flatnonzero(first if same else ~first)
+            others, totals = x[there], np.zeros(len(node), np.int64)
+            for rows in np.split(here, range(STRIP, len(here), STRIP)):
+                linked = x[rows] @ others.T >= min_cosine
+                totals[rows] += linked @ copies[there]
+                if not same:
+                    totals[there] += linked.T @ copies[rows]
             if same:
-                # The other block of the pair may be empty.
-                if block["low"][0].as_py() != block["high"][0].as_py():
-                    continue
-                np.fill_diagonal(linked, False)
-                totals = linked @ copies
-            else:
-                totals = np.empty(len(node), np.int64)
-                totals[first], totals[~first] = linked @ copies[~first], linked.T @ copies[first]
+                totals -= copies
             yield pa.record_batch({"node": pa.array(node), "links": pa.array(totals.astype(np.int64))})
 
     keys = ["component", "low", "high"]
@@ -249,15 +235,21 @@ def _count_links(nodes: DataFrame, groups: DataFrame, min_cosine: float) -> Data
             .groupBy("node").agg(F.sum("links").alias("links")))
 
 
-def _share_found(true_links: DataFrame, groups: DataFrame) -> float:
-    """Share of links inside the groups: of all, or on average over the vectors, whichever is less."""
-    known = bounded_broadcast(groups)
-    inside = F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False)).cast("int")
-    shares = (true_links.join(known.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left")
-              .join(known.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left")
-              .groupBy("a").agg(F.sum(inside).alias("found"), F.count("*").alias("n"))
-              .agg(F.least(F.sum("found") / F.sum("n"), F.avg(F.col("found") / F.col("n")))).first()[0])
-    return 1.0 if shares is None else shares
+def _share_found(lists: DataFrame, originals: DataFrame, groups: DataFrame, min_cosine: float) -> float:
+    """Share of the changed copies that have found their original or another vector of its group."""
+    if not originals.take(1):
+        return 1.0
+    near = (lists.join(F.broadcast(originals), F.col("a") == F.col("copy"))
+            .select("copy", "original", F.explode("near").alias("to")).filter(F.col("to.cosine") >= min_cosine)
+            .select("copy", "original", F.col("to.b").alias("found")))
+    # At most NEIGHBOURS rows for each copy.
+    ends = F.broadcast(near.select(F.col("original").alias("node")).union(near.select("found")).distinct())
+    known = F.broadcast(groups.join(ends, "node", "left_semi"))
+    same = F.coalesce("of_original", "original") == F.coalesce("of_found", "found")
+    found = (near.join(known.select(F.col("node").alias("original"), F.col("component").alias("of_original")), "original", "left")
+             .join(known.select(F.col("node").alias("found"), F.col("component").alias("of_found")), "found", "left")
+             .filter(same).select("copy").distinct().count())
+    return found / originals.count()
 
 
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98, min_recall: float = 0.97,
@@ -269,7 +261,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98, min_rec
     and ``kept`` marks the vector that has it. Vectors that are null, empty, zero
     or hold null or non-finite values, and those without label, have no links.
     Rows that repeat an id count as vectors of their own with the same name.
-    Raises an error if the groups do not come to hold ``min_recall`` of all links.
+    Raises an error if less than ``min_recall`` of the links that it knows of are found.
     """
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     named = vectors.select(F.col(vec_id).cast("long").alias("vec"), F.col(label).cast("long").alias("label"),
@@ -278,18 +270,21 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98, min_rec
                   .filter(finite & F.exists("embedding", lambda v: v != 0))
                   .groupBy("label", "embedding").agg(F.min("vec").alias("node"), F.count("*").alias("copies"))
                   .withColumn("size", F.size("embedding").cast("long")))
-    true_links = _sampled_links(nodes, min_cosine)
-    lists = saved(_best(_near_in_order(nodes, range(ORDERS), min_cosine), min_cosine))
-    known_links = lists.select("a", F.explode("linked").alias("b"))
+    first_copy = (nodes.agg(F.max("node")).first()[0] or 0) + 1
+    copies, originals = _changed_copies(nodes, min_cosine, first_copy)
+    searched = nodes.select("size", "label", "node", "embedding").union(copies)
+    real = (F.col("a") < first_copy) & (F.col("b") < first_copy)
+    lists = saved(_best(_near_in_order(searched, range(ORDERS), min_cosine, first_copy), min_cosine))
+    known_links = lists.select("a", F.explode("linked").alias("b")).filter(real)
     for turn in range(MAX_ROUNDS):
-        pairs = _refined(lists, nodes, min_cosine)
+        pairs = _refined(lists, searched, min_cosine, first_copy)
         if turn:
-            pairs = pairs.union(_near_in_order(nodes, range(ORDERS + turn, ORDERS + turn + 1), min_cosine))
+            pairs = pairs.union(_near_in_order(searched, range(ORDERS + turn, ORDERS + turn + 1), min_cosine, first_copy))
         lists = saved(_best(pairs, min_cosine))
-        links = known_links.union(lists.select("a", F.explode("linked").alias("b")))
+        links = known_links.union(lists.select("a", F.explode("linked").alias("b")).filter(real))
         groups = saved(connected_components(links, "a", "b"))
         known_links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        share = _share_found(true_links, groups)
+        share = _share_found(lists, originals, groups, min_cosine)
         if share >= min_recall:
             break
     else:

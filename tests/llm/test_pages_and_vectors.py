@@ -91,11 +91,17 @@ def test_few_links_among_many_vectors_are_measured(spark, monkeypatch):
     x = random.normal(size=(1500, 32))
     x[1490:] = x[:10] + random.normal(size=(10, 32)) * 0.01
     vectors = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
-    nodes = vectors.selectExpr("vec_id AS node", "CAST(label AS long) AS label", "embedding", "CAST(32 AS long) AS size")
-    links = vector_dups._sampled_links(nodes, 0.98).collect()
-    assert sorted((r.a, r.b) for r in links) == [*((k, 1490 + k) for k in range(10)), *((1490 + k, k) for k in range(10))]
+    found = sorted((r.vec_id, r.n_links, r.component_id) for r in near_duplicate_vectors(vectors).collect())
+    assert found == [(k, int(k < 10 or k >= 1490), k - 1490 if k >= 1490 else k) for k in range(1500)]
+    # Without their neighbours in the random orders, the changed copies are missed, and the job says so.
+    with monkeypatch.context() as patch:
+        patch.setattr(vector_dups, "BLOCK", 2)
+        patch.setattr(vector_dups, "ORDERS", 1)
+        patch.setattr(vector_dups, "MAX_ROUNDS", 1)
+        with pytest.raises(RuntimeError, match="of the links were found in 1 rounds"):
+            near_duplicate_vectors(vectors)
     monkeypatch.setattr(vector_dups, "MAX_ROUNDS", 2)
-    with pytest.raises(RuntimeError, match="only 100.00% of the links"):
+    with pytest.raises(RuntimeError, match="only .*% of the links"):
         near_duplicate_vectors(vectors, min_recall=1.01)
 
 
