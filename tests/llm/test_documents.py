@@ -7,6 +7,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from ledgerloom.llm import repeats
 from ledgerloom.llm.license_scan import NOTICES, PHRASES, scan_licenses
 from ledgerloom.llm.mixing import mix_sources, source_targets, take_mix
 from ledgerloom.llm.near_dups import drop_near_duplicates, near_duplicate_groups
+from ledgerloom.llm.packed import packs_of, unpack
 from ledgerloom.llm.quality_model import score_quality
 from ledgerloom.llm.quality_rules import judge_quality
 from ledgerloom.llm.repeats import prefix_intervals, remove_repeats
@@ -67,6 +71,18 @@ def test_removes_exactly_the_repeated_bytes(spark, monkeypatch, texts, crowd):
     assert all(r.n == 1 for r in cut)
 
 
+def test_only_anchors_that_come_again_are_compared():
+    pick, parts = random.Random(8), 4
+    shared = "".join(pick.choices("abcdef ", k=60))
+    tables = [pa.table({"id": [k], "text": ["".join(pick.choices("abcdef ", k=20_000)) + shared]}) for k in range(parts)]
+    hashes = pa.concat_tables([repeats._anchor_hashes(50, parts)((pa.scalar(k),), t) for k, t in enumerate(tables)])
+    again = pa.concat_tables([repeats._repeated_hashes(hashes.filter(pc.equal(hashes["part"], k))) for k in range(parts)])
+    for k, table in enumerate(tables):
+        found = repeats._anchor_packs(50, parts)(table, again.filter(pc.equal(again["part"], k)))
+        gram, *_ = unpack(packs_of(found, repeats._ANCHORS), np.uint32, np.uint64, np.int64, np.uint32, np.uint8, np.uint8)
+        assert 0 < len(gram) < 10 < len(repeats.find_anchors(table["text"].combine_chunks(), 50)[1])
+
+
 def test_text_beside_a_passage_stays(spark):
     # Numbers chosen so that the first 32 bits of the digests of both texts' beginnings agree.
     passage = "The committee approves the minutes of the last meeting, "
