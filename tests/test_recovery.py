@@ -68,3 +68,16 @@ def test_drifted_feed_leaves_the_table_alone(spark):
         with pytest.raises(SchemaMismatch):
             job(spark, folder)
     assert store.read_fact(spark, jobs._out(spark, folder, "txn_fact_incremental")).count() == 1
+
+
+def _feed_of_one_line(spark):
+    folder = tempfile.mkdtemp()
+    lines(spark, line(1, dt.datetime(2026, 10, 5, 1), 6)).write.parquet(f"{folder}/card_txn.parquet")
+    return folder
+
+
+def test_a_stream_leaves_the_landing_zone_of_other_jobs_alone(spark):
+    folder = _feed_of_one_line(spark)
+    landed = jobs.txn_landing_ingest(spark, folder)
+    assert [r.n_txn for r in jobs.txn_stream_hourly_counts(spark, folder).collect()] == [1]
+    assert [r.txn_id for r in landed.collect()] == [1]
