@@ -10,6 +10,7 @@ import pytest
 
 from ledgerloom import jobs
 from ledgerloom.plans import store
+from ledgerloom.plans.context import Feeds
 from ledgerloom.plans.quality import SchemaMismatch
 from ledgerloom.sources.schemas import CARD_TXN
 from ledgerloom.streaming.ingest import read_alerts, start_city_hop_alerts
@@ -81,3 +82,10 @@ def test_a_stream_leaves_the_landing_zone_of_other_jobs_alone(spark):
     landed = jobs.txn_landing_ingest(spark, folder)
     assert [r.n_txn for r in jobs.txn_stream_hourly_counts(spark, folder).collect()] == [1]
     assert [r.txn_id for r in landed.collect()] == [1]
+
+
+def test_a_full_load_leaves_the_fact_that_others_read(spark):
+    folder = _feed_of_one_line(spark)
+    fact = Feeds(spark, folder).fact
+    assert jobs.txn_fact_load(spark, folder).count() == 1
+    assert [r.txn_id for r in fact.collect()] == [1]
