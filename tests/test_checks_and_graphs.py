@@ -37,6 +37,19 @@ def test_schema_check_flags_a_drifted_feed(spark):
     assert statuses["txn_fact"] == "skipped" and statuses["holder_current"] == "done"
 
 
+def test_nightly_steps_read_the_stored_dimensions(spark):
+    read = []
+
+    def probe(feeds):
+        read.extend(feeds.terminal_versions.inputFiles())
+        return feeds.terminal_versions
+
+    steps = [s for s in nightly.default_steps() if s.name == "terminal_dim"]
+    steps.append(nightly.Step("probe", "dimensions", ("terminal_snapshots",), probe))
+    nightly.run_nightly(spark, data_dir(), tempfile.mkdtemp(prefix="nightly-"), run_id="d1", steps=steps)
+    assert read and all("/terminal_dim/" in name for name in read)
+
+
 def test_nightly_run_resumes(spark):
     root = tempfile.mkdtemp(prefix="nightly-")
     first = nightly.run_nightly(spark, data_dir(), root, run_id="n1")
