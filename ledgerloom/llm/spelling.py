@@ -83,6 +83,7 @@ def one_error_matches(index: WordIndex, searched: list[str], exact: np.ndarray)
 
     The index's word has another letter, or one more. Pairs may come twice.
     """
+    exact = np.asarray(exact)
     length = np.array([len(w) for w in searched], np.int64)
     ends = np.cumsum(length)
     letters = np.frombuffer("".join(searched).encode("utf-32-le"), np.uint32)
