@@ -31,8 +31,9 @@ _SPLIT = regex.compile(SPLIT_PATTERN)
 
 # A token is one character in the queries, so that a piece is a string of tokens.
 _FIRST = 0x10000
-# Pieces that a process remembers, bytes of text cut at once, and ids that a query decodes at once.
+# Pieces that a process remembers and that a query encodes at once, bytes of text cut at once, and ids that a query decodes at once.
 _KNOWN_PIECES = 300_000
+_PIECES_AT_ONCE = 10_000
 _ENCODED_AT_ONCE = 4 << 20
 _DECODED_AT_ONCE = 100_000
 
@@ -98,6 +99,11 @@ class Codec:
         if len(self._known) > _KNOWN_PIECES:
             self._known = {}
         new = [p for p in pieces if p not in self._known]
+        for k in range(0, len(new), _PIECES_AT_ONCE):
+            self._known.update(self._encoded(new[k:k + _PIECES_AT_ONCE]))
+
+    def _encoded(self, new: list[str]) -> Iterator[tuple[str, str]]:
+        """Each piece with its string of token characters."""
         raw = [p.encode().decode("latin-1") for p in new]
         found = [self._whole.get(r) for r in raw]
         rest = [k for k, f in enumerate(found) if f is None]
@@ -106,7 +112,7 @@ class Codec:
                               "tokens": [raw[k].translate(self._byte) for k in rest]})
             for k, tokens in zip(rest, self._query("pieces", table, _CONTRACT)["tokens"].to_pylist(), strict=True):
                 found[k] = tokens
-        self._known.update(zip(new, found, strict=True))
+        return zip(new, found, strict=True)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """Token ids of each text."""
