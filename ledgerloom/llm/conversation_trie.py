@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.scratch import saved
 from ledgerloom.operators.ordered import neighbours, with_chunks
+from ledgerloom.operators.rounds import save_round
 
 # Turn numbers to a stretch.
 STRETCH = 1024
@@ -125,7 +126,7 @@ def list_sums(links: DataFrame, sums: tuple[str, ...], level: int = 0) -> DataFr
     is ranked in the same way; what follows a kept item is then known to all others.
     """
     columns = ["item", "following", *sums]
-    rows = saved(links.select(*columns))
+    rows = save_round(links.select(*columns))
     if rows.count() <= SHORT_LIST:
         return _ranked(rows, sums)
 
@@ -136,10 +137,10 @@ def list_sums(links: DataFrame, sums: tuple[str, ...], level: int = 0) -> DataFr
     while (moving := rows.filter(~arrived)).limit(1).count():
         ahead = rows.select(F.col("item").alias("following"), F.col("following").alias("next"),
                             *(F.col(c).alias(f"next_{c}") for c in sums))
-        moved = saved(moving.join(ahead, "following").select(
+        moved = save_round(moving.join(ahead, "following").select(
             "item", F.col("next").alias("following"), *((F.col(c) + F.col(f"next_{c}")).alias(c) for c in sums)))
-        rows = saved(rows.filter(arrived).unionByName(moved))
-    ends = saved(list_sums(rows.filter(kept("item")), sums, level + 1))
+        rows = save_round(rows.filter(arrived).unionByName(moved))
+    ends = save_round(list_sums(rows.filter(kept("item")), sums, level + 1))
     after = ends.select(F.col("item").alias("following"), *(F.col(c).alias(f"next_{c}") for c in sums))
     others = (rows.filter(~kept("item")).join(after, "following", "left")
               .select("item", *((F.col(c) + F.coalesce(f"next_{c}", F.lit(0))).alias(c) for c in sums)))

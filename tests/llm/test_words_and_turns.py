@@ -148,3 +148,12 @@ def test_sums_along_a_list(spark, monkeypatch):
     order = random.Random(5).sample(range(1000), 500)
     links = spark.createDataFrame([(a, b, 1) for a, b in zip(order, [*order[1:], None], strict=True)], "item long, following long, n long")
     assert {r.item: r.n for r in list_sums(links, ("n",)).collect()} == {item: 500 - k for k, item in enumerate(order)}
+
+
+def test_long_lists_do_not_swell_the_estimated_size(spark, monkeypatch):
+    monkeypatch.setattr(conversation_trie, "SHORT_LIST", 10)
+    links = spark.range(80).selectExpr("id AS item", "nullif(id + 1, 80) AS following", "1L AS n")
+    sums = list_sums(links, ("n",))
+    # The driver keeps this number and multiplies it in every join.
+    assert int(sums._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 2 ** 64
+    assert {r.item: r.n for r in sums.collect()} == {k: 80 - k for k in range(80)}
