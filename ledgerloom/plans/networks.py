@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.graph import connected_components
+from ledgerloom.operators.rounds import save_round
 from ledgerloom.session import checkpoint_dir
 
 
@@ -48,9 +49,8 @@ def terminal_risk(fact: DataFrame, misuses: DataFrame, damping: float = 0.85, to
         while True:
             arrived = (links.join(cards, "card_no").groupBy("terminal_id")
                        .agg(F.sum(damping * F.col("gain") * F.col("n") / F.col("of_card")).alias("arrived")))
-            state = (state.join(arrived, "terminal_id", "left")
-                     .select("terminal_id", "n", (F.col("score") + gain).alias("score"), F.col("gain").alias("last"), gain.alias("gain"))
-                     .checkpoint())
+            state = save_round(state.join(arrived, "terminal_id", "left").select(
+                "terminal_id", "n", (F.col("score") + gain).alias("score"), F.col("gain").alias("last"), gain.alias("gain")))
             growth = F.when(F.col("last") > 0, F.col("gain") / F.col("last"))
             seen = state.agg(F.min(growth).alias("low"), F.max(growth).alias("high"),
                              F.count(F.when((F.col("last") == 0) & (F.col("gain") > 0), 1)).alias("new"),

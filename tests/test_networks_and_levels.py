@@ -136,3 +136,10 @@ def test_erasure(spark):
         before = sorted(map(str, erased.collect()))
         erase_deleted_holders(spark, path, jobs.holder_cdc_merge(spark, folder))
         assert sorted(map(str, spark.read.parquet(path).collect())) == before
+
+
+def test_rounds_do_not_swell_the_estimated_size(spark):
+    chain = [(f"k{i}", f"k{j}") for i in range(6) for j in (i, i + 1)]
+    risk = terminal_risk(_fact(spark, chain), spark.createDataFrame([("k0",)], "card_no string"))
+    # The driver keeps this number and multiplies it in every join.
+    assert int(risk._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 2 ** 64
