@@ -138,8 +138,42 @@ def read_final_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame
 
 # --- city-hop alerts ----------------------------------------------------------------
 
-def _alerts_for(spark: SparkSession, fact: DataFrame, terminal_versions: DataFrame,
-                touched: DataFrame) -> DataFrame:
+PLACED_SCHEMA = ("txn_id bigint, ingest_ts timestamp_ntz, card_no string, txn_ts timestamp_ntz, terminal_id string, "
+                 "is_valid boolean, batch_id bigint, txn_date date")
+
+
+def _placed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(PLACED_SCHEMA).parquet(path)
+
+
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of one batch by day, sorted so that readers can skip ranges of ids; a replay replaces them."""
+    (store.by_partition(rows, "txn_date").sortWithinPartitions("txn_date", "txn_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("txn_date").parquet(f"{path}/batch_id={batch_id}"))
+
+
+def _place(rows: str) -> Column:
+    return F.struct(F.col(f"{rows}.card_no"), F.col(f"{rows}.txn_date"))
+
+
+def _left_places(new: DataFrame, known: DataFrame) -> DataFrame:
+    """A void version for each place (card and day) where a transaction no longer stands.
+
+    Of two versions in different places, the later one voids the earlier one,
+    whichever of them arrives first.
+    """
+    pairs = (new.alias("new").join(known.alias("known"), F.col("new.txn_id") == F.col("known.txn_id"))
+             .filter(~_place("new").eqNullSafe(_place("known"))))
+    newer = F.col("new.ingest_ts") > F.col("known.ingest_ts")
+    left = F.when(newer, _place("known")).otherwise(_place("new"))
+    return pairs.select(
+        F.col("new.txn_id").alias("txn_id"), F.greatest("new.ingest_ts", "known.ingest_ts").alias("ingest_ts"),
+        left["card_no"].alias("card_no"), F.lit(None).cast("timestamp_ntz").alias("txn_ts"),
+        F.lit(None).cast("string").alias("terminal_id"), F.lit(False).alias("is_valid"), left["txn_date"].alias("txn_date"))
+
+
+def _alerts_for(placed: DataFrame, terminal_versions: DataFrame, touched: DataFrame) -> DataFrame:
     """City-hop alerts of the touched (card, day) pairs and the day after each.
 
     A hop looks back one hour, so an alert on day ``d`` depends only on rows
@@ -150,7 +184,10 @@ def _alerts_for(spark: SparkSession, fact: DataFrame, terminal_versions: DataFra
         F.col("txn_date"), F.date_add("txn_date", 1))).alias("txn_date")).distinct())
     needed = (targets.select("card_no", F.explode(F.array(
         F.col("txn_date"), F.date_sub("txn_date", 1))).alias("txn_date")).distinct())
-    rows = fact.join(needed, ["card_no", "txn_date"], "left_semi")
+    version = F.struct("txn_ts", "terminal_id", "is_valid")
+    rows = (placed.join(needed, ["card_no", "txn_date"], "left_semi")
+            .groupBy("txn_id", "card_no", "txn_date").agg(F.max_by(version, "ingest_ts").alias("v"))
+            .select("txn_id", "card_no", "txn_date", "v.*").filter("is_valid"))
     alerts = city_hop(terminal_on_date(rows, terminal_versions))
     return (alerts.withColumn("txn_date", F.to_date("txn_ts"))
             .join(targets, ["card_no", "txn_date"], "left_semi"))
@@ -161,41 +198,42 @@ def start_city_hop_alerts(spark: SparkSession, landing_path: str, terminal_versi
                           available_now: bool = True) -> StreamingQuery:
     """Alerts for cards used in another city within an hour, including ones a late line reveals.
 
-    Each batch is merged into the job's own copy of the fact. It touches the cards
-    and days of its lines, and those where its transactions stood before, as a
-    correction can void or move one. Their alerts are recomputed and swapped into
-    the alert table (partitioned by day). Alerts that no other batch has logged go to
-    the alert log, one partition per batch; a replay writes the same rows again.
+    Each batch adds the cleaned versions of its transactions to ``<work>/versions``,
+    which never rewrites what earlier batches have added. A correction can move a
+    transaction to another card or day; ``<work>/left`` then voids it in its old
+    place. The cards and days of these rows are those whose alerts may change. They
+    are recomputed and swapped into the alert table (partitioned by day). Alerts that
+    no other batch has logged go to the alert log. All of these have one partition
+    per batch; a replay writes the same rows again.
     """
-    fact_path, alerts_path, log_path = (f"{work_dir}/{name}" for name in ("fact", "alerts", "alert_log"))
-
-    def touched_by(session: SparkSession, lines: DataFrame, batch_id: int) -> DataFrame:
-        """Cards and days whose alerts may change, noted before the merge for a replay after it."""
-        path = f"{work_dir}/touched/batch_id={batch_id}"
-        if not store.path_exists(session, f"{path}/_SUCCESS"):
-            cleaned = txn.clean_lines(lines)
-            touched = cleaned.filter(F.col("txn_date").isNotNull()).select("card_no", "txn_date")
-            store.finish_swap(session, fact_path, "txn_date")
-            if store.path_exists(session, fact_path):
-                low, high = lines.agg(F.min("txn_id"), F.max("txn_id")).first()
-                before = (store.read_fact(session, fact_path).filter(F.col("txn_id").between(low, high))
-                          .join(lines.select("txn_id"), "txn_id", "left_semi"))
-                touched = touched.union(before.select("card_no", "txn_date"))
-            touched.distinct().write.mode("overwrite").parquet(path)
-        return session.read.parquet(path)
+    versions_path, left_path, alerts_path, log_path = (
+        f"{work_dir}/{name}" for name in ("versions", "left", "alerts", "alert_log"))
+
+    def add_versions(session: SparkSession, lines: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch; returns the cards and days that it touches."""
+        columns = ("ingest_ts", "card_no", "txn_ts", "terminal_id", "is_valid", "txn_date")
+        latest = (txn.clean_lines(lines).groupBy("txn_id").agg(F.max_by(F.struct(*columns), "ingest_ts").alias("v"))
+                  .select("txn_id", "v.*"))
+        _write_batch(latest, versions_path, batch_id)
+        own = F.col("batch_id") == batch_id
+        new = _placed(session, versions_path).filter(own)
+        low, high = new.agg(F.min("txn_id"), F.max("txn_id")).first()
+        known = _placed(session, versions_path).filter(~own & F.col("txn_id").between(low, high))
+        _write_batch(_left_places(new, known), left_path, batch_id)
+        return (new.unionByName(_placed(session, left_path).filter(own))
+                .filter("card_no IS NOT NULL AND txn_date IS NOT NULL").select("card_no", "txn_date").distinct())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        lines = batch.select(*CARD_TXN.fieldNames())
-        touched = touched_by(session, lines, batch_id)
-        store.merge_lines(session, lines, fact_path)
+        touched = add_versions(session, batch.select(*CARD_TXN.fieldNames()), batch_id).checkpoint(eager=True)
         store.finish_swap(session, alerts_path, "txn_date")
         # A hop can end on the day after; at most one entry per calendar day.
         dates = {r.txn_date for r in touched.select("txn_date").distinct().collect()}
         days = sorted(dates | {d + timedelta(days=1) for d in dates})
         near = sorted({d - timedelta(days=1) for d in days} | set(days))
-        fact = store.read_fact(session, fact_path).filter(F.col("txn_date").isin(near))
-        fresh = _alerts_for(session, fact, terminal_versions, touched).checkpoint(eager=True)
+        placed = (_placed(session, versions_path).unionByName(_placed(session, left_path))
+                  .filter(F.col("txn_date").isin(near)))
+        fresh = _alerts_for(placed, terminal_versions, touched).checkpoint(eager=True)
         new = fresh
         if store.path_exists(session, log_path):
             logged = session.read.parquet(log_path).filter(F.col("batch_id") != batch_id)

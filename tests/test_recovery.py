@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pathlib
 import tempfile
 
 import pytest
@@ -89,3 +90,28 @@ def test_a_full_load_leaves_the_fact_that_others_read(spark):
     fact = Feeds(spark, folder).fact
     assert jobs.txn_fact_load(spark, folder).count() == 1
     assert [r.txn_id for r in fact.collect()] == [1]
+
+
+def test_late_lines_add_to_the_stored_transactions_of_alerts(spark):
+    root = tempfile.mkdtemp()
+    landing, work = f"{root}/landing", f"{root}/work"
+    terminals = spark.createDataFrame(
+        [(t, "POS", c, dt.date(2026, 9, 1), None) for t, c in (("A", "Omsk"), ("B", "Perm"))],
+        "terminal_id string, terminal_type string, city string, valid_from date, valid_to date")
+    other = "4111111111111111"
+
+    def stream(*rows):
+        before = {p: p.read_bytes() for p in pathlib.Path(work).glob("**/*.parquet") if not p.is_relative_to(f"{work}/alerts")}
+        land_lines(lines(spark, *rows), landing)
+        start_city_hop_alerts(spark, landing, terminals, work, f"{root}/state").awaitTermination()
+        assert all(p.read_bytes() == content for p, content in before.items())
+        return sorted((r.txn_id, r.prev_txn_id) for r in read_alerts(spark, work).collect())
+
+    noon, later = dt.datetime(2026, 10, 5, 12), dt.datetime(2026, 10, 5, 12, 40)
+    assert stream(line(1, noon, 8), line(2, later, 8, terminal="B")) == [(2, 1)]
+    # An older version that arrives after the newer one changes nothing, also on another card.
+    assert stream(line(1, noon, 7, card=other), line(3, later, 7, terminal="B", card=other)) == [(2, 1)]
+    # A correction moves the first use to the other card, where it reveals a hop.
+    assert stream(line(1, noon, 9, card=other)) == [(3, 1)]
+    # Another use of the first card does not bring the moved one back.
+    assert stream(line(4, dt.datetime(2026, 10, 5, 20), 10)) == [(3, 1)]
